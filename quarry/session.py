@@ -7,6 +7,7 @@ machine-local folder does not survive the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -44,8 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        # In local mode the driver is the only machine, so its temporary folder is shared.
+        configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
