@@ -133,20 +133,24 @@ def shortest_paths_many(follows: DataFrame, pairs: DataFrame, max_hops: int | No
 
     The frontier is keyed by (source, vertex); a source leaves the search as soon as all of its
     targets are found. One row (source, target, hops, path) per reachable pair."""
-    spark = follows.sparkSession
-    pairs = _cut(pairs.select(F.col("source").cast("long"), F.col("target").cast("long"))
-                 .distinct())
+    wanted = _cut(pairs.select(F.col("source").cast("long"),
+                               F.col("target").cast("long").alias("vertex")).distinct())
     edges = persisted_edges(follows)
-    frontier = _cut(pairs.select("source").distinct().select(
+    frontier = _cut(wanted.select("source").distinct().select(
         "source", F.col("source").alias("vertex"), F.array(F.col("source")).alias("path")))
     visited = frontier.select("source", "vertex")
-    found = [frontier.join(pairs, (frontier["source"] == pairs["source"])
-                           & (frontier["vertex"] == pairs["target"]))
-             .select(pairs["source"], pairs["target"], F.lit(0).alias("hops"), "path")]
-    open_pairs = pairs.join(found[0].select("source", "target"), ["source", "target"], "left_anti")
+
+    def reached(front: DataFrame, hops: int) -> DataFrame:
+        return front.join(open_pairs, ["source", "vertex"]).select(
+            "source", F.col("vertex").alias("target"), F.lit(hops).alias("hops"), "path")
+
+    open_pairs = wanted
+    found = [_cut(reached(frontier, 0))]
     hop = 0
     while max_hops is None or hop < max_hops:
-        open_pairs = _cut(open_pairs)
+        open_pairs = _cut(open_pairs.join(
+            found[-1].select("source", F.col("target").alias("vertex")), ["source", "vertex"],
+            "left_anti"))
         if open_pairs.isEmpty():
             break
         hop += 1
@@ -155,13 +159,7 @@ def shortest_paths_many(follows: DataFrame, pairs: DataFrame, max_hops: int | No
                         .join(visited, ["source", "vertex"], "left_anti"))
         if frontier.isEmpty():
             break
-        reached = _cut(frontier.join(open_pairs, (frontier["source"] == open_pairs["source"])
-                                     & (frontier["vertex"] == open_pairs["target"]))
-                       .select(open_pairs["source"], open_pairs["target"],
-                               F.lit(hop).alias("hops"), "path"))
-        found.append(reached)
-        open_pairs = open_pairs.join(reached.select("source", "target"), ["source", "target"],
-                                     "left_anti")
+        found.append(_cut(reached(frontier, hop)))
         visited = _cut(visited.union(frontier.select("source", "vertex")))
     out = found[0]
     for part in found[1:]:
@@ -209,7 +207,7 @@ def connected_components(follows: DataFrame, max_rounds: int | None = None) -> D
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
-def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
              max_iter: int = 500) -> DataFrame:
     """PageRank with rank flowing along follower -> user edges; dangling rank is spread evenly.
 
