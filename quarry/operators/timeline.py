@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.time import ntz_seconds
+
 
 def sessionize(events: DataFrame, client: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
     """One row per session: client, session_start, session_end, hits.
@@ -22,9 +24,7 @@ def sessionize(events: DataFrame, client: str, ts: str, gap_seconds: int = 1800)
     A session is a maximal run of a client's requests, sorted by time, in which each request is
     at most ``gap_seconds`` after the previous one."""
     secs = F.col("_secs")
-    fragments = (events.select(client, ts, F.timestamp_diff(
-                     "SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts)
-                 ).alias("_secs"))
+    fragments = (events.select(client, ts, ntz_seconds(F.col(ts)).alias("_secs"))
                  .groupBy(client, F.floor(secs / gap_seconds).alias("_slot"))
                  .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
                       F.min("_secs").alias("_first_s"), F.max("_secs").alias("_last_s"),
