@@ -28,7 +28,7 @@ def _sql_group(i: int) -> str:
     return f"regexp_extract(line, '{SQL_LOG_PATTERN}', {i})"
 
 
-_SQL_PARSED = f"""
+SQL_PARSED_LINES = f"""
 SELECT line_id,
        CASE WHEN ok THEN {_sql_group(1)} END AS ip,
        CASE WHEN ok THEN CAST(substr({_sql_group(2)}, 1, 8) AS INTEGER) END AS date_,
@@ -49,7 +49,7 @@ def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSE_ACCESS_LINES_SQL = f"""
-SELECT line_id, ip, date_, http_, size_, code, client_app FROM ({_SQL_PARSED})
+SELECT line_id, ip, date_, http_, size_, code, client_app FROM ({SQL_PARSED_LINES})
 """
 
 
@@ -67,7 +67,7 @@ def reject_access_lines(spark: SparkSession, data_dir: str, quarantine: str | No
 
 
 REJECT_ACCESS_LINES_SQL = f"""
-SELECT line_id, line FROM ({_SQL_PARSED}) WHERE ip IS NULL AND NOT regexp_matches(line, '{SQL_LOG_PATTERN}')
+SELECT line_id, line FROM ({SQL_PARSED_LINES}) WHERE ip IS NULL AND NOT regexp_matches(line, '{SQL_LOG_PATTERN}')
 """
 
 
@@ -98,7 +98,7 @@ def load_access_logs(spark: SparkSession, data_dir: str, table: str | None = Non
 
 
 LOAD_ACCESS_LOGS_SQL = f"""
-WITH p AS (SELECT ip, http_, size_, code, client_app, date_ FROM ({_SQL_PARSED}))
+WITH p AS (SELECT ip, http_, size_, code, client_app, date_ FROM ({SQL_PARSED_LINES}))
 SELECT ip, http_, size_, code, client_app, date_ FROM weblog
 WHERE (date_ IS NOT NULL AND date_ NOT IN (SELECT date_ FROM p WHERE date_ IS NOT NULL))
    OR (date_ IS NULL AND NOT EXISTS (SELECT 1 FROM p WHERE date_ IS NULL))
@@ -133,7 +133,7 @@ def late_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_LINES_BY_DAY_SQL = f"""
-WITH k AS (SELECT line_id, ts FROM ({_SQL_PARSED}) WHERE ip IS NOT NULL AND ts IS NOT NULL),
+WITH k AS (SELECT line_id, ts FROM ({SQL_PARSED_LINES}) WHERE ip IS NOT NULL AND ts IS NOT NULL),
      m AS (SELECT ts, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING
                                     AND 1 PRECEDING) AS prior FROM k)
 SELECT CAST(strftime(ts, '%Y%m%d') AS INTEGER) AS day, count(*) AS lines,
@@ -153,7 +153,7 @@ def sessionize_access_lines(spark: SparkSession, data_dir: str, gap_seconds: int
 
 
 SESSIONIZE_ACCESS_LINES_SQL = f"""
-WITH k AS (SELECT DISTINCT line, ip, ts FROM ({_SQL_PARSED}) WHERE ip IS NOT NULL AND ts IS NOT NULL),
+WITH k AS (SELECT DISTINCT line, ip, ts FROM ({SQL_PARSED_LINES}) WHERE ip IS NOT NULL AND ts IS NOT NULL),
      g AS (SELECT ip, ts, CASE WHEN date_diff('second', lag(ts) OVER (PARTITION BY ip ORDER BY ts), ts)
                                     <= 1800 THEN 0 ELSE 1 END AS new FROM k),
      s AS (SELECT ip, ts, sum(new) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid

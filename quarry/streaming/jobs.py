@@ -15,6 +15,7 @@ from ..functions.formatting import bigram_text
 from ..functions.text import adjacent_pairs, alpha_tokens, letter_words
 from ..functions.time import ntz_as_utc_instant, utc_instant_as_ntz
 from ..operators.enrich import region_rows_per_ip, visitor_rows_per_ip
+from ..plans.access import SQL_PARSED_LINES
 from ..session import output_dir
 from ..sources.access_logs import log_fields, parse_log_lines, request_time
 from ..sources.tables import SCHEMAS, read_table
@@ -191,3 +192,28 @@ def streaming_follower_counts(spark: SparkSession, data_dir: str, work: str | No
     seen = spark.read.schema(SCHEMAS["follows"]).parquet(f"{work}/edges")
     return (seen.groupBy(F.col("user_id").alias("vertex"))
             .agg(F.count(F.lit(1)).alias("followers")))
+
+
+# --- reference SQL: the final result of each stream equals a batch query -----------------------
+
+STREAMING_DAILY_HITS_SQL = f"""
+SELECT date_, count(ip) AS cnt FROM ({SQL_PARSED_LINES}) GROUP BY date_
+"""
+
+STREAMING_REGION_VISITS_SQL = f"""
+SELECT r.region,
+       CAST(sum(CASE WHEN v.sex = 'male' THEN 1 ELSE 0 END) AS BIGINT) AS men,
+       CAST(sum(CASE WHEN v.sex = 'female' THEN 1 ELSE 0 END) AS BIGINT) AS women
+FROM ({SQL_PARSED_LINES}) l JOIN ip_regions r ON l.ip = r.ip JOIN visitors v ON l.ip = v.ip
+GROUP BY r.region
+"""
+
+STREAMING_HOURLY_HITS_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, count(*) AS hits, count(DISTINCT ip) AS ips
+FROM ({SQL_PARSED_LINES}) WHERE ip IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_FOLLOWER_COUNTS_SQL = """
+SELECT user_id AS vertex, count(DISTINCT follower_id) AS followers FROM follows
+WHERE user_id <> follower_id GROUP BY user_id
+"""
