@@ -50,9 +50,16 @@ def alpha_tokens(text: Column) -> Column:
 def alnum_tokens(text: Column) -> Column:
     """Tokens for collocations: lower-case, trim non-word ends, split at single spaces, drop empty
     strings, then delete all but letters, digits and whitespace inside each token. A token that
-    becomes empty stays, so it still separates its neighbours."""
-    parts = F.filter(F.split(_trimmed_lower(text), " ", -1), lambda t: t != "")
-    return F.transform(parts, lambda t: F.regexp_replace(t, f"[^A-Za-z0-9{WS_CLASS}]", ""))
+    becomes empty stays, so it still separates its neighbours.
+
+    Computed on the whole text: runs of spaces are collapsed (which is what dropping the empty
+    strings does), and deleting characters never deletes a space, so splitting afterwards gives
+    exactly one token per original token."""
+    collapsed = F.regexp_replace(_trimmed_lower(text), " +", " ")
+    deleted = F.regexp_replace(collapsed, f"[^A-Za-z0-9{WS_CLASS}]", "")
+    # Trimming leaves nothing exactly when the text has no word character at all.
+    return F.when(text.rlike("[A-Za-z0-9_]"), F.split(deleted, " ", -1)).otherwise(
+        F.array().cast("array<string>"))
 
 
 def adjacent_pairs(tokens: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.timeline import prior_running_max, sessionize
 from ..session import output_dir
-from ..sources.access_logs import log_fields, parse_log_lines, parses, request_time
+from ..sources.access_logs import parse_log_lines, parses
 from ..sources.tables import LOG_COLUMNS, SCHEMAS, read_table
 from ..sources.warehouse import (preview_tables, read_partitioned, register_tables,
                                  write_partitioned)
@@ -45,7 +45,7 @@ FROM (SELECT line_id, line, regexp_matches(line, '{SQL_LOG_PATTERN}') AS ok FROM
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per raw line (repeats included); unmatched lines keep only their id."""
-    return parse_log_lines(read_table(spark, data_dir, "access_lines"))
+    return parse_log_lines(read_table(spark, data_dir, "access_lines", spread_by="line_id"))
 
 
 PARSE_ACCESS_LINES_SQL = f"""
@@ -61,7 +61,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def reject_access_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None
                         ) -> DataFrame:
     """Write the unparsable lines to a quarantine folder, apart from the loaded rows."""
-    bad = rejected_lines(read_table(spark, data_dir, "access_lines"))
+    bad = rejected_lines(read_table(spark, data_dir, "access_lines", spread_by="line_id"))
     bad.write.mode("overwrite").parquet(quarantine or output_dir(spark, "quarantine"))
     return bad
 
@@ -84,7 +84,7 @@ def load_access_logs(spark: SparkSession, data_dir: str, table: str | None = Non
     the table after the load. Running it again with the same batch gives the same table."""
     table = table or output_dir(spark, "logs")
     write_partitioned(read_table(spark, data_dir, "weblog").select(*LOG_COLUMNS), table)
-    load_batch(read_table(spark, data_dir, "access_lines"), table)
+    load_batch(read_table(spark, data_dir, "access_lines", spread_by="line_id"), table)
     logs = read_partitioned(spark, table, SCHEMAS["weblog"])
     names = register_tables(spark, {
         "logs": logs,
@@ -108,10 +108,9 @@ UNION ALL SELECT * FROM p
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines with a client IP and a valid 14-digit request time (``ts``)."""
-    fields = log_fields(F.col("line"))
-    return (lines.select("line_id", "line", fields["ip"].alias("ip"),
-                         request_time(F.col("line")).alias("ts"))
-            .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()))
+    parsed = parse_log_lines(lines, keep=("line_id", "line"), with_time=True)
+    return (parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+            .select("line_id", "line", "ip", "ts"))
 
 
 def late_lines_by_day_of(lines: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def late_lines_by_day_of(lines: DataFrame) -> DataFrame:
 
 
 def late_lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_lines_by_day_of(read_table(spark, data_dir, "access_lines"))
+    return late_lines_by_day_of(read_table(spark, data_dir, "access_lines", spread_by="line_id"))
 
 
 LATE_LINES_BY_DAY_SQL = f"""
@@ -148,7 +147,7 @@ def sessionize_access_lines(spark: SparkSession, data_dir: str, gap_seconds: int
                             ) -> DataFrame:
     """Per client, visits separated by more than ``gap_seconds`` of inactivity; identical lines
     count once."""
-    lines = read_table(spark, data_dir, "access_lines").dropDuplicates(["line"])
+    lines = read_table(spark, data_dir, "access_lines", spread_by="line_id").dropDuplicates(["line"])
     return sessionize(timed_lines(lines), "ip", "ts", gap_seconds)
 
 

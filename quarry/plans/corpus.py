@@ -26,7 +26,7 @@ INLINE_STOP_WORDS = 10_000
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_lines(read_table(spark, data_dir, "article_lines"))
+    return split_lines(read_table(spark, data_dir, "article_lines", spread_by="line_id"))
 
 
 def split_article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +151,12 @@ def anchored_bigram_counts_of(arts: DataFrame, anchor: str = "narodnaya",
     """Counts of adjacent pairs whose first token is ``anchor`` (letters-only tokens, empty
     tokens break pairs), ordered by 'first_second'. ``skip_last_pair`` ignores each text's
     last pair."""
-    tokens = alpha_tokens(F.col("text"))
+    tokens = arts.select(alpha_tokens(F.col("text")).alias("t"))
+    t = F.col("t")
     if skip_last_pair:
-        tokens = F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    pairs = F.filter(adjacent_pairs(tokens), lambda p: (p["w1"] == anchor) & (p["w2"] != ""))
-    return (arts.select(F.explode(pairs).alias("p"))
+        tokens = tokens.select(F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))).alias("t"))
+    pairs = F.filter(adjacent_pairs(t), lambda p: (p["w1"] == anchor) & (p["w2"] != ""))
+    return (tokens.select(F.explode(pairs).alias("p"))
             .select(bigram_text(F.col("p.w1"), F.col("p.w2")).alias("bigram"))
             .groupBy("bigram").agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy("bigram"))
@@ -176,7 +177,8 @@ GROUP BY 1 ORDER BY 1
 
 def bigram_counts_of(arts: DataFrame) -> DataFrame:
     """Occurrences of every adjacent pair of non-empty collocation tokens, no stop list."""
-    return (arts.select(F.explode(non_empty_pairs(alnum_tokens(F.col("text")))).alias("p"))
+    tokens = arts.select(alnum_tokens(F.col("text")).alias("t"))
+    return (tokens.select(F.explode(non_empty_pairs(F.col("t"))).alias("p"))
             .groupBy(F.col("p.w1").alias("word1"), F.col("p.w2").alias("word2"))
             .agg(F.count(F.lit(1)).alias("cnt")))
 
@@ -198,8 +200,8 @@ SELECT w1 AS word1, w2 AS word2, count(*) AS cnt FROM p WHERE w1 <> '' AND w2 <>
 def corpus_totals_of(arts: DataFrame) -> DataFrame:
     """Kept lines, tokens (Nw) and adjacent pairs (Nb) of the collocation tokenizer, before any
     stop-word removal and with empty-after-deletion tokens included."""
-    n = F.size(alnum_tokens(F.col("text")))
-    return arts.agg(F.count(F.lit(1)).alias("articles"),
+    n = F.size("t")
+    return arts.select(alnum_tokens(F.col("text")).alias("t")).agg(F.count(F.lit(1)).alias("articles"),
                     F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("tokens"),
                     F.coalesce(F.sum(F.greatest(n - 1, F.lit(0))), F.lit(0)).cast("long")
                     .alias("pairs"))

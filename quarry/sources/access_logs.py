@@ -25,43 +25,55 @@ LOG_PATTERN = f"(?s)^{_IP}{WS}+{_TIME}{WS}+{_URL}{WS}+{_NUM}{WS}+{_NUM}{WS}+(.*)
 PARSED_COLUMNS = ["ip", "date_", "http_", "size_", "code", "client_app"]
 
 
-def _group(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, LOG_PATTERN, i)
+def log_parts(line: Column) -> Column:
+    """The six capture groups of a line as an array, from a single regex pass.
 
-
-def log_fields(line: Column) -> dict[str, Column]:
-    """Typed log columns of a raw line, all NULL when the line does not match."""
-    ok = line.rlike(LOG_PATTERN)
-    time = _group(line, 2)
-    return {
-        "ip": F.when(ok, _group(line, 1)),
-        "date_": F.when(ok, F.substring(time, 1, 8).try_cast("int")),
-        "http_": F.when(ok, _group(line, 3)),
-        "size_": F.when(ok, _group(line, 4).try_cast("int")),
-        "code": F.when(ok, _group(line, 5).try_cast("int")),
-        "client_app": F.when(ok, _group(line, 6)),
-    }
+    The line is rewritten as its groups joined by single spaces; no group before the agent can
+    hold a space, so a split with limit 6 restores them and leaves the agent whole. A line that
+    does not match falls through to the second branch, whose groups are empty, so its first
+    element is '' (a matching line always starts with a digit)."""
+    rewritten = F.regexp_replace(line, f"{LOG_PATTERN}|^.*\\z", "$1 $2 $3 $4 $5 $6")
+    return F.split(rewritten, " ", 6)
 
 
-def request_time(line: Column) -> Column:
-    """The request time as TIMESTAMP_NTZ when the time field has exactly 14 digits forming a
-    valid yyyyMMddHHmmss date-time; NULL otherwise (including lines that do not parse)."""
-    t = _group(line, 2)
-    valid_shape = line.rlike(LOG_PATTERN) & (F.length(t) == 14)
+def fields_from_parts(parts: Column) -> dict[str, Column]:
+    """Typed log columns (and ``ts``, the request time) from ``log_parts``; NULL when the line
+    does not match, and a number too large for INT makes only its own column NULL. ``ts`` is a
+    TIMESTAMP_NTZ when the time field has exactly 14 digits forming a valid yyyyMMddHHmmss
+    date-time, else NULL."""
+    ok = parts[0] != ""
+    time = parts[1]
 
     def part(start: int, n: int) -> Column:
-        return F.substring(t, start, n).try_cast("int")
+        return F.substring(time, start, n).try_cast("int")
 
     ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                                   part(13, 2).cast("decimal(16,6)"))
-    return F.when(valid_shape, ts)
+    return {
+        "ip": F.when(ok, parts[0]),
+        "date_": F.when(ok, F.substring(time, 1, 8).try_cast("int")),
+        "http_": F.when(ok, parts[2]),
+        "size_": F.when(ok, parts[3].try_cast("int")),
+        "code": F.when(ok, parts[4].try_cast("int")),
+        "client_app": F.when(ok, parts[5]),
+        "ts": F.when(ok & (F.length(time) == 14), ts),
+    }
 
 
-def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)
-                    ) -> DataFrame:
-    """One typed row per raw line; ``keep`` columns pass through (the line id by default)."""
-    fields = log_fields(F.col(line_col))
-    return lines.select(*keep, *[fields[c].alias(c) for c in PARSED_COLUMNS])
+def log_fields(line: Column) -> dict[str, Column]:
+    """Typed log columns of a raw line, for single use; prefer ``parse_log_lines`` on tables."""
+    return fields_from_parts(log_parts(line))
+
+
+def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",),
+                    with_time: bool = False) -> DataFrame:
+    """One typed row per raw line; ``keep`` columns pass through (the line id by default), and
+    ``with_time`` adds the request time ``ts``. The groups are extracted once per line into a
+    column that every field then reads."""
+    split = lines.select(*keep, log_parts(F.col(line_col)).alias("_parts"))
+    fields = fields_from_parts(F.col("_parts"))
+    names = PARSED_COLUMNS + (["ts"] if with_time else [])
+    return split.select(*keep, *[fields[c].alias(c) for c in names])
 
 
 def parses(line: Column) -> Column:

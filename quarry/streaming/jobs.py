@@ -17,7 +17,7 @@ from ..functions.time import ntz_as_utc_instant, utc_instant_as_ntz
 from ..operators.enrich import region_rows_per_ip, visitor_rows_per_ip
 from ..plans.access import SQL_PARSED_LINES
 from ..session import output_dir
-from ..sources.access_logs import log_fields, parse_log_lines, request_time
+from ..sources.access_logs import parse_log_lines
 from ..sources.tables import SCHEMAS, read_table
 from ..sources.text import split_article_lines
 from .sinks import read_latest, run_append, run_updates
@@ -74,9 +74,8 @@ def region_visits_stream(lines: DataFrame, regions: DataFrame, visitors: DataFra
 def hourly_client_stream(lines: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Running requests per (hour, client) in event time. State of hours older than the
     watermark (latest time seen minus ``lateness``) is dropped; lines behind it are ignored."""
-    fields = log_fields(F.col("line"))
-    timed = (lines.select(fields["ip"].alias("ip"),
-                          ntz_as_utc_instant(request_time(F.col("line"))).alias("ts"))
+    parsed = parse_log_lines(lines, keep=(), with_time=True)
+    timed = (parsed.select("ip", ntz_as_utc_instant(F.col("ts")).alias("ts"))
              .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()))
     return (timed.withWatermark("ts", lateness)
             .groupBy(F.window("ts", "1 hour").alias("w"), "ip")
