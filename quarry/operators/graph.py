@@ -9,6 +9,7 @@ into a broadcast: hubs can make them large, and adaptive execution broadcasts th
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +45,13 @@ def all_vertices(follows: DataFrame) -> DataFrame:
 
 
 def persisted_edges(follows: DataFrame) -> DataFrame:
-    """Directed edges hash-partitioned by source and checkpointed for repeated joins."""
+    """Directed edges hash-partitioned by source and cached, so that repeated joins on the
+    source shuffle only the other side. A lost cache block is recomputed from the table."""
     spark = follows.sparkSession
-    return _cut(directed_edges(follows).repartition(_partitions(spark), "src"))
+    edges = (directed_edges(follows).repartition(_partitions(spark), "src")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    edges.count()
+    return edges
 
 
 def degree_counts(follows: DataFrame) -> DataFrame:
@@ -68,28 +73,35 @@ def mutual_pairs(follows: DataFrame) -> DataFrame:
     return up.join(down, ["a", "b"])
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out
+
+
 def bfs_levels(follows: DataFrame, source: int, max_hops: int | None = None) -> DataFrame:
-    """(vertex, hops) for every vertex reachable from ``source``; hops 0 for the source."""
+    """(vertex, hops) for every vertex reachable from ``source``; hops 0 for the source.
+
+    Each level is the distinct out-neighbours of the previous level that no earlier level
+    holds; it is checkpointed once, and the visited set is the union of the levels."""
     spark = follows.sparkSession
     edges = persisted_edges(follows)
-    frontier = _cut(spark.createDataFrame([(source,)], "vertex BIGINT"))
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    visited = frontier
+    frontier = _cut(spark.createDataFrame([(source, 0)], "vertex BIGINT, hops INT"))
+    levels = [frontier]
     hop = 0
     while max_hops is None or hop < max_hops:
+        hop += 1
         step = (frontier.join(edges, frontier["vertex"] == edges["src"])
                 .select(F.col("dst").alias("vertex")).distinct()
-                .join(visited, "vertex", "left_anti"))
+                .join(_union_all(levels).select("vertex"), "vertex", "left_anti")
+                .withColumn("hops", F.lit(hop)))
         frontier = _cut(step)
         if frontier.isEmpty():
             break
-        hop += 1
-        levels.append(frontier.withColumn("hops", F.lit(hop)))
-        visited = _cut(visited.union(frontier))
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.union(level)
-    return out.select("vertex", F.col("hops").cast("int").alias("hops"))
+        levels.append(frontier)
+    edges.unpersist()
+    return _union_all(levels).select("vertex", F.col("hops").cast("int").alias("hops"))
 
 
 def _expand_paths(frontier: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
@@ -108,23 +120,29 @@ def shortest_path(follows: DataFrame, source: int, target: int, max_hops: int |
     sequence among ties, or no row if the target is unreachable."""
     spark = follows.sparkSession
     start = spark.createDataFrame([(source, [source])], "vertex BIGINT, path ARRAY<BIGINT>")
+    none = start.where(F.lit(False)).select(F.lit(0).alias("hops"),
+                                            joined_path(F.col("path")).alias("path"))
     if source == target:
         return start.select(F.lit(0).alias("hops"), joined_path(F.col("path")).alias("path"))
     edges = persisted_edges(follows)
     frontier = _cut(start)
-    visited = frontier.select("vertex")
+    levels = [frontier.select("vertex")]
     hop = 0
+    result = none
     while max_hops is None or hop < max_hops:
         hop += 1
-        frontier = _cut(_expand_paths(frontier, edges, []).join(visited, "vertex", "left_anti"))
+        frontier = _cut(_expand_paths(frontier, edges, [])
+                        .join(_union_all(levels), "vertex", "left_anti"))
+        hit = frontier.where(F.col("vertex") == target).select(
+            F.lit(hop).alias("hops"), joined_path(F.col("path")).alias("path"))
+        if not hit.isEmpty():
+            result = hit
+            break
         if frontier.isEmpty():
             break
-        hit = frontier.where(F.col("vertex") == target)
-        if not hit.isEmpty():
-            return hit.select(F.lit(hop).alias("hops"), joined_path(F.col("path")).alias("path"))
-        visited = _cut(visited.union(frontier.select("vertex")))
-    return start.where(F.lit(False)).select(F.lit(0).alias("hops"),
-                                            joined_path(F.col("path")).alias("path"))
+        levels.append(frontier.select("vertex"))
+    edges.unpersist()
+    return result
 
 
 def shortest_paths_many(follows: DataFrame, pairs: DataFrame, max_hops: int | None = None
@@ -138,7 +156,7 @@ def shortest_paths_many(follows: DataFrame, pairs: DataFrame, max_hops: int | No
     edges = persisted_edges(follows)
     frontier = _cut(wanted.select("source").distinct().select(
         "source", F.col("source").alias("vertex"), F.array(F.col("source")).alias("path")))
-    visited = frontier.select("source", "vertex")
+    levels = [frontier.select("source", "vertex")]
 
     def reached(front: DataFrame, hops: int) -> DataFrame:
         return front.join(open_pairs, ["source", "vertex"]).select(
@@ -156,15 +174,13 @@ def shortest_paths_many(follows: DataFrame, pairs: DataFrame, max_hops: int | No
         hop += 1
         live = frontier.join(open_pairs.select("source").distinct(), "source", "left_semi")
         frontier = _cut(_expand_paths(live, edges, ["source"])
-                        .join(visited, ["source", "vertex"], "left_anti"))
+                        .join(_union_all(levels), ["source", "vertex"], "left_anti"))
         if frontier.isEmpty():
             break
         found.append(_cut(reached(frontier, hop)))
-        visited = _cut(visited.union(frontier.select("source", "vertex")))
-    out = found[0]
-    for part in found[1:]:
-        out = out.union(part)
-    return out.select("source", "target", F.col("hops").cast("int").alias("hops"),
+        levels.append(frontier.select("source", "vertex"))
+    edges.unpersist()
+    return _union_all(found).select("source", "target", F.col("hops").cast("int").alias("hops"),
                       joined_path(F.col("path")).alias("path"))
 
 
@@ -198,10 +214,12 @@ def connected_components(follows: DataFrame, max_rounds: int | None = None) -> D
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
         nxt = _cut(_small_star(_large_star(e)))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
-            break
+        changed = (nxt.withColumn("_side", F.lit(1)).union(e.withColumn("_side", F.lit(2)))
+                   .groupBy("u", "v").agg(F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") == 1))
         e = nxt
+        if changed.isEmpty():
+            break
     labels = e.groupBy("u").agg(F.min("v").alias("component"))
     return (all_vertices(follows).join(labels, F.col("vertex") == F.col("u"), "left")
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
@@ -211,37 +229,44 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
              max_iter: int = 500) -> DataFrame:
     """PageRank with rank flowing along follower -> user edges; dangling rank is spread evenly.
 
-    Power iteration until the largest relative change of any rank is below ``tol``. The
+    Power iteration until the largest relative change of any rank is below ``tol``; the
     contraction factor is ``damping``, so the remaining error is at most about
-    ``tol * damping / (1 - damping)`` relative."""
+    ``tol * damping / (1 - damping)`` relative. The weighted edges stay cached and partitioned
+    by source, so an iteration shuffles only the rank vector and the per-target sums. Each
+    iteration's ranks are checkpointed with the previous ones beside them, and one small
+    aggregate over that checkpoint gives both the convergence test and the dangling mass."""
     spark = follows.sparkSession
-    vertices = _cut(all_vertices(follows).repartition(_partitions(spark), "vertex"))
-    n = vertices.count()
     edges = directed_edges(follows)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = _cut(edges.join(out_deg, "src")
-                    .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                    .repartition(_partitions(spark), "src"))
-    has_out = _cut(out_deg.select(F.col("src").alias("vertex")))
-    ranks = _cut(vertices.withColumn("rank", F.lit(1.0 / n)))
+    weighted = (edges.join(out_deg, "src")
+                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+                .repartition(_partitions(spark), "src").persist(StorageLevel.MEMORY_AND_DISK))
+    vertices = all_vertices(follows)
+    n = vertices.count()
+    state = _cut(vertices.join(out_deg.withColumnRenamed("src", "vertex"), "vertex", "left")
+                 .select("vertex", F.lit(1.0 / n).alias("rank"),
+                         (F.col("out").isNull()).alias("dangling")))
+    dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        flow = (ranks.join(weighted, ranks["vertex"] == weighted["src"])
+        flow = (state.where(~F.col("dangling"))
+                .join(weighted, F.col("vertex") == F.col("src"))
                 .groupBy(F.col("dst").alias("vertex"))
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        dangling = ranks.join(has_out, "vertex", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"))
-        new = (vertices.join(flow, "vertex", "left").crossJoin(F.broadcast(dangling))
-               .select("vertex", (F.lit(base) + F.lit(damping) * (
-                   F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / F.lit(n))
-               ).alias("rank")))
-        new = _cut(new)
-        change = (new.join(ranks.withColumnRenamed("rank", "old"), "vertex")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
-        ranks = new
-        if change is not None and change < tol:
+        spread_mass = base + damping * dangling_mass / n
+        state = _cut(state.join(flow, "vertex", "left").select(
+            "vertex", "dangling", F.col("rank").alias("prev"),
+            (F.lit(spread_mass) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+            .alias("rank")))
+        stats = state.agg(
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm")).first()
+        dangling_mass = stats["dm"] or 0.0
+        state = state.select("vertex", "rank", "dangling")
+        if stats["change"] is not None and stats["change"] < tol:
             break
-    return ranks
+    weighted.unpersist()
+    return state.select("vertex", "rank")
 
 
 def two_hop_reach(follows: DataFrame, lg_k: int = 12) -> DataFrame:
