@@ -28,16 +28,23 @@ BROADCAST_LOOKUP_ROWS = 2_000_000
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
-                 files_per_batch: int | None = None, source: str | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, source: str | None = None,
+                 spread_by: str | None = None) -> DataFrame:
     """An unbounded parquet file source with the declared schema of ``table``: either the
     folder ``source``, whose files all hold rows of the table, or the file ``<table>.parquet``
-    of ``data_dir``. New files are picked up as they arrive, ``files_per_batch`` at a time."""
+    of ``data_dir``. New files are picked up as they arrive, ``files_per_batch`` at a time.
+
+    With ``spread_by``, each micro-batch is hash-distributed over all cores before CPU-heavy
+    parsing or tokenizing; a batch of few large files would otherwise be read by few tasks."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source is None:
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    return reader.parquet(source or data_dir)
+    stream = reader.parquet(source or data_dir)
+    if spread_by:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, spread_by)
+    return stream
 
 
 def _work(spark: SparkSession, job: str, work: str | None) -> str:
@@ -72,15 +79,18 @@ def region_visits_stream(lines: DataFrame, regions: DataFrame, visitors: DataFra
 
 
 def hourly_client_stream(lines: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Running requests per (hour, client) in event time. State of hours older than the
-    watermark (latest time seen minus ``lateness``) is dropped; lines behind it are ignored."""
+    """Running requests per (clock hour, client) in event time.
+
+    The watermark is on the hour itself (read as a UTC instant), at the latest hour seen minus
+    ``lateness``. State of older hours is dropped, and a line is ignored only if its hour is
+    behind the watermark, which means its time is more than ``lateness`` before an earlier
+    line. Hours are truncated on the zone-free time, so they follow the log's clock."""
     parsed = parse_log_lines(lines, keep=(), with_time=True)
-    timed = (parsed.select("ip", ntz_as_utc_instant(F.col("ts")).alias("ts"))
-             .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()))
-    return (timed.withWatermark("ts", lateness)
-            .groupBy(F.window("ts", "1 hour").alias("w"), "ip")
-            .agg(F.count(F.lit(1)).alias("hits"))
-            .select(utc_instant_as_ntz(F.col("w.start")).alias("window_start"), "ip", "hits"))
+    hours = (parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+             .select("ip", ntz_as_utc_instant(F.date_trunc("hour", F.col("ts"))).alias("hour")))
+    return (hours.withWatermark("hour", lateness)
+            .groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("hits"))
+            .select(utc_instant_as_ntz(F.col("hour")).alias("window_start"), "ip", "hits"))
 
 
 def word_counts_stream(lines: DataFrame) -> DataFrame:
@@ -114,7 +124,7 @@ def streaming_load_access_logs(spark: SparkSession, data_dir: str, work: str | N
     """Continuously parse arriving access lines into a date_-partitioned table. The file sink
     records which batches it committed, so a restart neither loses nor repeats a line."""
     work = _work(spark, "stream_logs", work)
-    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source)
+    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source, "line_id")
     run_append(parsed_stream(lines), f"{work}/table", f"{work}/checkpoint", ["date_"])
     schema = "line_id BIGINT, ip STRING, http_ STRING, size_ INT, code INT, client_app STRING, date_ INT"
     return (spark.read.schema(schema).parquet(f"{work}/table")
@@ -126,7 +136,7 @@ def streaming_daily_hits(spark: SparkSession, data_dir: str, work: str | None =
                                ) -> DataFrame:
     """Running requests per day over the access-line stream."""
     work = _work(spark, "stream_daily_hits", work)
-    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source)
+    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source, "line_id")
     run_updates(daily_hits_stream(lines), f"{work}/sink", f"{work}/checkpoint")
     return read_latest(spark, f"{work}/sink", "date_ INT, cnt BIGINT", ["date_"])
 
@@ -136,7 +146,7 @@ def streaming_region_visits(spark: SparkSession, data_dir: str, work: str | None
                                ) -> DataFrame:
     """Running male and female visits per region over the access-line stream."""
     work = _work(spark, "stream_region_visits", work)
-    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source)
+    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source, "line_id")
     counts = region_visits_stream(lines, read_table(spark, data_dir, "ip_regions"),
                                   read_table(spark, data_dir, "visitors"))
     run_updates(counts, f"{work}/sink", f"{work}/checkpoint")
@@ -150,7 +160,7 @@ def streaming_hourly_hits(spark: SparkSession, data_dir: str, work: str | None =
                           ) -> DataFrame:
     """Requests and distinct clients per event-time hour, allowing ``lateness``."""
     work = _work(spark, "stream_hourly_hits", work)
-    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source)
+    lines = table_stream(spark, data_dir, "access_lines", files_per_batch, source, "line_id")
     run_updates(hourly_client_stream(lines, lateness), f"{work}/sink", f"{work}/checkpoint")
     per_client = read_latest(spark, f"{work}/sink",
                              "window_start TIMESTAMP_NTZ, ip STRING, hits BIGINT",
@@ -164,7 +174,7 @@ def streaming_word_counts(spark: SparkSession, data_dir: str, work: str | None =
                                ) -> DataFrame:
     """Running word frequencies over the corpus-line stream."""
     work = _work(spark, "stream_word_counts", work)
-    lines = table_stream(spark, data_dir, "article_lines", files_per_batch, source)
+    lines = table_stream(spark, data_dir, "article_lines", files_per_batch, source, "line_id")
     run_updates(word_counts_stream(lines), f"{work}/sink", f"{work}/checkpoint")
     return read_latest(spark, f"{work}/sink", "word STRING, cnt BIGINT", ["word"])
 
@@ -175,7 +185,7 @@ def streaming_anchored_bigrams(spark: SparkSession, data_dir: str, work: str | N
                                ) -> DataFrame:
     """Running counts of pairs starting with ``anchor`` over the corpus-line stream."""
     work = _work(spark, "stream_anchored_bigrams", work)
-    lines = table_stream(spark, data_dir, "article_lines", files_per_batch, source)
+    lines = table_stream(spark, data_dir, "article_lines", files_per_batch, source, "line_id")
     run_updates(anchored_bigrams_stream(lines, anchor), f"{work}/sink", f"{work}/checkpoint")
     return read_latest(spark, f"{work}/sink", "bigram STRING, cnt BIGINT", ["bigram"])
 
