@@ -71,11 +71,16 @@ def anagram_classes_of(arts: DataFrame, min_len: int = 3, top_words: int | None
     """Every anagram class: signature, total count of all its words, and its leading words
     rendered 'word:count;' by count descending, then word descending.
 
-    Words are counted first and signed once per distinct word. The per-class word list is cut
+    Words are counted once and signed once per distinct word. The per-class word list is cut
     to ``top_words`` by a window limit that also runs before the shuffle, so a class with a
     huge number of words never gathers them in one place; ``None`` lists every word."""
+    spark = arts.sparkSession
+    checkpoint_root(spark)
+    # Word counts are vocabulary-sized; checkpointing them lets both the class totals and the
+    # leading words read one tokenization of the corpus.
     counts = (word_counts_of(arts).where(F.length("word") >= min_len)
-              .withColumn("signature", anagram_signature(F.col("word"))))
+              .withColumn("signature", anagram_signature(F.col("word")))
+              .checkpoint(eager=True))
     totals = counts.groupBy("signature").agg(F.sum("cnt").cast("long").alias("total"))
     order = [F.desc("cnt"), F.desc("word")]
     if top_words is None:
