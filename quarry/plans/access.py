@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators.timeline import prior_running_max, sessionize
 from ..session import output_dir
-from ..sources.access_logs import parse_log_lines, parses
+from ..sources.access_logs import parse_log_lines, parses, read_access_logs
 from ..sources.tables import LOG_COLUMNS, SCHEMAS, read_table
+from ..sources.text import read_ip_regions, read_subnets, read_users
 from ..sources.warehouse import (preview_tables, read_partitioned, register_tables,
                                  write_partitioned)
 
@@ -160,3 +161,22 @@ WITH k AS (SELECT DISTINCT line, ip, ts FROM ({SQL_PARSED_LINES}) WHERE ip IS NO
 SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS hits FROM s
 GROUP BY ip, sid
 """
+
+
+def build_log_warehouse(spark: SparkSession, paths: dict[str, str], out: str,
+                        preview: int = 10) -> dict[str, DataFrame]:
+    """Build the warehouse from raw text files: ``paths`` names the text files (or folders) of
+    ``logs``, ``users``, ``ip_regions`` and ``subnets``. The logs are loaded into a table at
+    ``out`` partitioned by day (only the days present are replaced); the four tables are
+    exposed as named views and ``preview`` rows of each are logged. Returns the tables."""
+    write_partitioned(read_access_logs(spark, paths["logs"]).select(*LOG_COLUMNS), out)
+    tables = {
+        "logs": read_partitioned(spark, out, SCHEMAS["weblog"]).select(*LOG_COLUMNS),
+        "users": read_users(spark, paths["users"]),
+        "ip_regions": read_ip_regions(spark, paths["ip_regions"]),
+        "subnets": read_subnets(spark, paths["subnets"]),
+    }
+    names = register_tables(spark, tables)
+    if preview:
+        preview_tables(spark, names, preview)
+    return tables
