@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import ntz_hour_as_utc_instant, ntz_seconds, utc_instant_as_ntz
 from ..operators.timeline import prior_running_max, sessionize
 from ..session import output_dir
 from ..sources.access_logs import parse_log_lines, parses, read_access_logs
@@ -120,8 +121,9 @@ def late_lines_by_day_of(lines: DataFrame) -> DataFrame:
     kept = timed_lines(lines)
     with_prior = prior_running_max(kept, "line_id", "ts", "_prior")
     late = F.col("_prior") > F.col("ts")
-    delay = F.when(late, F.timestamp_diff("SECOND", F.col("ts"), F.col("_prior")))
-    day = F.date_format(F.col("ts"), "yyyyMMdd").cast("int")
+    delay = F.when(late, ntz_seconds(F.col("_prior")) - ntz_seconds(F.col("ts")))
+    ts = F.col("ts")
+    day = (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
     return (with_prior.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late"),
@@ -180,3 +182,42 @@ def build_log_warehouse(spark: SparkSession, paths: dict[str, str], out: str,
     if preview:
         preview_tables(spark, names, preview)
     return tables
+
+
+def hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct clients per clock hour of request time, over every parsed line
+    with a client and a valid time (repeats counted): the batch form of the hourly stream."""
+    timed = timed_lines(read_table(spark, data_dir, "access_lines", spread_by="line_id"))
+    hour = utc_instant_as_ntz(ntz_hour_as_utc_instant(F.col("ts")))
+    return timed.groupBy(hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("hits"), F.countDistinct("ip").alias("ips"))
+
+
+HOURLY_HITS_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, count(*) AS hits, count(DISTINCT ip) AS ips
+FROM ({SQL_PARSED_LINES}) WHERE ip IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+
+def sessions_per_day(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per day of session start: sessions, mean and longest session length in seconds, and
+    mean requests per session, over the sessions of ``sessionize_access_lines``."""
+    sessions = sessionize_access_lines(spark, data_dir, gap_seconds)
+    start, end = F.col("session_start"), F.col("session_end")
+    length = ntz_seconds(end) - ntz_seconds(start)
+    day = (F.year(start) * 10000 + F.month(start) * 100 + F.dayofmonth(start)).cast("int")
+    return sessions.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(length).alias("mean_seconds"),
+        F.max(length).cast("long").alias("longest_seconds"),
+        F.avg("hits").alias("mean_hits"))
+
+
+SESSIONS_PER_DAY_SQL = f"""
+WITH s AS ({SESSIONIZE_ACCESS_LINES_SQL})
+SELECT CAST(strftime(session_start, '%Y%m%d') AS INTEGER) AS day, count(*) AS sessions,
+       avg(date_diff('second', session_start, session_end)) AS mean_seconds,
+       CAST(max(date_diff('second', session_start, session_end)) AS BIGINT) AS longest_seconds,
+       avg(hits) AS mean_hits
+FROM s GROUP BY 1
+"""

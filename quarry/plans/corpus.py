@@ -320,3 +320,23 @@ sc AS (SELECT w1 || '_' || w2 AS bigram, cnt,
 NPMI_SCORES_SQL = f"WITH {_npmi_sql(500)} SELECT bigram, cnt, npmi FROM sc"
 NPMI_COLLOCATIONS_SQL = (f"WITH {_npmi_sql(500)} SELECT bigram, cnt, npmi FROM sc "
                          "ORDER BY npmi DESC, bigram LIMIT 39")
+
+
+def anagram_class_sizes(spark: SparkSession, data_dir: str, min_len: int = 3) -> DataFrame:
+    """How many anagram classes have 1, 2, 3, ... distinct words (ASCII letter runs of at least
+    ``min_len`` letters), with the word occurrences those classes hold."""
+    counts = (word_counts_of(articles(spark, data_dir)).where(F.length("word") >= min_len)
+              .withColumn("signature", anagram_signature(F.col("word"))))
+    classes = counts.groupBy("signature").agg(F.count(F.lit(1)).alias("words"),
+                                              F.sum("cnt").alias("_total"))
+    return classes.groupBy("words").agg(F.count(F.lit(1)).alias("classes"),
+                                        F.sum("_total").cast("long").alias("occurrences"))
+
+
+ANAGRAM_CLASS_SIZES_SQL = f"""
+WITH {_SQL_ARTICLES}, {_SQL_WORDS},
+wc AS (SELECT word, count(*) AS cnt FROM words WHERE length(word) >= 3 GROUP BY word),
+sg AS (SELECT array_to_string(list_sort(string_split(word, '')), '') AS signature, cnt FROM wc),
+cl AS (SELECT signature, count(*) AS words, sum(cnt) AS total FROM sg GROUP BY signature)
+SELECT words, count(*) AS classes, CAST(sum(total) AS BIGINT) AS occurrences FROM cl GROUP BY words
+"""

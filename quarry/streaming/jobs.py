@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import bigram_text
 from ..functions.text import adjacent_pairs, alpha_tokens, letter_words
-from ..functions.time import ntz_as_utc_instant, utc_instant_as_ntz
+from ..functions.time import ntz_hour_as_utc_instant, utc_instant_as_ntz
 from ..operators.enrich import region_rows_per_ip, visitor_rows_per_ip
 from ..plans.access import SQL_PARSED_LINES
 from ..session import output_dir
@@ -87,7 +87,7 @@ def hourly_client_stream(lines: DataFrame, lateness: str = "4 days") -> DataFram
     line. Hours are truncated on the zone-free time, so they follow the log's clock."""
     parsed = parse_log_lines(lines, keep=(), with_time=True)
     hours = (parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
-             .select("ip", ntz_as_utc_instant(F.date_trunc("hour", F.col("ts"))).alias("hour")))
+             .select("ip", ntz_hour_as_utc_instant(F.col("ts")).alias("hour")))
     return (hours.withWatermark("hour", lateness)
             .groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("hits"))
             .select(utc_instant_as_ntz(F.col("hour")).alias("window_start"), "ip", "hits"))
