@@ -65,7 +65,7 @@ def _pipeline() -> Pipeline:
                            outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + numeric,
                                outputCol="features")
-    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
+    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=30,
                                regParam=0.01, standardization=True)
     return Pipeline(stages=[index, onehot, assemble, model])
 
