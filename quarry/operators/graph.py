@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.formatting import joined_path
-from ..session import checkpoint_root
+from ..session import checkpoint_root, partitions_for
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(follows: DataFrame) -> int:
+    """Partitions for edge-sized data: sized to the edge count (see ``partitions_for``)."""
+    return partitions_for(follows.sparkSession, follows.count())
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ def all_vertices(follows: DataFrame) -> DataFrame:
 def persisted_edges(follows: DataFrame) -> DataFrame:
     """Directed edges hash-partitioned by source and cached, so that repeated joins on the
     source shuffle only the other side. A lost cache block is recomputed from the table."""
-    spark = follows.sparkSession
-    edges = (directed_edges(follows).repartition(_partitions(spark), "src")
+    edges = (directed_edges(follows).repartition(_partitions(follows), "src")
              .persist(StorageLevel.MEMORY_AND_DISK))
     edges.count()
     return edges
@@ -240,7 +240,7 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = (edges.join(out_deg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .repartition(_partitions(spark), "src").persist(StorageLevel.MEMORY_AND_DISK))
+                .repartition(_partitions(follows), "src").persist(StorageLevel.MEMORY_AND_DISK))
     vertices = all_vertices(follows)
     n = vertices.count()
     state = _cut(vertices.join(out_deg.withColumnRenamed("src", "vertex"), "vertex", "left")

@@ -7,8 +7,10 @@ machine-local folder does not survive the loss of an executor.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,24 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/output/{job}-{uuid.uuid4().hex}"
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 4_000_000) -> int:
+    """Partitions for ``rows`` rows: about ``rows_per_partition`` each, at least one per core,
+    and at most the session's shuffle width (which a cluster sets for its data sizes)."""
+    cores = spark.sparkContext.defaultParallelism
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores, min(width, math.ceil(rows / rows_per_partition)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Temporarily set the shuffle width, e.g. while a streaming query starts: a stream fixes
+    its number of state partitions at its first start."""
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

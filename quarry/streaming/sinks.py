@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..session import shuffle_partitions
+
 BATCH_COL = "_batch"
 
 
@@ -20,14 +22,17 @@ def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_updates(counts: DataFrame, sink: str, checkpoint: str, name: str | None = None,
-                wait: bool = True) -> StreamingQuery:
+                wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a batch-keyed sink until the available
-    input is consumed (``wait``) or in the background."""
+    input is consumed (``wait``) or in the background. The state is split into
+    ``state_partitions`` (one per core by default); a restarted query keeps its first count."""
+    spark = counts.sparkSession
     writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = writer.start()
     if wait:
         query.awaitTermination()
     return query
@@ -44,14 +49,17 @@ def read_latest(spark: SparkSession, sink: str, schema: str, keys: list[str]) ->
 
 
 def run_append(rows: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-               wait: bool = True) -> StreamingQuery:
-    """Append a stream to a parquet table; the file sink's log makes it exactly-once."""
+               wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Append a stream to a parquet table; the file sink's log makes it exactly-once. Any state
+    (such as seen keys) is split into ``state_partitions``, one per core by default."""
+    spark = rows.sparkSession
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = writer.start()
     if wait:
         query.awaitTermination()
     return query
