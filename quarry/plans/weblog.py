@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import delimited_line
 from ..functions.text import ascii_lower
-from ..operators.enrich import (log_hits_per_ip, region_rows_per_ip, sex_visits,
-                                visitor_rows_per_ip)
+from ..operators.enrich import (enrich_logs_left, log_hits_per_ip, region_rows_per_ip,
+                                sex_visits, visitor_rows_per_ip)
 from ..operators.ranking import sample_rows, top_k, top_n_per_group
 from ..operators.sampling import sample_per_group
 from ..operators.subnets import hits_per_network, longest_prefix_match
@@ -379,8 +379,7 @@ def sampled_region_visits_of(weblog: DataFrame, regions: DataFrame, visitors: Da
     logs = sample_rows(weblog.select(*LOG_COLUMNS), rows[0])
     reg = sample_rows(regions.select("ip", "region"), rows[1])
     vis = sample_rows(visitors.select("ip", "browser", "sex", "age"), rows[2])
-    joined = logs.join(reg, "ip", "left").join(vis, "ip", "left")
-    return sex_visits(joined, ["region"])
+    return sex_visits(enrich_logs_left(logs, reg, vis), ["region"])
 
 
 def sampled_region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
