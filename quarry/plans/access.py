@@ -79,13 +79,20 @@ def load_batch(lines: DataFrame, table: str) -> None:
     write_partitioned(parse_log_lines(lines, keep=()).select(*LOG_COLUMNS), table)
 
 
+def seed_log_table(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Create the day-partitioned log table at ``table`` from the stored rows of ``data_dir``."""
+    write_partitioned(read_table(spark, data_dir, "weblog").select(*LOG_COLUMNS), table)
+
+
 def load_access_logs(spark: SparkSession, data_dir: str, table: str | None = None,
                      preview: int = 10) -> DataFrame:
-    """Build the day-partitioned log table from the stored rows, load the raw-line batch into
-    it, expose logs, visitors, ip_regions and subnets as named tables, preview each, and return
-    the table after the load. Running it again with the same batch gives the same table."""
-    table = table or output_dir(spark, "logs")
-    write_partitioned(read_table(spark, data_dir, "weblog").select(*LOG_COLUMNS), table)
+    """Load the raw-line batch of ``data_dir`` into the day-partitioned log table, expose logs,
+    visitors, ip_regions and subnets as named tables, preview each, and return the table after
+    the load. ``table`` is an existing table to load into; without it a fresh table is created
+    from the stored rows first. Loading the same batch again gives the same table."""
+    if table is None:
+        table = output_dir(spark, "logs")
+        seed_log_table(spark, data_dir, table)
     load_batch(read_table(spark, data_dir, "access_lines", spread_by="line_id"), table)
     logs = read_partitioned(spark, table, SCHEMAS["weblog"])
     names = register_tables(spark, {

@@ -100,9 +100,12 @@ def test_build_log_warehouse(spark):
 def test_load_batch_replaces_only_its_days(spark, data_root):
     small = f"{data_root}/sf0.001"
     table = os.path.join(tempfile.mkdtemp(prefix="quarry-load-"), "logs")
+    access.seed_log_table(spark, small, table)
     first = access.load_access_logs(spark, small, table=table, preview=0)
     rows = sorted(map(tuple, first.collect()), key=str)
     again = access.load_access_logs(spark, small, table=table, preview=0)
     assert sorted(map(tuple, again.collect()), key=str) == rows
     assert spark.table("logs").count() == len(rows)
     assert again.where(F.col("date_") == 20260201).count() > 0
+    fresh = access.load_access_logs(spark, small, preview=0).collect()
+    assert sorted(map(tuple, fresh), key=str) == rows
