@@ -55,7 +55,7 @@ def visitor_features(visitors: DataFrame, weblog: DataFrame) -> DataFrame:
             .fillna({"agent": "none"}))
 
 
-def _pipeline() -> Pipeline:
+def _model_stages() -> Pipeline:
     cats = ["family", "agent"]
     numeric = ["major", "profile_rows", "age", "age_missing", "log_hits", "log_size",
                "error_share", "days"]
@@ -81,7 +81,7 @@ def predict_sex_of(visitors: DataFrame, weblog: DataFrame, holdout: float = 0.2,
                 .withColumn("_held", unit_uniform(seeded_hash(seed, F.col("ip"))) < holdout))
     train = labelled.where(~F.col("_held"))
     test = labelled.where(F.col("_held"))
-    model = _pipeline().fit(train)
+    model = _model_stages().fit(train)
     scored = model.transform(test).select("label", "prediction")
     stats = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
                        F.avg("label").alias("male_share"), F.count(F.lit(1)).alias("n")).first()

@@ -76,7 +76,7 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     row = F.struct(*[fields[c].alias(c) for c in names])
     # The fields come out of a generator (inline of a one-row array). The optimizer neither
     # rewrites later filters on them back into the regex expressions, which would repeat the
-    # regex once per reference, nor pushes such filters below an earlier repartition.
+    # regex once per use, nor pushes such filters below an earlier repartition.
     return split.select(*keep, F.inline(F.array(row)))
 
 
