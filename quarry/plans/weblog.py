@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import delimited_line
-from ..functions.text import ascii_lower
+from ..functions.text import ascii_lower, strip_ws
 from ..operators.enrich import (enrich_logs_left, log_hits_per_ip, region_rows_per_ip,
                                 sex_visits, visitor_rows_per_ip)
 from ..operators.ranking import sample_rows, top_k, top_n_per_group
@@ -138,11 +138,27 @@ SELECT DISTINCT ip, http_, size_, code, client_app, date_ FROM weblog
 """
 
 
-def rewrite_urls_of(weblog: DataFrame, old: str = ".ru/", new: str = ".com/") -> DataFrame:
+def rewrite_urls_of(weblog: DataFrame, old: str = ".ru/", new: str = ".com/",
+                    literal: bool = False) -> DataFrame:
     """Replace every non-overlapping occurrence of ``old`` in the URL, literally and
-    case-sensitively, left to right; other columns are untouched."""
-    return weblog.withColumn("http_", F.replace(F.col("http_"), F.lit(old), F.lit(new))
-                             ).select(*LOG_COLUMNS)
+    case-sensitively, left to right; other columns are untouched.
+
+    ``literal=True`` reproduces the original row script word for word instead: each row is
+    written as tab-separated text (NULL as \\N), split at every run of whitespace, the
+    replacement is applied to the second word (the day, so no URL changes), and the first six
+    words are read back as strings; an agent keeps only its first word."""
+    if not literal:
+        return weblog.withColumn("http_", F.replace(F.col("http_"), F.lit(old), F.lit(new))
+                                 ).select(*LOG_COLUMNS)
+    order = ["ip", "date_", "http_", "size_", "code", "client_app"]
+    line = strip_ws(delimited_line([F.col(c) for c in order]))
+    words = weblog.select(F.split(line, "[ \t\n\x0B\f\r]+").alias("_w"))
+
+    def word(i: int):
+        w = F.when(F.size("_w") > i, F.col("_w")[i])
+        w = F.replace(w, F.lit(old), F.lit(new)) if i == 1 else w
+        return F.when(w != "\\N", w).alias(order[i])
+    return words.select(*[word(i) for i in range(6)]).select(*LOG_COLUMNS)
 
 
 def rewrite_log_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,3 +239,15 @@ def test_late_lines(spark):
     lines = spark.createDataFrame(list(enumerate(raw, start=1)), "line_id BIGINT, line STRING")
     got = sorted(tuple(r) for r in access.late_lines_by_day_of(lines).collect())
     assert got == [(20260201, 3, 2, 88200), (20260202, 1, 0, 0)]
+
+
+def test_url_rewrite_as_the_original_script(lines):
+    parsed = parse_log_lines(lines, keep=()).where(F.col("ip").isNotNull())
+    rows = {r["ip"]: r for r in weblog.rewrite_urls_of(parsed, literal=True).collect()
+            if r["ip"] in ("192.0.2.1", "192.0.2.2")}
+    assert rows["192.0.2.1"]["http_"] in ("http://a.example.ru/1", "https://b.example.guru/2")
+    first = [r for r in weblog.rewrite_urls_of(parsed, literal=True).collect()
+             if r["http_"] == "http://a.example.ru/1"][0]
+    assert first["client_app"] == "Alpha/1.0" and first["date_"] == "20240105"
+    assert rows["192.0.2.2"]["http_"] == "ftp://c.example.ru/x.ru/3"
+    assert rows["192.0.2.2"]["size_"] is None and rows["192.0.2.2"]["code"] == "200"
