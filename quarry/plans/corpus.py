@@ -136,10 +136,9 @@ def approx_word_counts(spark: SparkSession, data_dir: str, support: float = 0.00
 
     Counting is a map-side partial aggregation, so each task ships one row per distinct word it
     saw; the counts are exact, which is within any stated error."""
-    counts = word_counts_of(articles(spark, data_dir))
-    total = counts.agg(F.sum("cnt").alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("cnt") >= F.lit(support) * F.col("_n"))
+    arts = articles(spark, data_dir)
+    total = arts.select(F.size(letter_words(F.col("text"))).alias("n")).agg(F.sum("n")).first()[0]
+    return (word_counts_of(arts).where(F.col("cnt") >= F.lit(support * (total or 0)))
             .select("word", F.col("cnt").alias("cnt_estimate")))
 
 
@@ -269,14 +268,15 @@ def npmi_scores_of(arts: DataFrame, stop_words: DataFrame, min_count: int = 500)
         "w1", "w2", F.col("n").alias("cnt"))
     totals = counts.where(F.col("kind") >= 2).agg(
         F.sum(F.when(F.col("kind") == 2, F.col("n"))).alias("nw"),
-        F.sum(F.when(F.col("kind") == 3, F.col("n"))).alias("nb"))
+        F.sum(F.when(F.col("kind") == 3, F.col("n"))).alias("nb")).first()
     a = words.select(F.col("w").alias("w1"), F.col("c").alias("ca"))
     b = words.select(F.col("w").alias("w2"), F.col("c").alias("cb"))
-    pab = F.col("cnt") / F.col("nb")
-    pa = F.col("ca") / F.col("nw")
-    pb = F.col("cb") / F.col("nw")
+    nw, nb = F.lit(totals["nw"] or 0).cast("long"), F.lit(totals["nb"] or 0).cast("long")
+    pab = F.col("cnt") / nb
+    pa = F.col("ca") / nw
+    pb = F.col("cb") / nw
     npmi = F.try_divide(-F.ln(pab / (pa * pb)), F.ln(pab))
-    return (pairs.join(a, "w1").join(b, "w2").crossJoin(F.broadcast(totals))
+    return (pairs.join(a, "w1").join(b, "w2")
             .select(bigram_text(F.col("w1"), F.col("w2")).alias("bigram"), "cnt",
                     npmi.alias("npmi")))
 

@@ -192,14 +192,19 @@ FROM weblog
 
 # --- clients and URLs --------------------------------------------------------------------------
 
+def _requests_with_ip(weblog: DataFrame) -> int:
+    """Number of stored rows with an ip: one scalar, computed by one aggregation."""
+    return weblog.where(F.col("ip").isNotNull()).count()
+
+
 def top_ips(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k busiest client IPs, ranked, with their share of all requests that have an IP."""
     (weblog,) = _tables(spark, data_dir, "weblog")
     hits = log_hits_per_ip(weblog)
-    total = hits.agg(F.sum("hits").alias("_n"))
+    total = _requests_with_ip(weblog)
     best = top_k(hits, [F.desc("hits"), F.asc("ip")], k, "rank")
-    return best.crossJoin(F.broadcast(total)).select(
-        F.col("rank").cast("int"), "ip", "hits", (F.col("hits") / F.col("_n")).alias("share"))
+    return best.select(F.col("rank").cast("int"), "ip", "hits",
+                       (F.col("hits") / F.lit(total)).alias("share"))
 
 
 TOP_IPS_SQL = """
@@ -276,10 +281,8 @@ def approx_top_ips(spark: SparkSession, data_dir: str, support: float = 0.01) ->
     one row per IP it saw and a hot IP is never concentrated; the counts are exact, which is
     within any stated error."""
     (weblog,) = _tables(spark, data_dir, "weblog")
-    hits = log_hits_per_ip(weblog)
-    total = hits.agg(F.sum("hits").alias("_n"))
-    return (hits.crossJoin(F.broadcast(total))
-            .where(F.col("hits") >= F.lit(support) * F.col("_n"))
+    threshold = support * _requests_with_ip(weblog)
+    return (log_hits_per_ip(weblog).where(F.col("hits") >= F.lit(threshold))
             .select("ip", F.col("hits").alias("hits_estimate")))
 
 
