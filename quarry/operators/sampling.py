@@ -56,13 +56,15 @@ def key_bucket(key: Column, bits: int) -> Column:
 
 
 def positions_by_key(df: DataFrame, key: str, ties: list[str], pos_col: str = "pos",
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET, rows: int | None = None
+                     ) -> DataFrame:
     """Number the rows 1..N in order of ``key`` (then ``ties``) without a single-task sort.
 
     Rows are cut into key-range buckets of about ``rows_per_bucket`` rows; each bucket is ranked
     in its own task, and a bucket's offset is the row count of the buckets before it. The bucket
-    table has at most 2**20 rows, a proven bound for its broadcast."""
-    bits = _bucket_bits(df.count(), rows_per_bucket)
+    table has at most 2**20 rows, a proven bound for its broadcast. ``rows`` is the row count
+    of ``df`` when the caller knows it more cheaply than by counting ``df``."""
+    bits = _bucket_bits(df.count() if rows is None else rows, rows_per_bucket)
     bucketed = df.withColumn("_bucket", key_bucket(F.col(key), bits))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
@@ -80,7 +82,9 @@ def random_order(df: DataFrame, cols: list[str], seed: int, pos_col: str = "pos"
     """Give every row (copies included) a position 1..N in a seeded uniform permutation."""
     occ = expand_occurrences(df, cols)
     keyed = occ.withColumn("_key", occurrence_key(seed, cols))
-    return positions_by_key(keyed, "_key", [*cols, "occurrence"], pos_col).select(*cols, pos_col)
+    # One occurrence per input row: counting the input is a scan, not the expansion's shuffle.
+    return positions_by_key(keyed, "_key", [*cols, "occurrence"], pos_col,
+                            rows=df.count()).select(*cols, pos_col)
 
 
 def bernoulli_sample(df: DataFrame, cols: list[str], fraction: float, seed: int) -> DataFrame:
@@ -110,7 +114,7 @@ def random_batches(df: DataFrame, id_col: str, seed: int, lo: int = 1, hi: int =
     position ranges, which are joined back to the shuffled positions."""
     occ = expand_occurrences(df, [id_col])
     keyed = occ.withColumn("_key", occurrence_key(seed, [id_col]))
-    bits = _bucket_bits(keyed.count(), rows_per_bucket)
+    bits = _bucket_bits(df.count(), rows_per_bucket)
     keyed = keyed.withColumn("bucket", key_bucket(F.col("_key"), bits))
     in_bucket = Window.partitionBy("bucket")
     placed = keyed.withColumn(
