@@ -25,14 +25,17 @@ from ..sources.text import split_article_lines as split_lines
 INLINE_STOP_WORDS = 10_000
 
 
-def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_lines(read_table(spark, data_dir, "article_lines", spread_by="line_id"))
+def articles(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Kept corpus lines as (line_id, article_id, text); with ``spread``, a scan with too few
+    partitions is first spread over all cores for the tokenizers that follow."""
+    lines = read_table(spark, data_dir, "article_lines", spread_by="line_id" if spread else None)
+    return split_lines(lines)
 
 
 def split_article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines to (line_id, article_id, text); lines without exactly two tab-separated fields
     after stripping outer whitespace are dropped."""
-    return articles(spark, data_dir)
+    return articles(spark, data_dir, spread=False)
 
 
 # DuckDB fragments stating the same tokenization.
@@ -227,8 +230,8 @@ def _without_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     lists are inlined; a long one is anti-joined token by token and the survivors regathered
     per article (an article is already one row, so its group is bounded by that row)."""
     words = stop_words.select("word").distinct()
-    if words.count() <= INLINE_STOP_WORDS:
-        listed = [r[0] for r in words.collect()]
+    listed = [r[0] for r in words.limit(INLINE_STOP_WORDS + 1).collect()]
+    if len(listed) <= INLINE_STOP_WORDS:
         return tokens.withColumn("kept", remove_listed(F.col("t"), listed))
     exploded = tokens.select("line_id", F.posexplode("t").alias("i", "word"))
     survivors = (exploded.join(words, "word", "left_anti").groupBy("line_id")
