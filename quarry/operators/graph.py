@@ -133,12 +133,13 @@ def shortest_path(follows: DataFrame, source: int, target: int, max_hops: int |
         hop += 1
         frontier = _cut(_expand_paths(frontier, edges, [])
                         .join(_union_all(levels), "vertex", "left_anti"))
-        hit = frontier.where(F.col("vertex") == target).select(
-            F.lit(hop).alias("hops"), joined_path(F.col("path")).alias("path"))
-        if not hit.isEmpty():
-            result = hit
+        seen = frontier.agg(F.count(F.lit(1)).alias("n"),
+                            F.max((F.col("vertex") == target).cast("int")).alias("hit")).first()
+        if seen["hit"]:
+            result = frontier.where(F.col("vertex") == target).select(
+                F.lit(hop).alias("hops"), joined_path(F.col("path")).alias("path"))
             break
-        if frontier.isEmpty():
+        if not seen["n"]:
             break
         levels.append(frontier.select("vertex"))
     edges.unpersist()
