@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash, unit_uniform
 from ..functions.text import letter_words
-from ..session import output_dir
+from ..session import checkpoint_root, output_dir
 from ..sources.tables import read_table
 from .corpus import articles
 
@@ -75,7 +75,9 @@ def predict_sex_of(visitors: DataFrame, weblog: DataFrame, holdout: float = 0.2,
     """Train on ips labelled with exactly one of 'male'/'female' (a seeded ``holdout`` share
     held out), predict the ips whose profiles have neither. Returns the predictions
     (ip, sex, p_male) and a report with the held-out accuracy and majority share."""
-    feats = visitor_features(visitors, weblog)
+    checkpoint_root(visitors.sparkSession)
+    # One row per profiled ip, used for training, held-out scoring and prediction: computed once.
+    feats = visitor_features(visitors, weblog).checkpoint(eager=True)
     labelled = (feats.where(F.size("sexes") == 1)
                 .withColumn("label", (F.col("sexes")[0] == "male").cast("double"))
                 .withColumn("_held", unit_uniform(seeded_hash(seed, F.col("ip"))) < holdout))
