@@ -102,10 +102,9 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
 
 def anchored_bigrams_stream(lines: DataFrame, anchor: str = "narodnaya") -> DataFrame:
     """Running counts of pairs starting with ``anchor`` (letters-only tokens)."""
-    arts = split_article_lines(lines)
-    pairs = F.filter(adjacent_pairs(alpha_tokens(F.col("text"))),
-                     lambda p: (p["w1"] == anchor) & (p["w2"] != ""))
-    return (arts.select(F.explode(pairs).alias("p"))
+    tokens = split_article_lines(lines).select(alpha_tokens(F.col("text")).alias("t"))
+    pairs = F.filter(adjacent_pairs(F.col("t")), lambda p: (p["w1"] == anchor) & (p["w2"] != ""))
+    return (tokens.select(F.explode(pairs).alias("p"))
             .select(bigram_text(F.col("p.w1"), F.col("p.w2")).alias("bigram"))
             .groupBy("bigram").agg(F.count(F.lit(1)).alias("cnt")))
 
