@@ -11,8 +11,10 @@ FULL = 0xFFFFFFFF
 
 
 def quad_to_long(c: Column) -> Column:
-    """The 32-bit value of a dotted quad of four numbers 0-255, else NULL."""
-    octets = [F.regexp_extract(c, _QUAD, i).try_cast("long") for i in range(1, 5)]
+    """The 32-bit value of a dotted quad of four numbers 0-255, else NULL (one regex test and
+    one split per value)."""
+    parts = F.split(c, "\\.")
+    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
     in_range = octets[0] <= 255
     for o in octets[1:]:
         in_range = in_range & (o <= 255)

@@ -45,10 +45,13 @@ def candidate_matches(addresses: DataFrame, networks: DataFrame) -> DataFrame:
 
 
 def ip_hits(logs: DataFrame) -> DataFrame:
-    """Distinct valid client IPs of the logs with their row counts and 32-bit values."""
-    return (logs.select("ip", quad_to_long(F.col("ip")).alias("addr"))
-            .where(F.col("addr").isNotNull())
-            .groupBy("ip", "addr").agg(F.count(F.lit(1)).alias("hits")))
+    """Distinct valid client IPs of the logs with their row counts and 32-bit values. Rows are
+    counted per IP first, so each distinct IP is validated once, however many rows it has; the
+    validity filter sits behind a generator so it is not pushed back below the count."""
+    per_ip = logs.where(F.col("ip").isNotNull()).groupBy("ip").agg(
+        F.count(F.lit(1)).alias("hits"))
+    row = F.struct("ip", quad_to_long(F.col("ip")).alias("addr"), "hits")
+    return per_ip.select(F.inline(F.array(row))).where(F.col("addr").isNotNull())
 
 
 def hits_per_network(logs: DataFrame, subnets: DataFrame) -> DataFrame:
