@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.projection import project_once
 from ..functions.ipv4 import long_to_quad, mask_to_prefix, network_of, quad_to_long
 
 
@@ -50,8 +51,8 @@ def ip_hits(logs: DataFrame) -> DataFrame:
     validity filter sits behind a generator so it is not pushed back below the count."""
     per_ip = logs.where(F.col("ip").isNotNull()).groupBy("ip").agg(
         F.count(F.lit(1)).alias("hits"))
-    row = F.struct("ip", quad_to_long(F.col("ip")).alias("addr"), "hits")
-    return per_ip.select(F.inline(F.array(row))).where(F.col("addr").isNotNull())
+    return (project_once(per_ip, ["ip", "hits"], {"addr": quad_to_long(F.col("ip"))})
+            .where(F.col("addr").isNotNull()))
 
 
 def hits_per_network(logs: DataFrame, subnets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import delimited_line
+from ..functions.projection import project_once
 from ..functions.text import ascii_lower, strip_ws
 from ..operators.enrich import (enrich_logs_left, log_hits_per_ip, region_rows_per_ip,
                                 sex_visits, visitor_rows_per_ip)
@@ -241,8 +242,9 @@ def url_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     ':'), hosts compared case-insensitively."""
     (weblog,) = _tables(spark, data_dir, "weblog")
     host = ascii_lower(F.regexp_extract(F.col("http_"), _HOST, 1))
-    return (weblog.where(F.col("http_").contains("://")).withColumn("host", host)
-            .where(F.col("host") != "")
+    hosts = project_once(weblog.where(F.col("http_").contains("://")), ["size_"],
+                         {"host": host})
+    return (hosts.where(F.col("host") != "")
             .groupBy("host").agg(F.count(F.lit(1)).alias("hits"),
                                  F.sum("size_").cast("long").alias("bytes")))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.projection import project_once
 from ..functions.text import WS
 
 _IP = "([0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3})"
@@ -73,11 +74,7 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, .
     split = lines.select(*keep, log_parts(F.col(line_col)).alias("_parts"))
     fields = fields_from_parts(F.col("_parts"))
     names = PARSED_COLUMNS + (["ts"] if with_time else [])
-    row = F.struct(*[fields[c].alias(c) for c in names])
-    # The fields come out of a generator (inline of a one-row array). The optimizer neither
-    # rewrites later filters on them back into the regex expressions, which would repeat the
-    # regex once per use, nor pushes such filters below an earlier repartition.
-    return split.select(*keep, F.inline(F.array(row)))
+    return project_once(split, list(keep), {c: fields[c] for c in names})
 
 
 def parses(line: Column) -> Column:
