@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.projection import project_once
 from ..functions.text import strip_ws
 from ..operators.sampling import bernoulli_sample, random_batches, random_order
 from ..session import checkpoint_root, output_dir
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def clean_ids(feed: DataFrame) -> DataFrame:
     """Ids with surrounding whitespace removed; blank lines dropped; case kept."""
-    return (feed.select(strip_ws(F.col("id")).alias("id"))
+    return (project_once(feed, [], {"id": strip_ws(F.col("id"))})
             .where(F.col("id").isNotNull() & (F.col("id") != "")))
 
 

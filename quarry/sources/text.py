@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.projection import project_once
 from ..functions.text import WS, strip_ws
 
 IP = "([0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3})"
@@ -69,7 +70,7 @@ def split_article_lines(lines: DataFrame, line_col: str = "line",
     """Corpus lines 'id<TAB>text' to (article_id, text). The line is stripped of outer
     whitespace and must then have exactly two tab-separated fields; otherwise it is dropped."""
     fields = F.split(strip_ws(F.col(line_col)), "\t", -1)
-    return (lines.select(*keep, fields.alias("_f"))
+    return (project_once(lines, list(keep), {"_f": fields})
             .where(F.size("_f") == 2)
             .select(*keep, F.col("_f")[0].alias("article_id"), F.col("_f")[1].alias("text")))
 
