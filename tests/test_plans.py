@@ -37,3 +37,13 @@ def test_region_report_aggregates_logs_before_joining(spark, sf001):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join")
     assert join_at >= 0 and "Aggregate" in optimized[join_at:]
+
+
+def test_log_lines_are_parsed_once_per_line(spark, sf001):
+    from quarry.plans import access
+    from quarry.sources.tables import read_table
+    df = access.timed_lines(read_table(spark, sf001, "access_lines", spread_by="line_id"))
+    plan = _plan(df)
+    assert plan.count("regexp_replace(") == 1
+    spread_at = plan.find("Exchange")
+    assert spread_at >= 0 and "regexp_replace(" not in plan[spread_at:]
