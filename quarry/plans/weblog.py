@@ -337,6 +337,28 @@ GROUP BY r.region, l.date_
 """
 
 
+def region_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's visits (joined rows, as in the regional report) per day, and its share of
+    that day's joined visits; NULL region and NULL day are groups of their own. The day total
+    is a window over the day's regions, one row per region, never over log rows."""
+    weblog_, regions, visitors = _tables(spark, data_dir, "weblog", "ip_regions", "visitors")
+    joined = (log_hits_per_ip(weblog_, ("date_",)).join(region_rows_per_ip(regions), "ip")
+              .join(visitor_rows_per_ip(visitors), "ip"))
+    visits = joined.groupBy("region", "date_").agg(
+        F.sum(F.col("hits") * F.col("region_rows") * F.col("profile_rows")).cast("long")
+        .alias("visits"))
+    day_total = F.sum("visits").over(Window.partitionBy("date_"))
+    return visits.withColumn("share", F.col("visits") / day_total)
+
+
+REGION_SHARE_BY_DAY_SQL = """
+WITH v AS (SELECT r.region, l.date_, count(*) AS visits
+           FROM weblog l JOIN ip_regions r ON l.ip = r.ip JOIN visitors p ON l.ip = p.ip
+           GROUP BY r.region, l.date_)
+SELECT region, date_, visits, visits / sum(visits) OVER (PARTITION BY date_) AS share FROM v
+"""
+
+
 def region_visitors_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct male and female visitors (IPs) per region, as opposed to visits."""
     weblog, regions, visitors = _tables(spark, data_dir, "weblog", "ip_regions", "visitors")
