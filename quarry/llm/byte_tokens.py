@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -161,7 +163,7 @@ class Transducer:
         for piece in _pattern().findall(text):
             ids = known.get(piece)
             if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+                ids = array("i", self.encode_piece(piece.encode())).tobytes()
                 if len(known) < MAX_WORDS and len(piece) < 64:
                     known[piece] = ids
             found.append(ids)
@@ -177,8 +179,9 @@ class Transducer:
         found = list(map(known.get, words))
         start = 0  # of words not yet encoded; the first word has no space before it
         out = []
-        for i, ids in enumerate(found[1:], 1) if None in found[1:] else ():
-            if ids is None and _solid().fullmatch(words[i]):
+        solid = _solid().fullmatch
+        for i in [i for i, ids in enumerate(found) if ids is None and i]:
+            if solid(words[i]):
                 ids = found[i] = self._encode_split(" " + words[i])
                 if len(known) < MAX_WORDS and len(words[i]) < 64:
                     known[words[i]] = ids
@@ -224,7 +227,7 @@ def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[st
     appears once it is complete; bytes that are no UTF-8 become U+FFFD."""
     state = codecs.getincrementaldecoder("utf-8")("replace")
     for block in ids:
-        yield state.decode(b"".join([tokens[i] for i in block.tolist()]))
+        yield state.decode(b"".join(map(tokens.__getitem__, block.tolist())))
     yield state.decode(b"", final=True)
 
 
@@ -242,7 +245,11 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _transducer(ranks.value, name)
         for batch in batches:
-            ids = [codec.encode(t) for t in batch.column("text").to_pylist()]
+            gc.disable()  # the codec's tables are large and hold no cycles to look for
+            try:
+                ids = [codec.encode(t) for t in batch.column("text").to_pylist()]
+            finally:
+                gc.enable()
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(
