@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .store import read_documents, stored, texts_of
+from .store import read_documents, restricted, stored, texts_of
 from .words import hash_words, mix, shingle_hashes, whole_groups
 
 SHINGLE_WORDS = 5
-#: Counters for shingle frequencies: 8 MB, whatever the size of the corpus.
+#: Counters for shingle frequencies: 4 MB, whatever the size of the corpus.
 COUNTERS = 1 << 20
 #: Set sizes up to this may count as small.
 LARGEST_SMALL = 64
@@ -61,7 +61,7 @@ def _prefix(size):
 def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingle counts by the first bits of their hash, and how many small sets of each size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS + LARGEST_SMALL + 1, np.int64)
+        counts = np.zeros(COUNTERS + LARGEST_SMALL + 1, np.uint32)
         for batch in batches:
             for shingles in _shingle_sets(batch):
                 np.add.at(counts, (shingles >> _U(44)).astype(np.int64), 1)
@@ -70,11 +70,12 @@ def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
 
     parts = texts.select("text").mapInArrow(count, "counts binary").rdd.map(
-        lambda r: np.frombuffer(r["counts"], np.int64))
+        lambda r: np.frombuffer(r["counts"], np.uint32))
     if parts.getNumPartitions() == 0:
         return np.zeros(COUNTERS, np.int64), np.zeros(LARGEST_SMALL + 1, np.int64)
-    counts = parts.treeReduce(np.add)
-    return counts[:COUNTERS], counts[COUNTERS:]
+    most = np.uint32(1 << 31)  # enough to order by, and two of them still fit
+    counts = parts.treeReduce(lambda a, b: np.minimum(a, most - 1) + np.minimum(b, most - 1))
+    return counts[:COUNTERS], counts[COUNTERS:].astype(np.int64)
 
 
 def small_boundary(sizes: np.ndarray) -> int:
@@ -104,7 +105,7 @@ def _sketches(texts: DataFrame, kind: str) -> DataFrame:
     """Per row: set size, digest of the set, share of rare shingles, parity sketch, join keys."""
     counts, sizes = _frequencies(texts)
     boundary = small_boundary(sizes)
-    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 24) - 1))
+    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, np.uint32((1 << 24) - 1)))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
@@ -116,6 +117,7 @@ def _sketches(texts: DataFrame, kind: str) -> DataFrame:
                     rows.append((0, None, 0.0, None, []))
                     continue
                 seen = counts[(shingles >> _U(44)).astype(np.int64)]
+                seen = np.maximum(seen, 1)
                 order = seen.astype(_U) << _U(40) | shingles & _U((1 << 40) - 1)
                 wanted = min(_prefix(n) + 1, n)
                 first = np.argpartition(order, wanted - 1)[:wanted]
@@ -153,13 +155,37 @@ def _linked(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
                 keep.append(100 * both >= 75 * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = stored(texts.join(needed, "doc_id", "left_semi")
-                   .mapInArrow(sets, f"doc_id {kind}, set binary"), "shingle-sets")
+    needed = pairs.select(F.explode(F.array("a", "b")))
+    whole = stored(restricted(texts, needed).mapInArrow(sets, f"doc_id {kind}, set binary"),
+                   "shingle-sets")
     both = (pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b"))
     return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _may_link(bits: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets may have a Jaccard coefficient of 0.75, by their parity sketches. Sketches
+    differ in no more bits than the sets have elements that are not common, and linked sets have
+    at most a seventh of their summed sizes of those."""
+    return 7 * np.bitwise_count(bits ^ other).sum(axis=-1).astype(np.int64) <= sizes
+
+
+def _plausible(pairs: DataFrame, single: DataFrame, kind: str) -> DataFrame:
+    """The pairs (a, b) that may link by their parity sketches."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _U).reshape(
+                    batch.num_rows, -1) for c in ("bits_a", "bits_b"))
+                keep = _may_link(a, b, batch.column("sizes").to_numpy())
+                yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    sketch = single.select("doc", "n", "bits")
+    return (pairs.join(sketch.toDF("a", "n_a", "bits_a"), "a")
+            .join(sketch.toDF("b", "n_b", "bits_b"), "b")
+            .select("a", "b", "bits_a", "bits_b", (F.col("n_a") + F.col("n_b")).alias("sizes"))
+            .mapInArrow(check, f"a {kind}, b {kind}"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return stored(connected_components(links.select(
         F.col("a").alias("user_id"), F.col("b").alias("follower_id"))), "components").toDF(
@@ -182,9 +208,7 @@ def _across(lists: DataFrame, kind: str) -> DataFrame:
                     may = (parts[rest] != parts[i]) & (4 * sizes[rest] >= 3 * sizes[i]) & (
                         3 * sizes[rest] <= 4 * sizes[i])
                     j = np.flatnonzero(may) + i + 1
-                    if len(j):
-                        differ = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1)
-                        j = j[7 * differ.astype(np.int64) <= sizes[j] + sizes[i]]
+                    j = j[_may_link(bits[j], bits[i], sizes[j] + sizes[i])]
                     if len(j):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.minimum(docs[j], docs[i])),
@@ -206,8 +230,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sketches = stored(_sketches(texts, kind), "shingle-sketches")
     named = sketches.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("doc")), "shingle-classes")
-    single = classes.join(named, (named.doc_id == classes.doc) & (named.digest == classes.digest)
-                          ).select("doc", "n", "rarity", "bits", "keys")
+    single = restricted(named, classes.select("doc")).withColumnRenamed("doc_id", "doc")
 
     by_key = Window.partitionBy("key").orderBy("rarity", "doc")
     lists = stored(
@@ -219,6 +242,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     pairs = (lists.where("doc != pivot AND 4 * n >= 3 * pivot_n AND 3 * n <= 4 * pivot_n")
              .select(F.least("pivot", "doc").alias("a"), F.greatest("pivot", "doc").alias("b"))
              .distinct())
+    pairs = stored(_plausible(pairs, single, kind), "pairs-with-pivots")
     links = stored(_linked(pairs, texts, kind), "links-to-pivots")
 
     parts = _components(links)
@@ -233,7 +257,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     open_lists = (labelled.join(mixed, "key").select("key", "doc", "n", "component",
                                                      F.explode(cells).alias("cell"))
                   .join(single.select("doc", "bits").distinct(), "doc"))
-    more = _linked(_across(open_lists, kind), texts, kind)
+    more = _linked(stored(_across(open_lists, kind), "pairs-across"), texts, kind)
     found = _components(links.union(more))
 
     answer = stored(classes.join(found, "doc", "left").select(

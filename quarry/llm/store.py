@@ -17,6 +17,18 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+#: Ids that may be broadcast: a table of at most some 20 MB.
+BROADCAST_IDS = 500_000
+
+
+def restricted(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in the only column of ``ids``. A short list of ids is
+    sent to the rows; a long one is joined by shuffling both."""
+    ids = stored(ids.toDF(column).distinct(), "ids")
+    few = ids.count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into the session's shared checkpoint folder and read it back:
     later steps neither repeat the work nor depend on the executors that did it."""
