@@ -95,7 +95,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     def vector(found):
         return Vectors.sparse(len(index), [(index[t], 1.0) for t in found if t in index])
 
-    data = stored(rows.select("toxic", vector("terms").alias("features")), "toxicity-features")
+    # Few rows: one task for each few thousand keeps the many short rounds of training short.
+    data = stored(rows.select("toxic", vector("terms").alias("features"))
+                  .coalesce(1 + int(total) // 5000), "toxicity-features")
     model = FMClassifier(labelCol="toxic", factorSize=4, maxIter=100, stepSize=0.1,
                          regParam=1e-3, initStd=0.01, seed=7).fit(data)
     return ToxicityModel(terms, model.intercept, model.linear.toArray(), model.factors.toArray())
