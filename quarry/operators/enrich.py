@@ -57,14 +57,3 @@ def sex_visits(joined: DataFrame, keys: list[str]) -> DataFrame:
     return joined.groupBy(*keys).agg(
         F.sum(F.when(F.col("sex") == "male", 1).otherwise(0)).cast("long").alias("men"),
         F.sum(F.when(F.col("sex") == "female", 1).otherwise(0)).cast("long").alias("women"))
-
-
-def weighted_region_join(hits: DataFrame, regions: DataFrame, visitors: DataFrame | None
-                         ) -> DataFrame:
-    """Join collapsed log hits to collapsed lookups; ``weight`` is the number of row-level joined
-    rows each output row stands for (hits x region rows [x profile rows])."""
-    joined = hits.join(region_rows_per_ip(regions), "ip")
-    weight = F.col("hits") * F.col("region_rows")
-    if visitors is not None:
-        joined = joined.join(visitors, "ip")
-    return joined.withColumn("weight", weight)

@@ -265,9 +265,10 @@ def npmi_scores_of(arts: DataFrame, stop_words: DataFrame, min_count: int = 500)
     checkpoint_root(spark)
     counts = (tokens.select(F.explode(items).alias("x")).select("x.*")
               .groupBy("kind", "w1", "w2").agg(F.sum("n").alias("n"))
+              .where((F.col("kind") != 1) | (F.col("n") >= min_count))
               .checkpoint(eager=True))
     words = counts.where(F.col("kind") == 0).select(F.col("w1").alias("w"), F.col("n").alias("c"))
-    pairs = counts.where((F.col("kind") == 1) & (F.col("n") >= min_count)).select(
+    pairs = counts.where(F.col("kind") == 1).select(
         "w1", "w2", F.col("n").alias("cnt"))
     totals = counts.where(F.col("kind") >= 2).agg(
         F.sum(F.when(F.col("kind") == 2, F.col("n"))).alias("nw"),

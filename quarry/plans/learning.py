@@ -111,7 +111,7 @@ def predict_visitor_sex(spark: SparkSession, data_dir: str, out: str | None = No
     return spark.read.parquet(f"{out}/predictions")
 
 
-def word_vectors_of(arts: DataFrame, size: int = 50, min_count: int = 5, window: int = 5,
+def word_vectors_of(arts: DataFrame, size: int = 50, min_count: int = 1, window: int = 5,
                     seed: int = 42, partitions: int | None = None) -> DataFrame:
     """A dense vector per word (ASCII letter runs, lower-cased) from skip-gram Word2Vec over
     whole articles; Spark splits long articles into consecutive chunks, so every word is

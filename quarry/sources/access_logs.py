@@ -57,15 +57,10 @@ def fields_from_parts(parts: Column) -> dict[str, Column]:
         "size_": F.when(ok, parts[3].try_cast("int")),
         "code": F.when(ok, parts[4].try_cast("int")),
         "client_app": F.when(ok, parts[5]),
-        "ts": F.when(ok & (F.length(time) == 14), ts),
+        "ts": F.when(ok & (F.length(time) == 14) & (part(13, 2) <= 59), ts),
     }
 
 
-def log_fields(line: Column) -> dict[str, Column]:
-    """Typed log columns of a raw line, for single use; prefer ``parse_log_lines`` on tables."""
-    return fields_from_parts(log_parts(line))
-
-
 def parse_log_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",),
                     with_time: bool = False) -> DataFrame:
     """One typed row per raw line; ``keep`` columns pass through (the line id by default), and

@@ -15,7 +15,7 @@ from ..functions.projection import project_once
 from ..functions.text import WS, strip_ws
 
 IP = "([0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3})"
-USER_PATTERN = f"(?s)^{IP}{WS}+(\\w+/?\\d{{0,2}}.?\\d?){WS}+(\\w+){WS}+(.*)\\z"
+USER_PATTERN = f"(?s)^{IP}{WS}+(\\w+(?:/[0-9.]+)?){WS}+(\\w+){WS}+(.*)\\z"
 PAIR_PATTERN = f"(?s)^{IP}{WS}+(.*)\\z"
 
 USER_SCHEMA = "ip STRING, browser STRING, sex STRING, age INT"

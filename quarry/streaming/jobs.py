@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import bigram_text
 from ..functions.text import adjacent_pairs, alpha_tokens, letter_words
-from ..functions.time import ntz_hour_as_utc_instant, utc_instant_as_ntz
+from ..functions.time import ntz_as_utc_instant, utc_instant_as_ntz
 from ..operators.enrich import region_rows_per_ip, visitor_rows_per_ip
 from ..plans.access import SQL_PARSED_LINES
 from ..session import output_dir
@@ -81,16 +81,16 @@ def region_visits_stream(lines: DataFrame, regions: DataFrame, visitors: DataFra
 def hourly_client_stream(lines: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Running requests per (clock hour, client) in event time.
 
-    The watermark is on the hour itself (read as a UTC instant), at the latest hour seen minus
-    ``lateness``. State of older hours is dropped, and a line is ignored only if its hour is
-    behind the watermark, which means its time is more than ``lateness`` before an earlier
-    line. Hours are truncated on the zone-free time, so they follow the log's clock."""
+    The watermark is the latest request time seen minus ``lateness``. An hour stays open until the
+    watermark has passed its end, so every line that is at most ``lateness`` late counts. Times
+    are read as UTC instants, so hours follow the log's clock."""
     parsed = parse_log_lines(lines, keep=(), with_time=True)
-    hours = (parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
-             .select("ip", ntz_hour_as_utc_instant(F.col("ts")).alias("hour")))
-    return (hours.withWatermark("hour", lateness)
-            .groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("hits"))
-            .select(utc_instant_as_ntz(F.col("hour")).alias("window_start"), "ip", "hits"))
+    requests = (parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+                .select("ip", ntz_as_utc_instant(F.col("ts")).alias("time")))
+    return (requests.withWatermark("time", lateness)
+            .groupBy(F.window("time", "1 hour").alias("hour"), "ip")
+            .agg(F.count(F.lit(1)).alias("hits"))
+            .select(utc_instant_as_ntz(F.col("hour.start")).alias("window_start"), "ip", "hits"))
 
 
 def word_counts_stream(lines: DataFrame) -> DataFrame:

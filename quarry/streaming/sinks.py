@@ -42,7 +42,9 @@ def read_latest(spark: SparkSession, sink: str, schema: str, keys: list[str]) ->
     """The newest row of every key in a batch-keyed sink (NULL keys included)."""
     try:
         rows = spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").parquet(sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL)))
     return rows.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n", BATCH_COL)

@@ -61,3 +61,18 @@ def test_collapsed_join_equals_row_level_join(spark, data_root, folder):
     row_level = sex_visits(enrich_logs_inner(logs, regions, visitors), ["region"])
     assert_same_rows(weblog.region_visits_by_sex_of(logs, regions, visitors).collect(),
                      row_level.collect())
+
+
+def test_accounts_without_followers_fill_the_ranking(spark, tmp_path):
+    from quarry.plans.graph import top_followed_accounts
+    spark.createDataFrame([(1, 2), (1, 3)], "user_id long, follower_id long").write.parquet(
+        str(tmp_path / "follows.parquet"))
+    got = top_followed_accounts(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 2), (2, 2, 0), (3, 3, 0)]
+
+
+def test_second_sixty_is_no_valid_time(spark):
+    from quarry.sources.access_logs import parse_log_lines
+    lines = [(i, f"10.0.0.1\t\t\t202602101015{s}\thttp://a.ru/\t1\t200\tx") for i, s in enumerate((59, 60))]
+    got = parse_log_lines(spark.createDataFrame(lines, "line_id long, line string"), with_time=True)
+    assert {r["line_id"]: r["ts"] is None for r in got.collect()} == {0: False, 1: True}
