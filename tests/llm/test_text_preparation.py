@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import duckdb
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from quarry.llm import (benchmark_leaks, byte_tokens, chat_format, exact_copies, language_model,
                         license_notices, near_copies, personal_data, repeated_passages, toxicity)
 
+from ..conftest import assert_same_rows
+
 SCHEMA = "doc_id long, text string, digest string, key string"  # two names that operators use
 
 
@@ -75,6 +78,13 @@ def test_exact_copies_keep_the_largest_id(docs):
     assert exact_copies.without_copies(docs).count() == 8
 
 
+def test_exact_copies_match_sql(spark, odd):
+    rows = exact_copies.exact_copies_report(spark, odd)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{odd}/documents.parquet')")
+    assert_same_rows(rows.collect(), con.execute(exact_copies.EXACT_COPIES_SQL).fetchall())
+
+
 def test_directory_splits_only_full_buckets():
     slots = exact_copies.directory({0: 10, 1: 10, 1 << 15: 5}, capacity=10)
     buckets = dict(slots)
