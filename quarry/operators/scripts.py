@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -49,24 +48,33 @@ def transform_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]],
     return df.mapInPandas(run, out_schema)
 
 
+#: Combined rows that a task holds before it passes them on.
+HELD_ROWS = 10_000
+
+
 def reduce_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: str | T.StructType, combine: Callable[[pd.DataFrame], pd.DataFrame]
-                  | None = None, salt_buckets: int = 64) -> DataFrame:
+                  | None = None) -> DataFrame:
     """Call ``fn(group)`` once per key group; it returns the group's output rows.
 
-    A whole group is handed to Python at once. When the reduction is associative, pass
-    ``combine`` (a function with the same input and output columns as the input, like a
-    combiner): each group is first split into ``salt_buckets`` sub-groups by a hash of the
-    row, combined there, and only the combined rows reach ``fn``. That keeps a key holding a
-    third of all rows from landing whole in one task."""
+    A whole group is handed to Python at once, so it must fit in memory. When the reduction is
+    associative, pass ``combine``, a function whose result has the columns of its input. Each task
+    then combines its rows batch by batch before anything is shuffled, and ``fn`` sees only a few
+    rows per key and task, whatever share of all rows the key holds."""
     out_schema = _schema(schema)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, out_schema)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                                           F.lit(salt_buckets)))
-    in_schema = df.schema
-
-    def partial(group: pd.DataFrame) -> pd.DataFrame:
-        return combine(group.drop(columns=["_salt"]))
-    combined = salted.groupBy(*keys, "_salt").applyInPandas(partial, in_schema)
-    return combined.groupBy(*keys).applyInPandas(fn, out_schema)
+
+    def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            if batch.empty:
+                continue
+            groups = pd.concat([*held, batch]).groupby(keys, dropna=False, sort=False)
+            held = [combine(group) for _, group in groups]
+            if sum(map(len, held)) > HELD_ROWS:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
+    return df.mapInPandas(combined, df.schema).groupBy(*keys).applyInPandas(fn, out_schema)

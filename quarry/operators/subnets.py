@@ -32,9 +32,15 @@ def _prefix_lengths(networks: DataFrame) -> list[int]:
     return sorted(r[0] for r in networks.select("prefix").distinct().collect())
 
 
+#: Networks with a shorter prefix are joined by broadcast: there are fewer than 2^16 of them, while
+#: one of them may hold most addresses. A longer prefix holds at most 2^16 distinct addresses.
+WIDE_PREFIX = 16
+
+
 def candidate_matches(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     """(address columns..., net, prefix) for every listed network containing the address.
-    ``addresses`` must have a 32-bit ``addr`` column."""
+    ``addresses`` must have distinct values in a 32-bit ``addr`` column, so no join key has more
+    than 2^16 rows in one task."""
     prefixes = _prefix_lengths(networks)
     if not prefixes:
         return addresses.select("*", F.lit(None).cast("long").alias("net"),
@@ -42,7 +48,12 @@ def candidate_matches(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     expanded = addresses.withColumn(
         "prefix", F.explode(F.array(*[F.lit(p) for p in prefixes]))
     ).withColumn("net", network_of(F.col("addr"), F.col("prefix")))
-    return expanded.join(networks.select("net", "prefix"), ["net", "prefix"])
+    listed, wide = networks.select("net", "prefix"), F.col("prefix") < WIDE_PREFIX
+    narrow_matches = expanded.where(~wide).join(listed.where(~wide), ["net", "prefix"])
+    if prefixes[0] >= WIDE_PREFIX:
+        return narrow_matches
+    return narrow_matches.unionByName(
+        expanded.where(wide).join(F.broadcast(listed.where(wide)), ["net", "prefix"]))
 
 
 def ip_hits(logs: DataFrame) -> DataFrame:

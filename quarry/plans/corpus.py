@@ -69,6 +69,31 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNTS_SQL = f"WITH {_SQL_ARTICLES}, {_SQL_WORDS} SELECT word, count(*) AS cnt FROM words GROUP BY word"
 
 
+def _signed_word_counts(arts: DataFrame, min_len: int) -> DataFrame:
+    """(word, cnt, signature), checkpointed: vocabulary-sized, and read for totals and words."""
+    checkpoint_root(arts.sparkSession)
+    return (word_counts_of(arts).where(F.length("word") >= min_len)
+            .withColumn("signature", anagram_signature(F.col("word")))
+            .checkpoint(eager=True))
+
+
+def _class_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("signature").agg(F.sum("cnt").cast("long").alias("total"))
+
+
+def _leading_words(counts: DataFrame, keys: list[str], top_words: int | None) -> DataFrame:
+    """The words of each class as text, by count descending, then word descending."""
+    order = [F.desc("cnt"), F.desc("word")]
+    if top_words is None:
+        leading = counts.withColumn("_r", F.row_number().over(
+            Window.partitionBy("signature").orderBy(*order)))
+    else:
+        leading = top_n_per_group(counts, ["signature"], order, top_words, "_r")
+    return (leading.groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct("_r", "word", "cnt"))).alias("_w"))
+            .select(*keys, word_count_list(F.col("_w")).alias("words")))
+
+
 def anagram_classes_of(arts: DataFrame, min_len: int = 3, top_words: int | None = 5
                        ) -> DataFrame:
     """Every anagram class: signature, total count of all its words, and its leading words
@@ -77,23 +102,8 @@ def anagram_classes_of(arts: DataFrame, min_len: int = 3, top_words: int | None
     Words are counted once and signed once per distinct word. The per-class word list is cut
     to ``top_words`` by a window limit that also runs before the shuffle, so a class with a
     huge number of words never gathers them in one place; ``None`` lists every word."""
-    spark = arts.sparkSession
-    checkpoint_root(spark)
-    # Word counts are vocabulary-sized; checkpointing them lets both the class totals and the
-    # leading words read one tokenization of the corpus.
-    counts = (word_counts_of(arts).where(F.length("word") >= min_len)
-              .withColumn("signature", anagram_signature(F.col("word")))
-              .checkpoint(eager=True))
-    totals = counts.groupBy("signature").agg(F.sum("cnt").cast("long").alias("total"))
-    order = [F.desc("cnt"), F.desc("word")]
-    if top_words is None:
-        leading = counts.withColumn("_r", F.row_number().over(
-            Window.partitionBy("signature").orderBy(*order)))
-    else:
-        leading = top_n_per_group(counts, ["signature"], order, top_words, "_r")
-    lists = (leading.groupBy("signature")
-             .agg(F.sort_array(F.collect_list(F.struct("_r", "word", "cnt"))).alias("_w"))
-             .select("signature", word_count_list(F.col("_w")).alias("words")))
+    counts = _signed_word_counts(arts, min_len)
+    totals, lists = _class_totals(counts), _leading_words(counts, ["signature"], top_words)
     return totals.join(lists, "signature").select("signature", "total", "words")
 
 
@@ -116,7 +126,11 @@ TOP_WORDS_PER_ANAGRAM_CLASS_SQL = f"WITH {_SQL_CLASSES} SELECT signature, total,
 
 def top_anagram_classes_of(arts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` classes with the largest totals, ties by signature."""
-    return top_k(anagram_classes_of(arts), [F.desc("total"), F.asc("signature")], k)
+    counts, order = _signed_word_counts(arts, 3), [F.desc("total"), F.asc("signature")]
+    # Classes are ranked by their totals first; word lists are built for these k alone.
+    best = top_k(_class_totals(counts), order, k)
+    return _leading_words(counts.join(F.broadcast(best), "signature"), ["signature", "total"],
+                          5).orderBy(*order)
 
 
 def top_anagram_classes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

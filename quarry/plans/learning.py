@@ -11,7 +11,7 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from .corpus import articles
 log = logging.getLogger(__name__)
 
 _SEXES = ["male", "female"]
+#: Features that the names of browsers and agents are hashed to.
+NAME_FEATURES = 1024
 
 
 def visitor_features(visitors: DataFrame, weblog: DataFrame) -> DataFrame:
@@ -59,15 +61,12 @@ def _model_stages() -> Pipeline:
     cats = ["family", "agent"]
     numeric = ["major", "profile_rows", "age", "age_missing", "log_hits", "log_size",
                "error_share", "days"]
-    index = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats],
-                          handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cats],
-                           outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + numeric,
-                               outputCol="features")
+    # Hashing needs no list of the values, so junk agents neither reach the driver nor widen the model.
+    hashed = FeatureHasher(inputCols=cats, outputCol="names", numFeatures=NAME_FEATURES)
+    assemble = VectorAssembler(inputCols=["names", *numeric], outputCol="features")
     model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=30,
                                regParam=0.01, standardization=True)
-    return Pipeline(stages=[index, onehot, assemble, model])
+    return Pipeline(stages=[hashed, assemble, model])
 
 
 def predict_sex_of(visitors: DataFrame, weblog: DataFrame, holdout: float = 0.2, seed: int = 42
@@ -87,7 +86,8 @@ def predict_sex_of(visitors: DataFrame, weblog: DataFrame, holdout: float = 0.2,
     scored = model.transform(test).select("label", "prediction")
     stats = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
                        F.avg("label").alias("male_share"), F.count(F.lit(1)).alias("n")).first()
-    majority = max(stats["male_share"] or 0.0, 1.0 - (stats["male_share"] or 0.0))
+    male = stats["male_share"]
+    majority = None if male is None else max(male, 1.0 - male)
     report = {"heldout_accuracy": stats["acc"], "heldout_majority_share": majority,
               "heldout_rows": stats["n"]}
     unlabelled = feats.where(F.size("sexes") == 0)
@@ -111,6 +111,16 @@ def predict_visitor_sex(spark: SparkSession, data_dir: str, out: str | None = No
     return spark.read.parquet(f"{out}/predictions")
 
 
+def evaluate_visitor_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: how often the model of ``predict_visitor_sex`` is right on visitors kept out of its
+    training, beside the share that always guessing their commoner sex would reach."""
+    _, report = predict_sex_of(read_table(spark, data_dir, "visitors"),
+                               read_table(spark, data_dir, "weblog"))
+    return spark.createDataFrame(
+        [tuple(report.values())],
+        "heldout_accuracy DOUBLE, heldout_majority_share DOUBLE, heldout_rows BIGINT")
+
+
 def word_vectors_of(arts: DataFrame, size: int = 50, min_count: int = 1, window: int = 5,
                     seed: int = 42, partitions: int | None = None) -> DataFrame:
     """A dense vector per word (ASCII letter runs, lower-cased) from skip-gram Word2Vec over

@@ -14,6 +14,8 @@ SCHEMAS = {
     "article_lines": "line_id BIGINT, line STRING",
     "stop_words": "word STRING",
     "follows": "user_id BIGINT, follower_id BIGINT",
+    "lookup_lines": "line_id BIGINT, source STRING, line STRING",
+    "follow_lines": "line_id BIGINT, line STRING",
 }
 
 LOG_COLUMNS = ["ip", "http_", "size_", "code", "client_app", "date_"]

@@ -15,7 +15,10 @@ from ..functions.projection import project_once
 from ..functions.text import WS, strip_ws
 
 IP = "([0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3})"
-USER_PATTERN = f"(?s)^{IP}{WS}+(\\w+(?:/[0-9.]+)?){WS}+(\\w+){WS}+(.*)\\z"
+_NAME = "[A-Za-z0-9_]+"
+# A browser is a name, then optionally a slash and a version such as 5, 12.1 or .4.
+BROWSER = f"({_NAME}/?[0-9]{{0,2}}[.]?[0-9]?)"
+USER_PATTERN = f"(?s)^{IP}{WS}+{BROWSER}{WS}+({_NAME}){WS}+(.*)\\z"
 PAIR_PATTERN = f"(?s)^{IP}{WS}+(.*)\\z"
 
 USER_SCHEMA = "ip STRING, browser STRING, sex STRING, age INT"
@@ -27,6 +30,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value STRING").text(path)
 
 
+def whole_number(text: Column, kind: str | T.DataType) -> Column:
+    """An optional sign and ASCII digits as a number; NULL for other text or a value too large."""
+    return F.when(text.rlike("^[+-]?[0-9]+\\z"), text.try_cast(kind))
+
+
 def regex_columns(line: Column, pattern: str, schema: str | T.StructType) -> list[Column]:
     """Typed columns from capture groups; all NULL unless the whole line matches."""
     struct = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -34,7 +42,11 @@ def regex_columns(line: Column, pattern: str, schema: str | T.StructType) -> lis
     cols = []
     for i, field in enumerate(struct.fields, start=1):
         raw = F.regexp_extract(line, pattern, i)
-        value = raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType)
+        value = raw
+        if isinstance(field.dataType, T.IntegralType):
+            value = whole_number(raw, field.dataType)
+        elif not isinstance(field.dataType, T.StringType):
+            value = raw.try_cast(field.dataType)
         cols.append(F.when(ok, value).alias(field.name))
     return cols
 
@@ -80,6 +92,14 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
     return split_article_lines(read_lines(spark, path), line_col="value", keep=())
 
 
+def edge_columns(line: Column) -> dict[str, Column]:
+    """The first two tab-separated fields as account ids, without the whitespace around them; NULL
+    where a field is missing or is no 64-bit whole number."""
+    fields = F.split(line, "\t", -1)
+    return {name: whole_number(strip_ws(F.get(fields, F.lit(i))), "bigint")
+            for i, name in enumerate(["user_id", "follower_id"])}
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated 'user<TAB>follower' lines; a line is the edge follower -> user. A bad
     integer fails the job (ANSI cast); extra fields are ignored."""

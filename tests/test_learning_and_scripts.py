@@ -28,6 +28,21 @@ def test_visitor_sex_beats_the_majority_label(spark, data_root):
     assert {r["ip"] for r in rows} == {r["ip"] for r in unlabeled.collect()}
 
 
+def test_combiner_runs_before_the_shuffle_also_for_identical_rows(spark):
+    df = spark.range(0, 40_000, 1, 4).selectExpr("'hot' AS k", "CAST(1 AS BIGINT) AS v")
+    seen = spark.sparkContext.accumulator(0)
+
+    def total(g: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [g["k"].iloc[0]], "v": [int(g["v"].sum())]})
+
+    def last(g: pd.DataFrame) -> pd.DataFrame:
+        seen.add(len(g))
+        return total(g)
+    out = reduce_groups(df, ["k"], last, "k STRING, v BIGINT", combine=total).collect()
+    assert [tuple(r) for r in out] == [("hot", 40_000)]
+    assert seen.value == 4  # one row of each task
+
+
 def test_word_vectors_place_collocated_words_close(spark):
     # A made-up corpus: 'alpha beta' always occur together, 'gamma' never near them.
     texts = ["alpha beta " * 5 + "delta epsilon " * 5, "gamma zeta " * 8 + "eta theta " * 3] * 60
@@ -68,6 +83,5 @@ def test_reducer_with_and_without_combiner_agree(spark):
     def total(g: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"k": [g["k"].iloc[0]], "v": [int(g["v"].sum())]})
     plain = reduce_groups(df, ["k"], total, "k STRING, v BIGINT").collect()
-    combined = reduce_groups(df, ["k"], total, "k STRING, v BIGINT", combine=total,
-                             salt_buckets=8).collect()
+    combined = reduce_groups(df, ["k"], total, "k STRING, v BIGINT", combine=total).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, combined)) == [("cold", 3), ("hot", 499)]

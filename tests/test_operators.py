@@ -11,6 +11,7 @@ from quarry.operators.ranking import (preview, sample_rows, sort_within_groups,
                                       top_n_per_group)
 from quarry.plans import weblog
 from quarry.sources.tables import read_table
+from quarry.operators.subnets import hits_per_network, longest_prefix_match
 
 from .conftest import assert_same_rows
 
@@ -76,3 +77,13 @@ def test_second_sixty_is_no_valid_time(spark):
     lines = [(i, f"10.0.0.1\t\t\t202602101015{s}\thttp://a.ru/\t1\t200\tx") for i, s in enumerate((59, 60))]
     got = parse_log_lines(spark.createDataFrame(lines, "line_id long, line string"), with_time=True)
     assert {r["line_id"]: r["ts"] is None for r in got.collect()} == {0: False, 1: True}
+
+
+def test_wide_and_narrow_networks_both_match(spark):
+    logs = spark.createDataFrame([("10.1.2.3",), ("10.1.2.3",), ("192.0.2.9",)], "ip STRING")
+    nets = spark.createDataFrame([("0.0.0.0", "0.0.0.0"), ("10.0.0.0", "255.0.0.0"),
+                                  ("10.1.2.0", "255.255.255.0")], "ip STRING, mask STRING")
+    hits = {(r["network"], r["prefix"]): r["hits"] for r in hits_per_network(logs, nets).collect()}
+    assert hits == {("0.0.0.0", 0): 3, ("10.0.0.0", 8): 2, ("10.1.2.0", 24): 2}
+    best = {r["ip"]: r["prefix"] for r in longest_prefix_match(logs, nets).collect()}
+    assert best == {"10.1.2.3": 24, "192.0.2.9": 0}

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import access, corpus, graph, ids, scripts, weblog
+from quarry.plans import access, corpus, deliveries, graph, ids, scripts, weblog
 from quarry.streaming import jobs as streaming
 
 from .conftest import assert_same_rows, duck
 
-MODULES = [weblog, access, corpus, graph, ids, scripts, streaming]
+MODULES = [weblog, access, corpus, graph, ids, scripts, streaming, deliveries]
 
 # Jobs whose row order is part of their result.
 ORDERED = {"daily_hits", "anchored_bigram_counts", "top_anagram_classes", "npmi_collocations"}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.plans import access, weblog
 from quarry.sources.access_logs import read_access_logs
 from quarry.sources.tables import SCHEMAS
+from quarry.plans import deliveries
 from quarry.sources.text import (read_articles, read_edges, read_ip_regions, read_lines,
                                  read_subnets, read_users)
 from quarry.sources.warehouse import read_partitioned, write_delimited, write_partitioned
@@ -109,3 +110,21 @@ def test_load_batch_replaces_only_its_days(spark, data_root):
     assert again.where(F.col("date_") == 20260201).count() > 0
     fresh = access.load_access_logs(spark, small, preview=0).collect()
     assert sorted(map(tuple, fresh), key=str) == rows
+
+
+def test_follower_lines_end_up_as_edge_or_set_aside(spark, tmp_path):
+    lines = ["12\t9", " 34 \t12\r\textra", "12\t9", "12", "x\t1", "1\t9223372036854775808", "", "\t"]
+    folder = str(tmp_path)
+    spark.createDataFrame(list(enumerate(lines)), "line_id BIGINT, line STRING").write.parquet(
+        f"{folder}/follow_lines.parquet")
+    edges = deliveries.load_follow_edges(spark, folder, out=f"{folder}/loaded").collect()
+    assert sorted(map(tuple, edges)) == [(0, 12, 9), (1, 34, 12), (2, 12, 9)]
+    aside = spark.read.parquet(f"{folder}/loaded/kind=set_aside").select("line_id", "line").collect()
+    assert sorted(map(tuple, aside)) == [(i, lines[i]) for i in range(3, 8)]
+
+
+def test_lookup_tables_are_named(spark, sf001):
+    rows = deliveries.load_lookup_tables(spark, sf001)
+    assert spark.table("visitors").columns == ["ip", "browser", "sex", "age"]
+    assert spark.table("subnets").columns == ["ip", "mask"]
+    assert spark.table("ip_regions").count() == rows.where("source = 'ip_regions'").count() > 0
