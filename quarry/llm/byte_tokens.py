@@ -35,6 +35,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: (frequent words come early), a full table of states starts again empty.
 MAX_STATES = 150_000
 MAX_WORDS = 400_000
+MAX_PAIRS = 400_000
+#: Rows that a worker turns into Python objects at once; Spark hands it 10,000 by default.
+SLICE_ROWS = 500
 
 _NEVER = 1 << 60
 
@@ -109,7 +112,7 @@ class Transducer:
                 i += 1
             else:
                 j += 1
-        if len(self._apart) >= 8 * MAX_STATES:
+        if len(self._apart) >= MAX_PAIRS:
             self._apart.clear()
         self._apart[left << 32 | right] = apart
         return apart
@@ -236,6 +239,12 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text). Empty and null texts have no ids;
     repeated rows are encoded as often as they occur."""
@@ -244,7 +253,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _transducer(ranks.value, name)
-        for batch in batches:
+        for batch in _slices(batches):
             gc.disable()  # the codec's tables are large and hold no cycles to look for
             try:
                 ids = [codec.encode(t) for t in batch.column("text").to_pylist()]
@@ -267,7 +276,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str, block: int = 65_536) -
         tokens = [b""] * (max(ranks.value.values()) + 1)
         for token, rank in ranks.value.items():
             tokens[rank] = token
-        for batch in batches:
+        for batch in _slices(batches):
             texts = []
             for row in batch.column("ids"):
                 ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
