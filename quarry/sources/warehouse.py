@@ -3,8 +3,8 @@ named tables for SQL.
 
 Loading a batch replaces only the days present in the batch (dynamic partition overwrite), and a
 NULL day lands in Spark's default partition. Spark stages the new files and swaps partitions at
-commit, so a load that stops half way leaves every day as it was, and rerunning the same batch
-gives the same table.
+commit. A load that stops before the commit leaves every day as it was; one that stops during it can
+leave some days replaced or missing until the same batch is run again, which gives the full table.
 """
 
 from __future__ import annotations
