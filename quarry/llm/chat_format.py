@@ -50,23 +50,29 @@ def _branches(turns: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """For every message the sums over its branch up to the root: messages, score and characters.
     Also, for each round, its ancestor at distance 1, 2, 4, ...
 
-    A round adds the sums of the ancestor reached so far, which doubles the reach. Messages whose
-    parents form a cycle never reach a root and are left out."""
-    state = turns.select("tree_id", "message_id", F.col("parent_id").alias("up"),
-                         F.lit(1).cast("long").alias("depth"),
-                         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
-                         F.col("chars").alias("span"))
+    A round adds the sums of the ancestor reached so far, which doubles the reach. Only messages
+    that have not reached their root yet take part in it. Messages whose parents form a cycle
+    never reach one and are left out."""
+    sums = ["depth", "total", "span"]
+    climbing = turns.select("tree_id", "message_id", F.col("parent_id").alias("up"),
+                            F.lit(1).cast("long").alias("depth"),
+                            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
+                            F.col("chars").alias("span"))
+    rooted = climbing.where("up IS NULL")
+    climbing = climbing.where("up IS NOT NULL")
     jumps: list[DataFrame] = []
     rounds = turns.count().bit_length() + 1
-    while len(jumps) < rounds and not state.where("up IS NOT NULL").isEmpty():
-        jumps.append(state.where("up IS NOT NULL").select("message_id", "up"))
-        above = state.select(F.col("message_id").alias("up"), F.col("up").alias("next"),
-                             *(F.col(c).alias(f"more_{c}") for c in ("depth", "total", "span")))
-        state = stored(state.join(above, "up", "left").select(
+    while len(jumps) < rounds and not climbing.isEmpty():
+        jumps.append(climbing.select("message_id", "up"))
+        above = rooted.union(climbing).select(F.col("message_id").alias("up"),
+                                              F.col("up").alias("next"),
+                                              *(F.col(c).alias(f"more_{c}") for c in sums))
+        moved = stored(climbing.join(above, "up", "left").select(
             "tree_id", "message_id", F.col("next").alias("up"),
-            *((F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c)
-              for c in ("depth", "total", "span"))), "branches")
-    return state.where("up IS NULL").drop("up"), jumps
+            *((F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums)), "branches")
+        rooted = rooted.union(moved.where("up IS NULL"))
+        climbing = moved.where("up IS NOT NULL")
+    return rooted.drop("up"), jumps
 
 
 def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assistant"
@@ -78,11 +84,10 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assi
     formatted, and loss_mask: start and end, in code points, of each text by ``learn_from``.
     Null roles and texts count as empty, null scores as 0. A message whose parent is missing is a
     root. Other columns are ignored; an empty table gives an empty result."""
-    known = messages.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("found"))
     turns = stored(
-        messages.join(known, "parent_id", "left").select(
-            "tree_id", "message_id", F.when(F.col("found"), F.col("parent_id")).alias("parent_id"),
-            "score", F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)).alias("head"),
+        messages.select(
+            "tree_id", "message_id", "parent_id", "score",
+            F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)).alias("head"),
             escaped(F.col("text")).alias("body"), F.col("role").eqNullSafe(learn_from).alias("learn"))
         .withColumn("chars", (F.length("head") + F.length("body") + len(END)).cast("long")), "turns")
     rooted, jumps = _branches(turns)
@@ -91,16 +96,18 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assi
     answered = turns.where("parent_id IS NOT NULL").select(F.col("parent_id").alias("message_id"))
     chosen = (rooted.join(answered, "message_id", "left_anti")
               .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches))
-    path = chosen.select("tree_id", "branch", "message_id")
+    path = chosen.select("branch", "message_id")
     for jump in reversed(jumps):
-        path = path.union(path.join(jump, "message_id").select("tree_id", "branch", "up"))
+        both = F.array_compact(F.array("message_id", "up"))
+        path = path.join(jump, "message_id", "left").select("branch", F.explode(both).alias("message_id"))
 
     start = F.col("span") - F.col("chars") + F.length("head")
     turn = F.struct("depth", F.concat("head", "body", F.lit(END)).alias("text"), F.when(
         F.col("learn"), F.struct(start.alias("start"), (start + F.length("body")).alias("end"))
     ).alias("learn"))
-    pieces = (path.join(rooted.drop("tree_id"), "message_id")
-              .join(turns.select("message_id", "head", "body", "learn", "chars"), "message_id")
+    pieces = (path.join(rooted.select("message_id", "depth", "span"), "message_id")
+              .join(turns.select("tree_id", "message_id", "head", "body", "learn", "chars"),
+                    "message_id")
               .groupBy("tree_id", "branch", F.floor((F.col("depth") - 1) / PIECE).alias("piece"))
               .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
               .select("tree_id", "branch", F.struct(
