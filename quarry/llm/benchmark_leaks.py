@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .store import read_documents, texts_of
-from .words import PUNCTUATION, hash_words
+from .words import PUNCTUATION, distinct, hash_words
 
 #: Words of a passage, and the distance between the starts of two passages.
 STRIDE = 16
@@ -103,7 +103,13 @@ def _known(words: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _grouped(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ``rows``, which are sorted, and the sum of ``values`` over each."""
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[starts], np.add.reduceat(values, starts, axis=0) if len(starts) else values
+    sums, sizes = values[starts], np.diff(starts, append=len(rows))
+    if sizes.max(initial=0) > PASSAGE:
+        return rows[starts], np.add.reduceat(values, starts, axis=0)
+    for n in range(1, sizes.max(initial=0)):  # quicker than reduceat for many short groups
+        longer = np.flatnonzero(sizes > n)
+        sums[longer] += values[starts[longer] + n]
+    return rows[starts], sums
 
 
 def _summed(texts: DataFrame, width: int, add) -> np.ndarray:
@@ -158,7 +164,7 @@ def _prepare(texts: DataFrame, items: list[Item]) -> Query:
 
     def count(total: np.ndarray, words: np.ndarray) -> None:
         place, term = _known(words, every)
-        pairs = np.unique(place // PASSAGE * len(every) + term)
+        pairs = distinct(place // PASSAGE * len(every) + term)
         total[:-1] += np.bincount(pairs % len(every), minlength=len(every))
         total[-1] += len(words) // PASSAGE
 
@@ -188,17 +194,23 @@ def _prepare(texts: DataFrame, items: list[Item]) -> Query:
 def _candidates(words: np.ndarray, query: Query) -> Iterator[tuple[int, int, float]]:
     """(place, item, cosine) for passages close to a piece of an item."""
     place, term = _known(words, query.terms)
-    rows = np.unique(np.concatenate((place // STRIDE, place // STRIDE - 1)))
+    rows = distinct(np.concatenate((place // STRIDE, place // STRIDE - 1)))
     rows = rows[rows >= 0]
     lo = np.searchsorted(place, rows * STRIDE)
     size = np.searchsorted(place, rows * STRIDE + PASSAGE) - lo
     rows, lo, size = (x[size >= MIN_TERMS] for x in (rows, lo, size))
     for block in range(0, len(rows), 4096):
         first, count = lo[block:block + 4096], size[block:block + 4096]
-        sums = np.add.reduceat(query.directions[term[_ranges(first, count)]],
-                               np.cumsum(count) - count, axis=0)
-        cosines = _unit(sums) @ query.pieces.T
-        r, p = np.nonzero(cosines >= MIN_COSINE)
+        # A passage is two strides long: each stride is added up once, for both its passages.
+        seen = slice(first[0], first[-1] + count[-1])
+        strides, sums = _grouped(place[seen] // STRIDE, query.directions[term[seen]])
+        sums = np.concatenate((sums, np.zeros_like(sums[:1])))
+        here = rows[block:block + 4096]
+        at = [np.searchsorted(strides, r) for r in (here, here + 1)]
+        at = [np.where(np.append(strides, -1)[a] == r, a, len(strides))
+              for a, r in zip(at, (here, here + 1))]
+        cosines = _unit(sums[at[0]] + sums[at[1]]) @ query.pieces.T
+        r, p = np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(query.pieces))
         if not len(r):
             continue
         weight = query.held[np.repeat(p, count[r]), term[_ranges(first[r], count[r])]]

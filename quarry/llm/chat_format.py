@@ -99,7 +99,8 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_from: str = "assi
     path = chosen.select("branch", "message_id")
     for jump in reversed(jumps):
         both = F.array_compact(F.array("message_id", "up"))
-        path = path.join(jump, "message_id", "left").select("branch", F.explode(both).alias("message_id"))
+        path = path.join(jump, "message_id", "left").select(
+            "branch", F.explode(both).alias("message_id"))
 
     start = F.col("span") - F.col("chars") + F.length("head")
     turn = F.struct("depth", F.concat("head", "body", F.lit(END)).alias("text"), F.when(

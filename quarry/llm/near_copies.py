@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .store import read_documents, restricted, stored, texts_of
-from .words import hash_words, mix, shingle_hashes, whole_groups
+from .words import distinct, hash_words, mix, shingle_hashes, whole_groups
 
 SHINGLE_WORDS = 5
 #: Counters for shingle frequencies: 4 MB, whatever the size of the corpus.
@@ -50,7 +50,7 @@ _U = np.uint64
 
 def _shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for words in hash_words(batch.column("text").to_pylist()):
-        yield np.unique(shingle_hashes(words, SHINGLE_WORDS))
+        yield distinct(shingle_hashes(words, SHINGLE_WORDS))
 
 
 def _prefix(size):
@@ -59,12 +59,13 @@ def _prefix(size):
 
 
 def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle counts by the first bits of their hash, and how many small sets of each size."""
+    """For the first bits of shingle hashes, how many texts have them, and how many small sets
+    of each size there are."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS + LARGEST_SMALL + 1, np.uint32)
         for batch in batches:
             for shingles in _shingle_sets(batch):
-                np.add.at(counts, (shingles >> _U(44)).astype(np.int64), 1)
+                counts[(shingles >> _U(44)).astype(np.int64)] += 1
                 if len(shingles) <= LARGEST_SMALL:
                     counts[COUNTERS + len(shingles)] += 1
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])

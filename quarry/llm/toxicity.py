@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .store import read_documents, stored, texts_of
-from .words import PUNCTUATION, hash_words
+from .words import PUNCTUATION, distinct, hash_words
 
 #: Labelled rows that the model is fitted on at most, chosen by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
@@ -43,7 +43,7 @@ class ToxicityModel(NamedTuple):
         """Probability (0 to 1) that a text with these word hashes is toxic."""
         at = np.searchsorted(self.terms, words)
         at[at == len(self.terms)] = 0
-        found = np.unique(at[self.terms[at] == words]) if len(self.terms) else at[:0]
+        found = distinct(at[self.terms[at] == words]) if len(self.terms) else at[:0]
         v = self.factors[found]
         pairs = (v.sum(axis=0) ** 2 - (v ** 2).sum(axis=0)).sum() / 2
         return float(1 / (1 + np.exp(-(self.bias + self.weights[found].sum() + pairs))))
@@ -53,7 +53,7 @@ def _distinct_terms(texts: DataFrame) -> DataFrame:
     """(toxic, terms) with the distinct signed 64-bit term hashes of each text."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [np.unique(w.view(np.int64))
+            terms = [distinct(w.view(np.int64))
                      for w in hash_words(batch.column("text").to_pylist(), PUNCTUATION, STEMS)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array(terms, pa.list_(pa.int64()))],

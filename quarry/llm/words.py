@@ -31,6 +31,12 @@ def _weight(offset: np.ndarray) -> np.ndarray:
     return mix(offset.astype(_U) * _U(0x9E3779B97F4A7C15) + _U(1)) | _U(1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted. For integers this is several times faster than np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE = mix(_LOWER.astype(_U) + _U(0x5851F42D4C957F2D))
@@ -104,6 +110,10 @@ def hash_words(texts: Iterable[str | None], separators: np.ndarray = WHITE,
             carried.append(hashes[at:])
 
 
+#: An odd multiplier that keeps the order of words in a run's hash.
+_SPREAD = _U(0x9E3779B97F4A7C15)
+
+
 def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     """Hashes of all runs of ``k`` words, in order; a shorter text is one run, an empty one none."""
     n = len(words)
@@ -112,7 +122,7 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     width = min(k, n)
     out = np.full(n - width + 1, width, _U)
     for j in range(width):
-        out = mix(out) + words[j:n - width + 1 + j]
+        out = out * _SPREAD + words[j:n - width + 1 + j]
     return mix(out)
 
 
