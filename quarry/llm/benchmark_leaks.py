@@ -6,9 +6,10 @@
    multiplies its passages with a narrow random matrix, and only the small products are summed.
 3. Passages and pieces of benchmark items are compared by cosine in these directions; a
    candidate must then hold most of the piece's own TF-IDF weight.
-4. For a close pair, the longest common subsequence of words of the whole item and the document
-   around the passage decides. A rewording that keeps fewer words must also hold the answer: the
-   ``answer`` column of the benchmark where it has one, else the item's last quarter.
+4. For a close pair, the stretch of the document around the passage decides that has the longest
+   common subsequence of words with the whole item, among those of at most one and a half item
+   lengths. A rewording that keeps fewer words must also hold the answer: the ``answer`` column of
+   the benchmark where it has one, else the item's last quarter.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MIN_HELD = 0.5
 #: Share of an item's words, in order, that proves a leak alone, or together with the answer.
 EXACT_SHARE = 0.8
 PARAPHRASE_SHARE = 0.6
+#: Length of the longest stretch that counts as a rewording, in item lengths.
+STRETCH = 1.5
 #: Terms in more than this share of passages are left out, but for the rarest ones of each item.
 COMMON = 0.005
 RAREST = 8
@@ -173,6 +176,7 @@ def _prepare(texts: DataFrame, items: list[Item]) -> Query:
     useful = counts <= COMMON * passages
     for item in items:
         own = np.unique(np.searchsorted(every, item.words))
+        own = own[counts[own] > 0]  # a term that no passage holds finds none
         useful[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
     terms = every[useful]
     weights = np.log((passages + 1) / (counts[useful] + 1)).astype(np.float32) + 1e-3
@@ -238,20 +242,38 @@ def _search(texts: list[str | None], query: Query
         if (n, text, place // size) in tried:
             continue
         first, last = starts[text], starts[text + 1] if text + 1 < len(starts) else len(words)
-        lo = max(first, place // size * size - size)
-        hi = min(last, place // size * size + 2 * size + PASSAGE)
+        block, longest = place // size * size, int(STRETCH * size) + 2
+        lo, hi = max(first, block - longest), min(last, block + size + PASSAGE + longest)
         tried.add((n, text, place // size))
         share = common_subsequence(item.words, words[lo:hi]) / size
         if share < PARAPHRASE_SHARE or (text, n) in best and best[text, n][1] >= share:
             continue
-        lo, hi = _tighten(item.words, words, lo, hi)
-        held = common_subsequence(item.answer, words[lo:hi]) / len(item.answer)
-        if hi - lo <= 1.5 * size + 2 and (share >= EXACT_SHARE or held >= EXACT_SHARE):
-            best[text, n] = cosine, share, int(lo - first), int(hi - first)
+        common, lo, hi = _best_stretch(item, words, lo, hi, longest)
+        if common and ((text, n) not in best or best[text, n][1] < common / size):
+            lo, hi = _tighten(item.words, words, lo, hi)
+            best[text, n] = cosine, common / size, int(lo - first), int(hi - first)
     for (text, n), found in best.items():
         yield text, query.items[n].item_id, *found
 
 
+def _best_stretch(item: Item, words: np.ndarray, start: int, end: int, longest: int
+                  ) -> tuple[int, int, int]:
+    """(common words, start, end) of the stretch of ``longest`` words that has the most words of
+    the item in order, among those that prove a leak; (0, start, start) if none does."""
+    size = len(item.words)
+    best, most, at = (0, start, start), int(PARAPHRASE_SHARE * size) - 1, start
+    while end - at > most:
+        stretch = words[at:min(at + longest, end)]
+        common = common_subsequence(item.words, stretch)
+        if common > most and common / size >= PARAPHRASE_SHARE and (
+                common / size >= EXACT_SHARE
+                or common_subsequence(item.answer, stretch) / len(item.answer) >= EXACT_SHARE):
+            best, most = (common, at, at + len(stretch)), common
+        # One word further on, a stretch has at most one common word more.
+        at += max(1, most - common + 1)
+    return best
+
+
 def _tighten(item: np.ndarray, words: np.ndarray, start: int, end: int) -> tuple[int, int]:
     """The shortest stretch from ``start`` on that keeps the whole common subsequence."""
     whole = common_subsequence(item, words[start:end])

@@ -114,6 +114,23 @@ def test_leaks_are_found_when_reworded(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 7), (1, 7)}
 
 
+def test_leaks_with_changed_ends_are_found_beside_stray_words_of_the_item(spark):
+    item = words(11, 40).split()
+    for changed in (slice(0, 8), slice(32, 40)):
+        passage = list(item)
+        passage[changed] = words(12, 8).split()
+        before, after = words(13, 100).split(), words(14, 100).split()
+        before[65], after[35] = item[0], item[-1]
+        text = " ".join(before + passage + after)
+        found = benchmark_leaks.benchmark_leaks(
+            spark.createDataFrame([(1, text), (2, words(15, 200))], "doc_id long, text string"),
+            spark.createDataFrame([(7, " ".join(item), item[20])],
+                                  "item_id long, text string, answer string"))
+        row, = found.collect()
+        assert (row["doc_id"], row["item_id"]) == (1, 7) and row["share"] >= 0.8
+        assert row["end_word"] - row["start_word"] <= 62
+
+
 def test_notices_with_a_typing_error():
     text = license_notices.normalised("The Genral Public License. All rights reserved! CC-BY")
     assert license_notices.find_notices(text) == [
