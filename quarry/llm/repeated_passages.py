@@ -1,15 +1,13 @@
-"""Passages that repeat across documents, by sparse suffix arrays.
-
-Of all word positions, only those are kept whose run of 26 words has the smallest hash within
-some window of 25 neighbours (minimisers). Every passage of 50 words holds such a position, and
-it depends on the passage alone, so equal passages keep equal positions. The suffixes at these
-positions are sorted by their words. Neighbours in that order share the longest beginnings. Each
-suffix is compared with its neighbours from other documents and the match is extended to the
-left and to the right; matches of at least 50 words count, and overlapping ones are joined.
-
-A run of words that very many documents share is sorted in several groups, each with thousands
-of its documents: they still find one another there, and longer matches that only some of them
-share are found at the next kept position.
+"""Passages that repeat across documents, by the hashes of all stretches of 50 words.
+
+Equal stretches have equal hashes, so documents that share one meet whatever else they hold and
+however many they are. Most stretches occur once; two passes keep them from being shuffled:
+
+1. The key of a stretch is the smallest hash among its runs of 26 words (a minimiser). It depends
+   on the stretch alone, and neighbouring stretches mostly have the same one, so a text has few
+   different keys. Only keys that several documents hold can belong to a repeated stretch.
+2. The stretches with such keys are grouped by their own hash. Those of several documents are
+   repeated, and overlapping ones are joined.
 """
 
 from __future__ import annotations
@@ -23,14 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .store import read_documents, stored, texts_of
-from .words import hash_words, mix, whole_groups
+from .words import distinct, hash_words, mix
 
 #: Words that a repeated passage has at least.
 MIN_WORDS = 50
 RUN = 26
-WINDOW = MIN_WORDS - RUN + 1
-#: Suffixes with one beginning that are sorted together, about.
-GROUP = 4096
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -44,130 +39,89 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=_U), np.cumprod(down, dtype=_U)
 
 
-def _slide(pick, values: np.ndarray, width: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every window of ``width`` values."""
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every window of ``width`` values."""
     have = 1
     while have < width:
         step = min(have, width - have)
-        values = pick(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         have += step
     return values
 
 
-def kept_positions(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the minimisers of a text, and the hashes of their runs."""
+def stretches(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and hashes of all stretches of MIN_WORDS words, in order."""
     if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), words[:0]
+        return words[:0], words[:0]
     up, down = _powers(1 << (len(words)).bit_length())
     total = np.concatenate((np.zeros(1, _U), np.cumsum(words * up[:len(words)], dtype=_U)))
-    runs = mix((total[RUN:] - total[:-RUN]) * down[:len(words) - RUN + 1])
-    lowest = np.pad(_slide(np.minimum, runs, WINDOW), WINDOW - 1)
-    at = np.flatnonzero(_slide(np.maximum, lowest, WINDOW) == runs)
-    return at, runs[at]
+    runs, whole = (mix((total[n:] - total[:-n]) * down[:len(words) - n + 1])
+                   for n in (RUN, MIN_WORDS))
+    return _smallest(runs, MIN_WORDS - RUN + 1), whole
 
 
-def _suffixes(texts: DataFrame, kind: str) -> DataFrame:
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(texts: DataFrame, kind: str) -> DataFrame:
+    """(doc_id, key) for the different keys of each text."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [kept_positions(w) for w in hash_words(batch.column("text").to_pylist())]
-            if not found:
-                continue
-            rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)),
-                 pa.array(np.concatenate([at for at, _ in found]).astype(np.int32)),
-                 pa.array(np.concatenate([k for _, k in found]).view(np.int64))],
-                ["doc_id", "at", "key"])
-    return texts.mapInArrow(keep, f"doc_id {kind}, at int, key long")
-
-
-def _with_context(texts: DataFrame, kind: str) -> DataFrame:
-    """Adds to each suffix the words that follow and, in reverse, those that precede it."""
-    def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = []
+            for words in hash_words(batch.column("text").to_pylist()):
+                keys = stretches(words)[0]
+                found.append(distinct(keys[np.flatnonzero(np.diff(keys, prepend=~keys[:1]))]))
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(keys) for keys in found])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows)),
+                     pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
+    return texts.mapInArrow(find, f"doc_id {kind}, key long")
+
+
+def _stretches_with(keyed: DataFrame, kind: str) -> DataFrame:
+    """(doc_id, start, hash) for the stretches of each text whose key is among its ``keys``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, words in enumerate(hash_words(batch.column("text").to_pylist())):
-                short = words.astype(np.uint32)
-                rows = [(s["key"], s["part"], short[s["at"]:s["at"] + MIN_WORDS].tobytes(),
-                         short[max(0, s["at"] - WINDOW):s["at"]][::-1].tobytes(), s["at"])
-                        for s in batch.column("suffixes")[i].as_py()]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, batch.column("doc_id").take(pa.array([i] * len(rows)))],
-                    ["key", "part", "after", "before", "at", "doc_id"])
-    return texts.mapInArrow(context, "key long, part long, after binary, before binary, at int, "
-                                     f"doc_id {kind}")
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of word hashes, padded with zeros, and their lengths."""
-    values = column.to_pylist()
-    rows = np.frombuffer(b"".join(v.ljust(4 * width, b"\0") for v in values), np.uint32)
-    return rows.reshape(-1, width), np.array([len(v) // 4 for v in values])
-
-
-def _common(rows: np.ndarray, lengths: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    differ = rows[i] != rows[j]
-    first = np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1])
-    return np.minimum(first, np.minimum(lengths[i], lengths[j]))
-
-
-def _matches(sorted_suffixes: DataFrame, kind: str) -> DataFrame:
-    """(doc_id, start, end, other) for matches of neighbours from different documents."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key", "part"]):
-            key, part, docs, at = (table.column(c).to_numpy()
-                                   for c in ("key", "part", "doc_id", "at"))
-            after, before = (_matrix(table.column(c), w)
-                             for c, w in (("after", MIN_WORDS), ("before", WINDOW)))
-            new_group = (key[1:] != key[:-1]) | (part[1:] != part[:-1])
-            edges = np.flatnonzero(new_group | (docs[1:] != docs[:-1])) + 1
-            run = np.searchsorted(edges, np.arange(len(docs)), side="right")
-            starts, ends = np.append(0, edges), np.append(edges, len(docs))
-            for other in (starts[run] - 1, ends[run]):
-                i = np.flatnonzero((other >= 0) & (other < len(docs)))
-                j = other[i]
-                same = (key[i] == key[j]) & (part[i] == part[j])
-                i, j = i[same], j[same]
-                right, left = _common(*after, i, j), _common(*before, i, j)
-                long = right + left >= MIN_WORDS
-                i, j, right, left = i[long], j[long], right[long], left[long]
+                keys, whole = stretches(words)
+                wanted = batch.column("keys")[i].values.to_numpy().view(_U)
+                starts = np.flatnonzero(np.isin(keys, wanted))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[i]), pa.array((at[i] - left).astype(np.int64)),
-                     pa.array((at[i] + right).astype(np.int64)), pa.array(docs[j])],
-                    ["doc_id", "start", "end", "other"])
-    return sorted_suffixes.mapInArrow(compare, f"doc_id {kind}, start long, end long, other {kind}")
+                    [batch.column("doc_id").take(pa.array(np.full(len(starts), i))),
+                     pa.array(starts.astype(np.int64)), pa.array(whole[starts].view(np.int64))],
+                    ["doc_id", "start", "hash"])
+    return keyed.mapInArrow(find, f"doc_id {kind}, start long, hash long")
+
+
+def _in_several(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that several documents hold, with their smallest and largest id."""
+    return (rows.groupBy(column).agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+            .where("lo != hi"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start_word, end_word, other_id): every longest stretch of ``docs`` (integer
     doc_id, text) that is covered by passages of 50 or more words found in other documents too.
 
-    ``other_id`` is the smallest id seen as a neighbour. Words are split at ASCII white space,
-    A-Z lower-cased, counted from 0; the end is exclusive. Shorter, empty and null texts have no
-    passages, rows with null ids are left out, and rows that share an id are one document."""
+    ``other_id`` is another document that holds a part of the stretch. Words are split at ASCII
+    white space, A-Z lower-cased, counted from 0; the end is exclusive. Shorter, empty and null
+    texts have no passages, rows with null ids are left out, and rows that share an id are one
+    document."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    suffixes = stored(_suffixes(texts, kind), "suffixes")
-    shared = stored(suffixes.groupBy("key").agg(
-        F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("at").alias("n"))
-        .where("lo != hi").select("key", F.ceil(F.col("n") / GROUP).alias("parts")), "shared-runs")
-    chosen = (suffixes.join(shared, "key")
-              .select("doc_id", F.struct("key", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"),
-                                         "at").alias("suffix"))
-              .groupBy("doc_id").agg(F.collect_set("suffix").alias("suffixes")))
-    ordered = (_with_context(texts.join(chosen, "doc_id"), kind).repartition("key", "part")
-               .sortWithinPartitions("key", "part", "after", "doc_id"))
-    matches = _matches(ordered, kind)
-
-    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.when(F.col("start") <= reached, 0).otherwise(1)
-    return (matches.groupBy("doc_id", "start", "end").agg(F.min("other").alias("other"))
+    keys = stored(_keys(texts, kind), "keys")
+    shared = stored(_in_several(keys, "key").select("key"), "shared-keys")
+    chosen = keys.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    found = stored(_stretches_with(texts.join(chosen, "doc_id"), kind), "stretches")
+    repeated = stored(_in_several(found, "hash"), "repeated-stretches")
+    other = F.when(F.col("doc_id") == F.col("lo"), F.col("hi")).otherwise(F.col("lo"))
+
+    by_start = Window.partitionBy("doc_id").orderBy("start")
+    apart = F.when(F.col("start") - F.lag("start").over(by_start) <= MIN_WORDS, 0).otherwise(1)
+    return (found.join(repeated, "hash").select("doc_id", "start", other.alias("other"))
             .withColumn("new", apart).withColumn("stretch", F.sum("new").over(by_start))
-            .groupBy("doc_id", "stretch").agg(F.min("start").alias("start_word"),
-                                              F.max("end").alias("end_word"),
-                                              F.min("other").alias("other_id")).drop("stretch"))
+            .groupBy("doc_id", "stretch")
+            .agg(F.min("start").alias("start_word"),
+                 (F.max("start") + MIN_WORDS).alias("end_word"), F.min("other").alias("other_id"))
+            .drop("stretch"))
 
 
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:

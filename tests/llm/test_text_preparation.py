@@ -103,6 +103,19 @@ def test_repeated_passages_span_exactly_the_shared_words(docs):
     assert (rows[8]["start_word"], rows[8]["end_word"]) == (30, 90) and 9 not in rows
 
 
+def test_passages_that_end_in_a_common_line_are_found_whole(spark):
+    line, rows, expected = words(100, 45), [], {}
+    for i in range(20):
+        passage = f"{words(200 + i, 12)} {line}"
+        for doc in (2 * i, 2 * i + 1):
+            rows.append((doc, f"{words(300 + doc, 30)} {passage} {words(400 + doc, 60)}"))
+            expected[doc] = (30, 87, doc ^ 1)
+    rows += [(i, f"{words(500 + i, 40)} {line} {words(700 + i, 60)}") for i in range(100, 200)]
+    found = repeated_passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["start_word"], r["end_word"], r["other_id"]) for r in found} == expected
+
+
 def test_leaks_are_found_when_reworded(spark):
     item = words(11, 40).split()
     reworded = [w for i, w in enumerate(item) if i % 9 != 4]
