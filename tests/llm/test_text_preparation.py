@@ -116,6 +116,19 @@ def test_passages_that_end_in_a_common_line_are_found_whole(spark):
     assert {r["doc_id"]: (r["start_word"], r["end_word"], r["other_id"]) for r in found} == expected
 
 
+def test_a_document_that_repeats_a_line_thousands_of_times_shares_its_passages(spark):
+    line = words(100, 45)
+    passages = [f"{words(200 + i, 12)} {line}" for i in range(8)]
+    lines = " ".join(f"{line} {words(1000 + i, 20)}" for i in range(5000))
+    apart = [f"{p} {words(300 + i, 60)}" for i, p in enumerate(passages)]
+    rows = [(0, " ".join([*apart, lines]))] + [
+        (i + 1, f"{words(400 + i, 30)} {p} {words(500 + i, 60)}") for i, p in enumerate(passages)]
+    found = repeated_passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["start_word"], r["end_word"]) for r in found} == {
+        *((0, 117 * i, 117 * i + 57) for i in range(8)), *((i, 30, 87) for i in range(1, 9))}
+
+
 def test_leaks_are_found_when_reworded(spark):
     item = words(11, 40).split()
     reworded = [w for i, w in enumerate(item) if i % 9 != 4]
