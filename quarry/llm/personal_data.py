@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 import ahocorasick
 import pandas as pd
@@ -35,12 +36,16 @@ _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|id))?[ :#=]{1,3}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){4,33})")
+_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|id))?[ :#=]{1,3}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){4,33})",
+                      re.ASCII | re.IGNORECASE)
 _URL = re.compile(r"[^\s<>\"'|]+")
 _PERSON_URL = re.compile(r"[^/]*@|[^/]+/(?:.*/)?(?:~\w|@\w|(?:users?|profile|people|in)/\w)")
 
 SCHEMES = ["http://", "https://", "ftp://"]
+#: In lower case; they are found in any case.
 CUES = ["account", "acct", "iban", "ssn", "passport", "customer id", "user id"]
+#: Lower-cases A-Z alone, so that all offsets stay.
+_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 @cache
@@ -53,8 +58,7 @@ def _anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         found.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(cue)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
@@ -98,7 +102,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return out
     done = dict.fromkeys(KINDS, 0)
-    for last, (anchor, size) in _anchors().iter(text):
+    for last, (anchor, size) in _anchors().iter(text.translate(_LOWER)):
         at = last - size + 1
         if anchor == "digit":
             if at >= done["card"]:

@@ -71,6 +71,14 @@ def test_personal_data_matches_plain_patterns():
         ("card", 5, 24), ("phone", 26, 43)]
 
 
+@pytest.mark.parametrize("cue", ["Account Number: ", "Passport No. ", "User ID: ", "ACCT NO ",
+                                 "İ Customer Id: ", "account no. "])
+def test_account_numbers_are_found_in_any_case(cue):
+    number = "X1234567"  # made up for the test
+    assert personal_data.find_spans(f"{cue}{number}, paid") == [
+        ("account", len(cue), len(cue) + len(number))]
+
+
 def test_exact_copies_keep_the_largest_id(docs):
     rows = {r["doc_id"]: r for r in exact_copies.exact_copies(docs).collect()}
     assert (rows[1]["keep_id"], rows[1]["kept"], rows[2]["kept"]) == (2, False, True)
