@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows under a total order, optionally numbered 1..k.
@@ -43,3 +45,28 @@ def sample_rows(df: DataFrame, n: int, order: list[Column] | None = None) -> Dat
 def sort_within_groups(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Co-locate each key's rows and sort them inside the partition (a secondary sort)."""
     return df.repartition(key).sortWithinPartitions(key, *order)
+
+
+def number_within_groups(df: DataFrame, keys: list[str], order: list[Column],
+                         pos_col: str = "pos") -> DataFrame:
+    """Number the rows of every group 1, 2, 3, ... under ``order``, however large a group is.
+
+    Rows are dealt to ranges of (keys, order), so a group of a third of all rows spreads over a
+    third of the ranges. Each range numbers its own rows. A group that began in an earlier range
+    continues from its row count there; a range holds at most one such group, its first one, so
+    the table of offsets has no more rows than there are ranges. Without ``keys``, all rows are
+    one group. Null keys form a group; rows that tie under ``order`` are numbered in any order."""
+    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order)
+    placed = stored(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    counts = placed.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_offset", F.sum("_rows").over(before)).where("_offset > 0")
+               .select(F.col("_range").alias("_from"), "_offset",
+                       *[F.col(k).alias(f"_from_{k}") for k in keys]))
+    same = F.col("_range") == F.col("_from")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_from_{k}"))
+    inside = F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order))
+    return (placed.withColumn("_place", inside).join(F.broadcast(offsets), same, "left")
+            .select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_place"))
+                    .cast("long").alias(pos_col)))
