@@ -1,11 +1,11 @@
-"""Reading the text tables, and storing intermediate results where every executor finds them."""
+"""Reading the text tables, and picking their rows by id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import output_dir
+from ..session import stored
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +27,3 @@ def restricted(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFra
     ids = stored(ids.toDF(column).distinct(), "ids")
     few = ids.count() <= BROADCAST_IDS
     return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet into the session's shared checkpoint folder and read it back:
-    later steps neither repeat the work nor depend on the executors that did it."""
-    path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
