@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +29,25 @@ from pyspark.sql.types import DataType
 from ..session import partitions_for
 from .byte_tokens import PATTERN, Transducer, read_ranks
 from .store import read_documents, stored, texts_of
-from .words import mix
+from .words import distinct, mix
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
 #: Token id after each document.
 END = 1
 #: Documents and tokens that one shard's index holds at most (one longer document fits too).
-SHARD_DOCS = 2048
+SHARD_DOCS = 1024
 SHARD_TOKENS = 1 << 22
-#: Documents that one task packs, shard after shard.
-TASK_DOCS = 50_000
+#: Tokens that one task packs, shard after shard.
+TASK_TOKENS = 1 << 23
 #: Texts that a worker tokenizes at once.
 SLICE_ROWS = 200
 K1, B = 1.2, 0.75
 
-_WHITE_RUN = regex.compile(r"\s{1000}")
+
+def _has_long_gap(text: str, block: int = 500) -> bool:
+    """Whether one of the text's blocks is all white space, as in every run of two blocks."""
+    return any(text[i:i + block].isspace() for i in range(0, len(text), block))
 
 
 class Tokenizer:
@@ -58,16 +60,16 @@ class Tokenizer:
                                        special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if _WHITE_RUN.search(text):
+        if _has_long_gap(text):
             self._patient = self._patient or Transducer(self._ranks)
             return self._patient.encode(text)
-        return self._fast.encode_to_numpy(text, allowed_special=set(), disallowed_special=())
+        return np.array(self._fast.encode_ordinary(text), np.int64)
 
 
-def tokenized(docs: DataFrame, ranks_file: str, end: int = END) -> DataFrame:
+def tokenized(docs: DataFrame, vocabulary: dict[bytes, int], end: int, width: str) -> DataFrame:
     """(doc_id, n, ids, likeness) of every row of ``docs``: the number of tokens with the end
-    token, their ids as little-endian 32-bit numbers, and the min-hash of the different ones."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))  # one file, ~1 MB
+    token, their ids as numbers of type ``width``, and the min-hash of the different ones."""
+    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file, ~1 MB
     order = mix(np.arange(1 << 17, dtype=np.uint64)).view(np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def tokenized(docs: DataFrame, ranks_file: str, end: int = END) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(start, SLICE_ROWS)
-                found = [np.append(tokenizer.encode(t), end).astype("<u4")
+                found = [np.append(tokenizer.encode(t), end).astype(width)
                          for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(map(len, found), pa.int64()),
@@ -87,14 +89,14 @@ def tokenized(docs: DataFrame, ranks_file: str, end: int = END) -> DataFrame:
     return texts_of(docs).mapInArrow(encode, f"doc_id {kind}, n long, ids binary, likeness long")
 
 
-def document_frequencies(encoded: DataFrame) -> np.ndarray:
+def document_frequencies(encoded: DataFrame, width: str) -> np.ndarray:
     """For every token id, how many documents hold it. Each task sends one row per token it saw;
     the result is as long as the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << 17, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                seen[np.unique(np.frombuffer(ids.as_buffer(), "<u4"))] += 1
+                seen[distinct(np.frombuffer(ids.as_buffer(), width))] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["token", "docs"])
 
@@ -117,16 +119,20 @@ class ShardIndex:
         token, self._doc = np.divmod(pairs, len(texts))
         damping = K1 * (1 - B + B * lengths[self._doc] / mean_length)
         self._weight = rarity[token] * times * (K1 + 1) / (times + damping)
+        telling = self._weight > 0
+        token, self._doc, self._weight = token[telling], self._doc[telling], self._weight[telling]
         self._starts = np.searchsorted(token, np.arange(len(rarity) + 1))
         self._size = len(texts)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for the different tokens of ``query``."""
-        terms = np.unique(query)
-        starts = self._starts[terms]
-        sizes = self._starts[terms + 1] - starts
-        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self._doc[at], self._weight[at], minlength=self._size)
+        terms = distinct(query)
+        lists = [slice(a, b) for a, b in zip(self._starts[terms].tolist(),
+                                             self._starts[terms + 1].tolist()) if a < b]
+        if not lists:
+            return np.zeros(self._size)
+        return np.bincount(np.concatenate([self._doc[part] for part in lists]),
+                           np.concatenate([self._weight[part] for part in lists]), self._size)
 
 
 class Packer:
@@ -185,12 +191,12 @@ class Packer:
             yield window
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _shards(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[tuple[list, list[np.ndarray]]]:
     doc_ids, texts, tokens = [], [], 0
     for batch in batches:
         for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
             doc_ids.append(doc_id)
-            texts.append(np.frombuffer(ids, "<u4"))
+            texts.append(np.frombuffer(ids, width))
             tokens += len(texts[-1])
             if len(texts) == SHARD_DOCS or tokens >= SHARD_TOKENS:
                 yield doc_ids, texts
@@ -210,10 +216,16 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW, end:
     null. Very long documents run through several sequences. An empty table gives an empty
     result."""
     spark = docs.sparkSession
-    encoded = stored(tokenized(docs, ranks_file, end), "token-ids")
-    count, mean = encoded.agg(F.count(F.lit(1)), F.coalesce(F.avg("n"), F.lit(1.0))).first()
-    seen = document_frequencies(encoded)
-    rarity = spark.sparkContext.broadcast(np.log1p((count - seen + 0.5) / (seen + 0.5)))
+    vocabulary = read_ranks(ranks_file)
+    # Between the steps, ids take two bytes where they fit.
+    width = "<u2" if max(end, *vocabulary.values()) < 1 << 16 else "<u4"
+    encoded = stored(tokenized(docs, vocabulary, end, width), "token-ids")
+    count, tokens = encoded.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    mean = tokens / max(count, 1)
+    seen = document_frequencies(encoded, width)
+    # Tokens that half of the documents hold tell nothing: their weight is 0.
+    rarity = spark.sparkContext.broadcast(
+        np.maximum(np.log((count - seen + 0.5) / (seen + 0.5)), 0.0))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = (f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, "
@@ -229,18 +241,19 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = WINDOW, end:
             for parts in windows:
                 number, offset = next(numbers), 0
                 for doc_id, start, ids, total in parts:
-                    out.append((doc_id, start, len(ids), ids.tobytes(), total, number, offset))
+                    out.append((doc_id, start, len(ids), ids.astype("<u4").tobytes(), total, number, offset))
                     offset += len(ids)
             columns = list(zip(*out)) or [[]] * len(schema)
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, field.type) for c, field in zip(columns, schema)], schema=schema)
 
-        for doc_ids, texts in _shards(batches):
+        for doc_ids, texts in _shards(batches, width):
             yield rows(packer.pack(doc_ids, texts))
         yield rows(packer.close())
 
     # Ties in likeness are broken by id, so a large group of copies spreads over several tasks.
-    dealt = encoded.repartitionByRange(partitions_for(spark, count, TASK_DOCS), "likeness", "doc_id")
+    tasks = partitions_for(spark, tokens, TASK_TOKENS)
+    dealt = encoded.repartitionByRange(tasks, "likeness", "doc_id")
     return dealt.select("doc_id", "ids").mapInArrow(pack, pieces)
 
 
