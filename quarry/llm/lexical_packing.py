@@ -116,23 +116,29 @@ class ShardIndex:
         # One number for each (token, document), so that one sort groups the postings.
         pairs, times = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + doc,
                                  return_counts=True)
-        token, self._doc = np.divmod(pairs, len(texts))
+        token, doc = np.divmod(pairs, len(texts))
+        # A token that tells nothing, or that no other document holds, ranks no neighbour.
+        useful = ((rarity > 0) & (np.bincount(token, minlength=len(rarity)) > 1))[token]
+        token, self._doc, times = token[useful], doc[useful], times[useful]
         damping = K1 * (1 - B + B * lengths[self._doc] / mean_length)
         self._weight = rarity[token] * times * (K1 + 1) / (times + damping)
-        telling = self._weight > 0
-        token, self._doc, self._weight = token[telling], self._doc[telling], self._weight[telling]
         self._starts = np.searchsorted(token, np.arange(len(rarity) + 1))
         self._size = len(texts)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for the different tokens of ``query``."""
         terms = distinct(query)
-        lists = [slice(a, b) for a, b in zip(self._starts[terms].tolist(),
-                                             self._starts[terms + 1].tolist()) if a < b]
-        if not lists:
+        starts = self._starts[terms]
+        sizes = self._starts[terms + 1] - starts
+        starts, sizes = starts[sizes > 0], sizes[sizes > 0]
+        if not len(sizes):
             return np.zeros(self._size)
-        return np.bincount(np.concatenate([self._doc[part] for part in lists]),
-                           np.concatenate([self._weight[part] for part in lists]), self._size)
+        # Places of all postings in one array: steps of one, and a jump to each next list.
+        steps = np.ones(sizes.sum(), np.int64)
+        steps[0] = starts[0]
+        steps[np.cumsum(sizes)[:-1]] = starts[1:] - starts[:-1] - sizes[:-1] + 1
+        at = np.cumsum(steps)
+        return np.bincount(self._doc[at], self._weight[at], self._size)
 
 
 class Packer:
