@@ -81,7 +81,10 @@ def anagram_signature(word: Column) -> Column:
 
 def remove_listed(tokens: Column, words: list[str]) -> Column:
     """Drop tokens equal to one of ``words``, keeping order and repeats (unlike array_except)."""
-    listed = F.array(*[F.lit(w) for w in sorted(set(words))]) if words else None
-    if listed is None:
-        return tokens
-    return F.filter(tokens, lambda t: ~F.array_contains(listed, t))
+    return F.filter(tokens, lambda t: ~t.isin(sorted(set(words)))) if words else tokens
+
+
+def url_host(url: Column) -> Column:
+    """The host of a URL, lower-cased: what stands between the first '://' and the next '/', '?',
+    '#' or ':'. Empty if there is none."""
+    return ascii_lower(F.regexp_extract(url, "(?s)^.*?://([^/?#:]*)", 1))

@@ -5,17 +5,26 @@ algorithm here persists its edge list once, partitioned by source vertex, and cu
 each round with a reliable checkpoint in the session's shared checkpoint folder, so plans stay
 small and a lost executor never forces a replay of earlier rounds. Frontiers are never forced
 into a broadcast: hubs can make them large, and adaptive execution broadcasts them when small.
+
+The edges of a hub are cut into pieces of bounded size that lie in different partitions
+(``Adjacency``). What is sent along them is repeated once for each piece.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import joined_path
 from ..session import checkpoint_root, partitions_for
 
+#: Edges of one vertex that lie together at most, about. A graph of n edges has at most
+#: n / PIECE_EDGES vertices with more, which bounds every broadcast of them.
+PIECE_EDGES = 1_000_000
+
 
 def _partitions(follows: DataFrame) -> int:
     """Partitions for edge-sized data: sized to the edge count (see ``partitions_for``)."""
@@ -45,13 +54,56 @@ def all_vertices(follows: DataFrame) -> DataFrame:
             .union(follows.select(F.col("follower_id").alias("vertex"))).distinct())
 
 
-def persisted_edges(follows: DataFrame) -> DataFrame:
-    """Directed edges hash-partitioned by source and cached, so that repeated joins on the
-    source shuffle only the other side. A lost cache block is recomputed from the table."""
-    edges = (directed_edges(follows).repartition(_partitions(follows), "src")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    edges.count()
-    return edges
+def hubs(edges: DataFrame, column: str, limit: int) -> DataFrame:
+    """(vertex, pieces) of the vertices that stand in ``column`` of more than ``limit`` edges."""
+    rows = F.count(F.lit(1))
+    return _cut(edges.groupBy(F.col(column).alias("vertex")).agg(
+        F.ceil(rows / limit).cast("int").alias("pieces")).where("pieces > 1"))
+
+
+def _piece_of(value: str, pieces: str) -> F.Column:
+    """The piece, from 0, that an edge to ``value`` belongs to."""
+    return F.coalesce(F.pmod(F.xxhash64(value), F.col(pieces)), F.lit(0)).cast("int")
+
+
+def _all_pieces(pieces: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(pieces, F.lit(1)) - 1))
+
+
+class Adjacency(NamedTuple):
+    """Edges (src, piece, dst, ...), cached and partitioned by (src, piece), and the hubs."""
+    edges: DataFrame
+    hubs: DataFrame | None
+
+    @classmethod
+    def of(cls, edges: DataFrame, partitions: int, limit: int | None = None) -> Adjacency:
+        """Cache ``edges`` (src, dst, ...); a lost cache block is recomputed from its table."""
+        large = hubs(edges, "src", limit or PIECE_EDGES)
+        if large.isEmpty():
+            placed, large = edges.withColumn("piece", F.lit(0)), None
+        else:
+            placed = (edges.join(F.broadcast(large.withColumnRenamed("vertex", "src")), "src", "left")
+                      .withColumn("piece", _piece_of("dst", "pieces")).drop("pieces"))
+        placed = placed.repartition(partitions, "src", "piece").persist(StorageLevel.MEMORY_AND_DISK)
+        placed.count()
+        return cls(placed, large)
+
+    def leaving(self, rows: DataFrame) -> DataFrame:
+        """Every row of ``rows`` (vertex, ...) with each edge that leaves its vertex."""
+        if self.hubs is None:
+            rows = rows.withColumn("piece", F.lit(0))
+        else:
+            rows = rows.join(F.broadcast(self.hubs), "vertex", "left").select(
+                *rows.columns, _all_pieces("pieces").alias("piece"))
+        return rows.withColumnRenamed("vertex", "src").join(self.edges, ["src", "piece"])
+
+    def release(self) -> None:
+        self.edges.unpersist()
+
+
+def persisted_edges(follows: DataFrame) -> Adjacency:
+    """The distinct edges by source, so that repeated joins shuffle only the other side."""
+    return Adjacency.of(directed_edges(follows), _partitions(follows))
 
 
 def degree_counts(follows: DataFrame) -> DataFrame:
@@ -80,35 +132,38 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bfs_levels(follows: DataFrame, source: int, max_hops: int | None = None) -> DataFrame:
-    """(vertex, hops) for every vertex reachable from ``source``; hops 0 for the source.
+def _levels(start: DataFrame, edges: Adjacency, max_hops: int | None = None) -> list[DataFrame]:
+    """The vertices of ``start``, those one edge further, and so on, each (vertex, hops).
 
     Each level is the distinct out-neighbours of the previous level that no earlier level
     holds; it is checkpointed once, and the visited set is the union of the levels."""
-    spark = follows.sparkSession
-    edges = persisted_edges(follows)
-    frontier = _cut(spark.createDataFrame([(source, 0)], "vertex BIGINT, hops INT"))
+    frontier = _cut(start.select("vertex", F.lit(0).alias("hops")))
     levels = [frontier]
-    hop = 0
-    while max_hops is None or hop < max_hops:
-        hop += 1
-        step = (frontier.join(edges, frontier["vertex"] == edges["src"])
-                .select(F.col("dst").alias("vertex")).distinct()
-                .join(_union_all(levels).select("vertex"), "vertex", "left_anti")
-                .withColumn("hops", F.lit(hop)))
-        frontier = _cut(step)
+    while max_hops is None or len(levels) <= max_hops:
+        frontier = _cut(edges.leaving(frontier.select("vertex"))
+                        .select(F.col("dst").alias("vertex")).distinct()
+                        .join(_union_all(levels).select("vertex"), "vertex", "left_anti")
+                        .withColumn("hops", F.lit(len(levels))))
         if frontier.isEmpty():
             break
         levels.append(frontier)
-    edges.unpersist()
-    return _union_all(levels).select("vertex", F.col("hops").cast("int").alias("hops"))
+    return levels
+
+
+def bfs_levels(follows: DataFrame, source: int, max_hops: int | None = None) -> DataFrame:
+    """(vertex, hops) for every vertex reachable from ``source``; hops 0 for the source."""
+    edges = persisted_edges(follows)
+    start = follows.sparkSession.createDataFrame([(source,)], "vertex BIGINT")
+    levels = _levels(start, edges, max_hops)
+    edges.release()
+    return _union_all(levels)
 
 
-def _expand_paths(frontier: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+def _expand_paths(frontier: DataFrame, edges: Adjacency, keys: list[str]) -> DataFrame:
     """Extend every (keys, vertex, path) by one edge; keep the smallest path per new vertex.
     All paths of one level have the same length, so the array minimum is the numerically
     smallest vertex sequence."""
-    return (frontier.join(edges, frontier["vertex"] == edges["src"])
+    return (edges.leaving(frontier)
             .select(*keys, F.col("dst").alias("vertex"),
                     F.array_append(F.col("path"), F.col("dst")).alias("path"))
             .groupBy(*keys, "vertex").agg(F.min("path").alias("path")))
@@ -142,7 +197,7 @@ def shortest_path(follows: DataFrame, source: int, target: int, max_hops: int |
         if not seen["n"]:
             break
         levels.append(frontier.select("vertex"))
-    edges.unpersist()
+    edges.release()
     return result
 
 
@@ -180,7 +235,7 @@ def shortest_paths_many(follows: DataFrame, pairs: DataFrame, max_hops: int | No
             break
         found.append(_cut(reached(frontier, hop)))
         levels.append(frontier.select("source", "vertex"))
-    edges.unpersist()
+    edges.release()
     return _union_all(found).select("source", "target", F.col("hops").cast("int").alias("hops"),
                       joined_path(F.col("path")).alias("path"))
 
@@ -239,9 +294,8 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     spark = follows.sparkSession
     edges = directed_edges(follows)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = (edges.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .repartition(_partitions(follows), "src").persist(StorageLevel.MEMORY_AND_DISK))
+    weighted = Adjacency.of(edges.join(out_deg, "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("out")).alias("w")), _partitions(follows))
     vertices = all_vertices(follows)
     n = vertices.count()
     state = _cut(vertices.join(out_deg.withColumnRenamed("src", "vertex"), "vertex", "left")
@@ -250,8 +304,7 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        flow = (state.where(~F.col("dangling"))
-                .join(weighted, F.col("vertex") == F.col("src"))
+        flow = (weighted.leaving(state.where(~F.col("dangling")).select("vertex", "rank"))
                 .groupBy(F.col("dst").alias("vertex"))
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
         spread_mass = base + damping * dangling_mass / n
@@ -264,9 +317,11 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm")).first()
         dangling_mass = stats["dm"] or 0.0
         state = state.select("vertex", "rank", "dangling")
-        if stats["change"] is not None and stats["change"] < tol:
+        if stats["change"] is None or stats["change"] < tol:
             break
-    weighted.unpersist()
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} iterations")
+    weighted.release()
     return state.select("vertex", "rank")
 
 
@@ -293,3 +348,116 @@ def two_hop_reach(follows: DataFrame, lg_k: int = 12) -> DataFrame:
     return (own.join(second, "src", "left").join(selfish, "src", "left")
             .select(F.col("src").alias("vertex"),
                     F.greatest(estimate, F.lit(1)).cast("long").alias("reach_estimate")))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Without edges that lie on no cycle because nothing enters their source or nothing leaves
+    their target; repeated while it removes a tenth of the edges."""
+    n = edges.count()
+    while n:
+        entered = edges.select(F.col("dst").alias("src")).distinct()
+        left = edges.select(F.col("src").alias("dst")).distinct()
+        edges = _cut(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi")
+                     .select("src", "dst"))
+        before, n = n, edges.count()
+        if n > 0.9 * before:
+            break
+    return edges
+
+
+def _smallest_source(edges: Adjacency) -> DataFrame:
+    """(vertex, origin) with the smallest vertex from which each vertex can be reached, itself
+    included. Only vertices whose origin has changed tell their neighbours."""
+    ends = edges.edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    state = _cut(ends.select("vertex", F.col("vertex").alias("origin"), F.lit(True).alias("new")))
+    while not state.where("new").isEmpty():
+        told = (edges.leaving(state.where("new").select("vertex", "origin"))
+                .groupBy(F.col("dst").alias("vertex")).agg(F.min("origin").alias("other")))
+        state = _cut(state.join(told, "vertex", "left").select(
+            "vertex", F.least("origin", "other").alias("origin"),
+            F.coalesce(F.col("other") < F.col("origin"), F.lit(False)).alias("new")))
+    return state.select("vertex", "origin")
+
+
+def strongly_connected_components(follows: DataFrame) -> DataFrame:
+    """(vertex, component) with the smallest vertex of each strongly connected component.
+
+    Forward, every vertex learns the smallest vertex that reaches it. All members of a component
+    learn the same one, so edges between vertices with different ones lie in no component.
+    Backward along the remaining edges, whatever reaches such a smallest vertex forms its
+    component with it. The rest, without these, goes through the same steps again. Edges that lie
+    on no cycle are trimmed first; most vertices outside the largest component leave that way."""
+    partitions = _partitions(follows)
+    edges, found = _cut(directed_edges(follows)), []
+    while not (edges := _trimmed(edges)).isEmpty():
+        forward = Adjacency.of(edges, partitions)
+        origin = _smallest_source(forward)
+        inner = _cut(edges.join(origin.toDF("src", "_a"), "src").join(origin.toDF("dst", "_b"), "dst")
+                     .where("_a = _b").select("src", "dst"))
+        backward = Adjacency.of(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")),
+                                partitions)
+        members = _union_all(_levels(origin.where("vertex = origin"), backward)).select("vertex")
+        found.append(_cut(members.join(origin, "vertex")))
+        edges = _cut(inner.join(members.withColumnRenamed("vertex", "src"), "src", "left_anti")
+                     .select("src", "dst"))
+        forward.release()
+        backward.release()
+    vertices = all_vertices(follows)
+    if not found:
+        return vertices.withColumn("component", F.col("vertex"))
+    return vertices.join(_union_all(found), "vertex", "left").select(
+        "vertex", F.coalesce("origin", "vertex").alias("component"))
+
+
+def triangle_counts(follows: DataFrame) -> DataFrame:
+    """(vertex, degree, triangles, clustering) of every vertex with a neighbour; direction,
+    repeats and self-loops do not count.
+
+    Each link points from its end with fewer neighbours to the one with more (ties by id). Then no
+    vertex has more than sqrt(2 * links) links that leave it, so the pairs of these stay few even
+    where a vertex has a third of all links. A pair that is a link itself closes a triangle."""
+    links = _cut(follows.where(F.col("user_id") != F.col("follower_id"))
+                 .select(F.least("user_id", "follower_id").alias("a"),
+                         F.greatest("user_id", "follower_id").alias("b")).distinct())
+    degrees = _cut(links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex")
+                   .agg(F.count(F.lit(1)).alias("degree")))
+    ends = (links.join(degrees.toDF("a", "_a"), "a").join(degrees.toDF("b", "_b"), "b")
+            .select(F.struct(F.col("_a").alias("degree"), F.col("a").alias("id")).alias("x"),
+                    F.struct(F.col("_b").alias("degree"), F.col("b").alias("id")).alias("y")))
+    aimed = _cut(ends.select(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high")))
+    corners = (aimed.withColumnRenamed("high", "second")
+               .join(aimed.withColumnRenamed("high", "third"), "low").where("second < third"))
+    closed = corners.join(aimed.toDF("second", "third"), ["second", "third"])
+    counts = (closed.select(F.explode(F.array("low.id", "second.id", "third.id")).alias("vertex"))
+              .groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles")))
+    pairs = F.col("degree") * (F.col("degree") - 1)
+    return (degrees.join(counts, "vertex", "left")
+            .select("vertex", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+            .withColumn("clustering", F.try_divide(2 * F.col("triangles"), pairs)))
+
+
+def follow_suggestions(follows: DataFrame, k: int = 10, limit: int = PIECE_EDGES) -> DataFrame:
+    """(vertex, rank, suggestion, common): for every vertex the ``k`` others, not followed yet, that
+    most of those it follows do follow; ties by id.
+
+    All two-step paths are counted, none is sampled. An account in the middle of very many of them
+    has the edges that reach it and those that leave it cut into pieces, and each piece of the one
+    meets each piece of the other in a task of its own. Counts are summed before they are ranked,
+    and only the best ``k`` of each task are shuffled for the ranking."""
+    edges = _cut(directed_edges(follows))
+    reached, leaving = hubs(edges, "dst", limit), hubs(edges, "src", limit)
+    cells = _cut(reached.withColumnRenamed("pieces", "_in").join(
+        leaving.withColumnRenamed("pieces", "_out"), "vertex", "full"))
+
+    def dealt(middle: str, end: str, name: str, own: str, other: str) -> DataFrame:
+        rows = edges.select(F.col(middle).alias("vertex"), F.col(end).alias(name))
+        return rows.join(F.broadcast(cells), "vertex", "left").select(
+            "vertex", name, _piece_of(name, own).alias(own), _all_pieces(other).alias(other))
+
+    paths = dealt("dst", "src", "a", "_in", "_out").join(
+        dealt("src", "dst", "c", "_out", "_in"), ["vertex", "_in", "_out"]).where("a != c")
+    common = paths.groupBy("a", "c").agg(F.count(F.lit(1)).alias("common"))
+    new = common.join(edges.toDF("a", "c"), ["a", "c"], "left_anti")
+    best = Window.partitionBy("a").orderBy(F.desc("common"), F.asc("c"))
+    return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("a").alias("vertex"), "rank", F.col("c").alias("suggestion"), "common"))

@@ -57,7 +57,8 @@ def reduce_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], p
                   | None = None) -> DataFrame:
     """Call ``fn(group)`` once per key group; it returns the group's output rows.
 
-    A whole group is handed to Python at once, so it must fit in memory. When the reduction is
+    A whole group is handed to Python at once, so it must fit in memory; ``stream_groups`` has no
+    such limit. When the reduction is
     associative, pass ``combine``, a function whose result has the columns of its input. Each task
     then combines its rows batch by batch before anything is shuffled, and ``fn`` sees only a few
     rows per key and task, whatever share of all rows the key holds."""
@@ -78,3 +79,17 @@ def reduce_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], p
         if held:
             yield pd.concat(held)
     return df.mapInPandas(combined, df.schema).groupBy(*keys).applyInPandas(fn, out_schema)
+
+
+def stream_groups(df: DataFrame, keys: list[str],
+                  fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
+                  schema: str | T.StructType) -> DataFrame:
+    """Call ``fn(key, batches)`` once per key group; it yields the group's output batches.
+
+    This is the shape of a streaming reducer script: the rows of a group arrive batch by batch, in
+    no particular order, and ``fn`` keeps only what it needs of them. A group of any size thus takes
+    the memory of one batch, though one task reads it all; where partial results can be merged,
+    ``reduce_groups`` with a combiner spreads the work as well."""
+    def run(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(key, batches)
+    return df.groupBy(*keys).applyInPandas(run, _schema(schema))

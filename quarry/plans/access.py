@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import url_host
 from ..functions.time import ntz_hour_as_utc_instant, ntz_seconds, utc_instant_as_ntz
-from ..operators.timeline import prior_running_max, sessionize
+from ..operators.timeline import prior_running_max, session_transitions, sessionize
 from ..session import output_dir
 from ..sources.access_logs import parse_log_lines, parses, read_access_logs
 from ..sources.tables import LOG_COLUMNS, SCHEMAS, read_table
@@ -172,6 +173,38 @@ GROUP BY ip, sid
 """
 
 
+def host_transitions_of(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """How often visitors go from one host to the next within a visit, and in how many visits.
+    Identical lines count once; requests without a host are passed over."""
+    parsed = parse_log_lines(lines.dropDuplicates(["line"]), keep=(), with_time=True)
+    requests = (parsed.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+                .select("ip", "ts", "http_", url_host(F.col("http_")).alias("host")))
+    return session_transitions(requests, "ip", "ts", "host", "http_", gap_seconds).toDF(
+        "from_host", "to_host", "transitions", "sessions")
+
+
+def host_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_transitions_of(read_table(spark, data_dir, "access_lines", spread_by="line_id"))
+
+
+HOST_TRANSITIONS_SQL = f"""
+WITH k AS (SELECT DISTINCT line, ip, ts, http_ FROM ({SQL_PARSED_LINES})
+           WHERE ip IS NOT NULL AND ts IS NOT NULL),
+     g AS (SELECT ip, ts, http_, CASE WHEN date_diff('second', lag(ts) OVER (PARTITION BY ip ORDER BY
+                  ts, http_), ts) <= 1800 THEN 0 ELSE 1 END AS new FROM k),
+     s AS (SELECT ip, ts, http_, sum(new) OVER (PARTITION BY ip ORDER BY ts, http_
+                                                ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+     h AS (SELECT ip, sid, ts, http_,
+                  translate(regexp_extract(http_, '(?s)^.*?://([^/?#:]*)', 1),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host FROM s),
+     t AS (SELECT ip, sid, host, lead(host) OVER (PARTITION BY ip, sid ORDER BY ts, http_) AS next
+           FROM h WHERE host <> '')
+SELECT host AS from_host, next AS to_host, count(*) AS transitions,
+       count(DISTINCT ip || ' ' || CAST(sid AS VARCHAR)) AS sessions
+FROM t WHERE next IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def build_log_warehouse(spark: SparkSession, paths: dict[str, str], out: str,
                         preview: int = 10) -> dict[str, DataFrame]:
     """Build the warehouse from raw text files: ``paths`` names the text files (or folders) of

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.formatting import bigram_text, word_count_list
 from ..functions.text import (adjacent_pairs, alnum_tokens, alpha_tokens, anagram_signature,
                               letter_words, non_empty_pairs, remove_listed)
-from ..operators.ranking import top_k, top_n_per_group
-from ..session import checkpoint_root, output_dir
+from ..operators.ranking import number_within_groups, top_k, top_n_per_group
+from ..session import checkpoint_root, output_dir, stored
 from ..sources.tables import read_table
 from ..sources.text import split_article_lines as split_lines
 
@@ -358,3 +358,72 @@ sg AS (SELECT array_to_string(list_sort(string_split(word, '')), '') AS signatur
 cl AS (SELECT signature, count(*) AS words, sum(cnt) AS total FROM sg GROUP BY signature)
 SELECT words, count(*) AS classes, CAST(sum(total) AS BIGINT) AS occurrences FROM cl GROUP BY words
 """
+
+
+# --- words by article --------------------------------------------------------------------------
+
+def postings_of(arts: DataFrame) -> DataFrame:
+    """(word, line_id, cnt): how often each word occurs in each article. An article is one row, so
+    nearly all of the counting is done before the shuffle."""
+    return (arts.select("line_id", F.explode(letter_words(F.col("text"))).alias("word"))
+            .groupBy("word", "line_id").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def inverted_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """For every word the articles that hold it, numbered by occurrences, then by line.
+
+    The index is also written to ``out`` as tab-separated lines. They are sorted by word and place
+    across all files, in the order of the file names. A word that every article holds is numbered
+    and written by many tasks."""
+    order = [F.desc("cnt"), F.asc("line_id")]
+    index = stored(number_within_groups(postings_of(articles(spark, data_dir)), ["word"], order)
+                   .select("word", "pos", "line_id", "cnt"), "inverted-index")
+    (index.repartitionByRange("word", "pos").sortWithinPartitions("word", "pos")
+     .select(F.concat_ws("\t", "word", "pos", "line_id", "cnt"))
+     .write.mode("overwrite").text(out or output_dir(spark, "inverted-index-text")))
+    return index
+
+
+_SQL_POSTINGS = """
+o AS (SELECT line_id, lower(unnest(regexp_extract_all(text, '[A-Za-z]+'))) AS word FROM a),
+p AS (SELECT word, line_id, count(*) AS cnt FROM o GROUP BY word, line_id)"""
+
+INVERTED_INDEX_SQL = f"""
+WITH {_SQL_ARTICLES}, {_SQL_POSTINGS}
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY cnt DESC, line_id) AS pos, line_id, cnt
+FROM p
+"""
+
+
+def article_keywords_of(arts: DataFrame, k: int = 10, common: int = 10_000) -> DataFrame:
+    """(line_id, rank, word, score): the ``k`` words that best mark out each article, by occurrences
+    times the logarithm of how rare the word is among articles; ties by word.
+
+    Words in very many articles would make hot keys of a join. Those with more than one in
+    ``common`` of all postings are fewer than ``common`` words, so their counts are broadcast;
+    only the other words are joined by shuffling."""
+    postings = stored(postings_of(arts), "postings")
+    words = stored(postings.groupBy("word").agg(F.count(F.lit(1)).alias("_articles")), "words")
+    limit = (words.agg(F.sum("_articles")).first()[0] or 0) / common
+    often = F.broadcast(words.where(F.col("_articles") > limit))
+    rest = postings.join(often, "word", "left_anti").join(
+        words.where(F.col("_articles") <= limit), "word")
+    both = postings.join(often, "word").union(rest)
+    score = F.round(F.col("cnt") * F.ln(F.lit(arts.count()) / F.col("_articles")), 6)
+    scored = both.select("line_id", "word", score.alias("score"))
+    return top_n_per_group(scored, ["line_id"], [F.desc("score"), F.asc("word")], k).select(
+        "line_id", "rank", "word", "score")
+
+
+def article_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return article_keywords_of(articles(spark, data_dir), k)
+
+
+ARTICLE_KEYWORDS_SQL = f"""
+WITH {_SQL_ARTICLES}, {_SQL_POSTINGS},
+d AS (SELECT word, count(*) AS articles FROM p GROUP BY word),
+s AS (SELECT line_id, word, round(cnt * ln((SELECT count(*) FROM a) / articles), 6) AS score
+      FROM p JOIN d USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS rank FROM s)
+SELECT line_id, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 10
+"""

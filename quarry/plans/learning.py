@@ -82,8 +82,20 @@ def predict_sex_of(visitors: DataFrame, weblog: DataFrame, holdout: float = 0.2,
                 .withColumn("_held", unit_uniform(seeded_hash(seed, F.col("ip"))) < holdout))
     train = labelled.where(~F.col("_held"))
     test = labelled.where(F.col("_held"))
-    model = _model_stages().fit(train)
-    scored = model.transform(test).select("label", "prediction")
+    men = train.agg(F.avg("label")).first()[0]
+    if men in (None, 0.0, 1.0):
+        # Nothing tells the two apart: everyone gets the share of men, or 0.5 if none is known.
+        share = 0.5 if men is None else men
+
+        def with_p_male(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("p_male", F.lit(share))
+    else:
+        model = _model_stages().fit(train)
+
+        def with_p_male(rows: DataFrame) -> DataFrame:
+            return model.transform(rows).withColumn("p_male", vector_to_array("probability")[1])
+    scored = with_p_male(test).select("label", (F.col("p_male") >= 0.5).cast("double")
+                                      .alias("prediction"))
     stats = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
                        F.avg("label").alias("male_share"), F.count(F.lit(1)).alias("n")).first()
     male = stats["male_share"]
@@ -91,10 +103,8 @@ def predict_sex_of(visitors: DataFrame, weblog: DataFrame, holdout: float = 0.2,
     report = {"heldout_accuracy": stats["acc"], "heldout_majority_share": majority,
               "heldout_rows": stats["n"]}
     unlabelled = feats.where(F.size("sexes") == 0)
-    p_male = vector_to_array(F.col("probability"))[1]
-    predictions = model.transform(unlabelled).select(
-        "ip", F.when(p_male >= 0.5, "male").otherwise("female").alias("sex"),
-        p_male.alias("p_male"))
+    predictions = with_p_male(unlabelled).select(
+        "ip", F.when(F.col("p_male") >= 0.5, "male").otherwise("female").alias("sex"), "p_male")
     return predictions, report
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import delimited_line
 from ..functions.projection import project_once
-from ..functions.text import ascii_lower, strip_ws
+from ..functions.text import strip_ws, url_host
 from ..operators.enrich import (enrich_logs_left, log_hits_per_ip, region_rows_per_ip,
                                 sex_visits, visitor_rows_per_ip)
 from ..operators.ranking import sample_rows, top_k, top_n_per_group
@@ -234,16 +234,12 @@ WITH c AS (SELECT date_, http_, count(*) AS hits FROM weblog
 SELECT * FROM r WHERE rank <= 10
 """
 
-_HOST = "(?s)^.*?://([^/?#:]*)"
-
-
 def url_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per URL host (between the first '://' and the next '/', '?', '#' or
     ':'), hosts compared case-insensitively."""
     (weblog,) = _tables(spark, data_dir, "weblog")
-    host = ascii_lower(F.regexp_extract(F.col("http_"), _HOST, 1))
     hosts = project_once(weblog.where(F.col("http_").contains("://")), ["size_"],
-                         {"host": host})
+                         {"host": url_host(F.col("http_"))})
     return (hosts.where(F.col("host") != "")
             .groupBy("host").agg(F.count(F.lit(1)).alias("hits"),
                                  F.sum("size_").cast("long").alias("bytes")))
