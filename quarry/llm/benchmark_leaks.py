@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .store import read_documents, texts_of
+from .store import filtered, read_documents, texts_of
 from .words import PUNCTUATION, distinct, hash_words
 
 #: Words of a passage, and the distance between the starts of two passages.
@@ -327,6 +327,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return texts.mapInArrow(search, schema)
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``benchmark_leaks`` finds no item."""
+    items = _benchmark_items(benchmark)
+    if not items:
+        return docs
+    query = docs.sparkSession.sparkContext.broadcast(_prepare(texts_of(docs), items))
+
+    def clean(texts: list[str | None]) -> list[bool]:
+        found = {text + part for part in range(0, len(texts), ROWS)
+                 for text, *_ in _search(texts[part:part + ROWS], query.value)}
+        return [i not in found for i in range(len(texts))]
+    return filtered(docs, clean)
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
 

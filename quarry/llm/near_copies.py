@@ -268,6 +268,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are alone, and one of each group of near
+    copies: the one that a hash of id and text picks, so rows with null and shared ids are judged
+    like all others. Rows that repeat both id and text stay or go together. Only the hashes of the
+    rows that go are joined to the texts."""
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    groups = near_copies(docs.select(key.alias("doc_id"), "text"))
+    others = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+                    .distinct(), "near-copies")
+    return docs.join(others, key == F.col("_key"), "left_anti")
+
+
 def near_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies(read_documents(spark, data_dir))

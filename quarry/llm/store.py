@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,18 @@ def restricted(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFra
     ids = stored(ids.toDF(column).distinct(), "ids")
     few = ids.count() <= BROADCAST_IDS
     return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
+
+
+#: Texts that ``filtered`` decides on at once.
+SLICE_ROWS = 1000
+
+
+def filtered(docs: DataFrame, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts ``keep`` accepts. Each row is judged
+    where it is read, so nothing is joined or shuffled, whatever its id."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                yield rows.filter(pa.array(keep(rows.column("text").to_pylist()), pa.bool_()))
+    return docs.mapInArrow(judge, docs.schema)

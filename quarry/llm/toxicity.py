@@ -18,7 +18,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .store import read_documents, stored, texts_of
+from .store import filtered, read_documents, stored, texts_of
 from .words import PUNCTUATION, distinct, hash_words
 
 #: Labelled rows that the model is fitted on at most, chosen by a hash of their id.
@@ -116,6 +116,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts_of(docs).mapInArrow(scored, f"doc_id {kind}, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
+    return filtered(docs, lambda texts: [model.score(words) < threshold for words in
+                                         hash_words(texts, PUNCTUATION, STEMS)])
+
+
 def fold() -> F.Column:
     """A fixed fifth of the documents, 0 to 4, by their id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5
