@@ -8,25 +8,18 @@ Parquet into the session's shared checkpoint folder and reads it back for the ne
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.llm.benchmark_leaks import benchmark_leaks, read_benchmark
+from quarry.llm.benchmark_leaks import read_benchmark, without_leaks
 from quarry.llm.byte_tokens import encode_documents, ranks_path
 from quarry.llm.exact_copies import without_copies
-from quarry.llm.near_copies import near_copies
+from quarry.llm.near_copies import without_near_copies
 from quarry.llm.store import read_documents, stored
-from quarry.llm.toxicity import fit_toxicity, read_labels, score_toxicity
-
-
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id is not in ``ids``, with the columns in their order."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+from quarry.llm.toxicity import fit_toxicity, read_labels, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity below 0.5, by a model of all labelled documents."""
-    scores = score_toxicity(docs, fit_toxicity(docs, read_labels(spark, data_dir)))
-    return _without(docs, scores.where("score >= 0.5"))
+    return without_toxic(docs, fit_toxicity(docs, read_labels(spark, data_dir)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,13 +28,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return _without(docs, near_copies(docs).where(F.col("doc_id") != F.col("component_id")))
+    """One document of each group of near copies."""
+    return without_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return _without(docs, benchmark_leaks(docs, read_benchmark(spark, data_dir)))
+    return without_leaks(docs, read_benchmark(spark, data_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
