@@ -18,6 +18,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bounds of the tables that a worker keeps between texts. Full word tables take no more words
 #: (frequent words come early), a full table of states starts again empty.
 MAX_STATES = 150_000
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
+MAX_PIECES = 200_000
 MAX_PAIRS = 400_000
 #: Rows that a worker turns into Python objects at once; Spark hands it 10,000 by default.
 SLICE_ROWS = 500
@@ -119,7 +121,7 @@ class Transducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that all paths agree on after one more byte."""
-        paths = []
+        paths, ended = [], False
         follow, ends, apart = self._next, self._ends, self._apart
         for last, node, pending in self._states[state]:
             node = follow.get(node << 8 | byte)
@@ -127,15 +129,18 @@ class Transducer:
                 continue
             if node in self._inner:
                 paths.append((last, node, pending))
-            token = ends.get(node)
+            # Only one path of whole tokens leads here; once it is found, no other can end.
+            token = None if ended else ends.get(node)
             if token is not None:
                 free = last < 0 or apart.get(last << 32 | token)
                 if free or free is None and self._stay_apart(last, token):
                     paths.append((token, 0, (*pending, token)))
+                    ended = True
         sure = paths[0][2]
-        for path in paths:
-            while path[2][:len(sure)] != sure:
-                sure = sure[:-1]
+        if sure:
+            for path in paths:
+                while path[2][:len(sure)] != sure:
+                    sure = sure[:-1]
         key = tuple([(last, node, pending[len(sure):]) for last, node, pending in paths]
                     if sure else paths)
         number = self._numbers.get(key)
@@ -167,7 +172,7 @@ class Transducer:
             ids = known.get(piece)
             if ids is None:
                 ids = array("i", self.encode_piece(piece.encode())).tobytes()
-                if len(known) < MAX_WORDS and len(piece) < 64:
+                if len(known) < MAX_PIECES and len(piece) < 64:
                     known[piece] = ids
             found.append(ids)
         return b"".join(found)
@@ -183,12 +188,27 @@ class Transducer:
         start = 0  # of words not yet encoded; the first word has no space before it
         out = []
         solid = _solid().fullmatch
-        for i in [i for i, ids in enumerate(found) if ids is None and i]:
-            if solid(words[i]):
-                ids = found[i] = self._encode_split(" " + words[i])
-                if len(known) < MAX_WORDS and len(words[i]) < 64:
-                    known[words[i]] = ids
-        odd = [i for i, ids in enumerate(found) if ids is None or not i]
+        odd = [0]
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            # Letters are one piece with the space before them, and so are marks after them.
+            if not i:
+                continue
+            word = words[i]
+            letters = word.rstrip(".,;:!?")
+            if letters.isalpha():
+                ids = known.get(letters) or array(
+                    "i", self.encode_piece(f" {letters}".encode())).tobytes()
+                if len(letters) < len(word):
+                    marks = word[len(letters):]
+                    ids += self._pieces.get(marks) or self._encode_split(marks)
+            elif solid(word):
+                ids = self._encode_split(" " + word)
+            else:
+                odd.append(i)
+                continue
+            found[i] = ids
+            if len(known) < MAX_WORDS and len(word) < 64:
+                known[word] = ids
         for i in odd:
             if i < start:
                 continue
@@ -234,6 +254,14 @@ def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[st
     yield state.decode(b"", final=True)
 
 
+def by_rank(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of every token, at the place of its rank."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 def ranks_path(folder: str | None = None) -> str:
     """The rank file in ``folder``, which defaults to the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -273,9 +301,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str, block: int = 65_536) -
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks.value.values()) + 1)
-        for token, rank in ranks.value.items():
-            tokens[rank] = token
+        tokens = by_rank(ranks.value)
         for batch in _slices(batches):
             texts = []
             for row in batch.column("ids"):
@@ -291,11 +317,43 @@ def decode_documents(encoded: DataFrame, ranks_file: str, block: int = 65_536) -
         decode, f"doc_id {kind}, ids array<int>, text string")
 
 
+def token_digests(docs: DataFrame, ranks_file: str, block: int = 65_536) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs`` (doc_id, text): the
+    SHA-256 of its ids in decimal, joined by commas, and of the text that they decode to.
+
+    Texts are encoded, decoded again and digested in one pass, so ids never leave the worker."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    name = hash(ranks_file)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, tokens = _transducer(ranks.value, name), by_rank(ranks.value)
+        decimals = list(map(str, range(len(tokens))))
+        for batch in _slices(batches):
+            rows = []
+            gc.disable()
+            try:
+                for text in batch.column("text").to_pylist():
+                    ids = codec.encode(text)
+                    decoded = sha256()
+                    for part in decode_stream(
+                            (ids[i:i + block] for i in range(0, len(ids), block)), tokens):
+                        decoded.update(part.encode())
+                    listed = ",".join(map(decimals.__getitem__, ids.tolist()))
+                    rows.append((len(ids), sha256(listed.encode()).hexdigest(), decoded.hexdigest()))
+            finally:
+                gc.enable()
+            columns = list(zip(*rows)) or [[]] * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(columns[0], pa.int64()),
+                 pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts_of(docs).mapInArrow(
+        digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def byte_tokens_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, a digest of its ids, and a digest of the text that the ids
     decode to, which equals the digest of the original text."""
-    path = ranks_path()
-    decoded = decode_documents(encode_documents(read_documents(spark, data_dir), path), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    return token_digests(read_documents(spark, data_dir), ranks_path())

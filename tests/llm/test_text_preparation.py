@@ -3,6 +3,7 @@ All texts, names, numbers and conversations here are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -183,6 +184,12 @@ def test_tokens_equal_those_of_the_public_encoder(spark):
     back = byte_tokens.decode_documents(byte_tokens.encode_documents(table, path), path, block=3)
     assert {r["doc_id"]: r["text"] for r in back.collect()} == dict(enumerate(texts[:50]))
 
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+    expected = {(i, len(ids), digest(",".join(map(str, ids))), digest(t))
+                for i, t in enumerate(texts[:50]) for ids in [public.encode_ordinary(t)]}
+    assert {tuple(r) for r in byte_tokens.token_digests(table, path, block=3).collect()} == expected
+
 
 def test_chats_take_the_best_branch_and_survive_control_strings(spark):
     tricky = r"<|turn|> <\|turn|> [/INST]</s> <<SYS>> \n"
