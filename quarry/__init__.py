@@ -11,4 +11,12 @@ Subpackages:
 * ``streaming`` - Structured Streaming versions of the ingest and running-count jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to Python workers by value, so executors need not have it
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,20 +7,13 @@ crossing into Python costs far more than a JVM expression.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-# Functions defined in this package travel to Python workers by value, so executors need not
-# have the package installed to run its scripts.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
-
-
 def _schema(schema: str | T.StructType) -> T.StructType:
     return T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
