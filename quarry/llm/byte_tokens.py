@@ -51,10 +51,81 @@ def read_ranks(path: str) -> dict[bytes, int]:
                 for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class Transducer:
+class WordTables:
+    """Encodes whole texts piece by piece and remembers frequent words. A worker unpickles a
+    broadcast encoder once, so what it has learnt serves all later tasks too."""
+
+    def __init__(self) -> None:
+        self._pieces: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+
+    def encode_piece(self, piece: bytes) -> list[int]:
+        """The ids of one match of the split pattern."""
+        raise NotImplementedError
+
+    def _encode_split(self, text: str) -> bytes:
+        """Packed ids of a text whose ends are also ends of matches of the split pattern."""
+        known, found = self._pieces, []
+        for piece in _pattern().findall(text):
+            ids = known.get(piece)
+            if ids is None:
+                ids = array("i", self.encode_piece(piece.encode())).tobytes()
+                if len(known) < MAX_PIECES and len(piece) < 64:
+                    known[piece] = ids
+            found.append(ids)
+        return b"".join(found)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text: each match of the split pattern is encoded by itself.
+
+        A single space between two other characters always begins a match. So words between
+        such spaces are independent, and each different one is split and encoded only once."""
+        known = self._words
+        words = text.split(" ")
+        found = list(map(known.get, words))
+        start = 0  # of words not yet encoded; the first word has no space before it
+        out = []
+        solid = _solid().fullmatch
+        odd = [0]
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            # Letters are one piece with the space before them, and so are marks after them.
+            if not i:
+                continue
+            word = words[i]
+            letters = word.rstrip(".,;:!?")
+            if letters.isalpha():
+                ids = known.get(letters) or array(
+                    "i", self.encode_piece(f" {letters}".encode())).tobytes()
+                if len(letters) < len(word):
+                    marks = word[len(letters):]
+                    ids += self._pieces.get(marks) or self._encode_split(marks)
+            elif solid(word):
+                ids = self._encode_split(" " + word)
+            else:
+                odd.append(i)
+                continue
+            found[i] = ids
+            if len(known) < MAX_WORDS and len(word) < 64:
+                known[word] = ids
+        for i in odd:
+            if i < start:
+                continue
+            begin = max(start, i - 1)
+            end = i + 1
+            while end < len(words) and (found[end] is None or found[end - 1] is None):
+                end += 1
+            out += found[start:begin]
+            out.append(self._encode_split(" " * (begin > 0) + " ".join(words[begin:end])))
+            start = end
+        out += found[start:]
+        return np.frombuffer(b"".join(out), np.int32)
+
+
+class Transducer(WordTables):
     """Encodes pieces of text by merge ranks; ids are ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._next: dict[int, int] = {}
@@ -68,8 +139,6 @@ class Transducer:
         self._right: dict[int, list[int]] = {}
         self._left: dict[int, list[int]] = {}
         self._apart: dict[int, bool] = {}
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -165,63 +234,6 @@ class Transducer:
                 out += move[1]
         return [*out, *next(pending for _, node, pending in self._states[state] if not node)]
 
-    def _encode_split(self, text: str) -> bytes:
-        """Packed ids of a text whose ends are also ends of matches of the split pattern."""
-        known, found = self._pieces, []
-        for piece in _pattern().findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("i", self.encode_piece(piece.encode())).tobytes()
-                if len(known) < MAX_PIECES and len(piece) < 64:
-                    known[piece] = ids
-            found.append(ids)
-        return b"".join(found)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text: each match of the split pattern is encoded by itself.
-
-        A single space between two other characters always begins a match. So words between
-        such spaces are independent, and each different one is split and encoded only once."""
-        known = self._words
-        words = text.split(" ")
-        found = list(map(known.get, words))
-        start = 0  # of words not yet encoded; the first word has no space before it
-        out = []
-        solid = _solid().fullmatch
-        odd = [0]
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            # Letters are one piece with the space before them, and so are marks after them.
-            if not i:
-                continue
-            word = words[i]
-            letters = word.rstrip(".,;:!?")
-            if letters.isalpha():
-                ids = known.get(letters) or array(
-                    "i", self.encode_piece(f" {letters}".encode())).tobytes()
-                if len(letters) < len(word):
-                    marks = word[len(letters):]
-                    ids += self._pieces.get(marks) or self._encode_split(marks)
-            elif solid(word):
-                ids = self._encode_split(" " + word)
-            else:
-                odd.append(i)
-                continue
-            found[i] = ids
-            if len(known) < MAX_WORDS and len(word) < 64:
-                known[word] = ids
-        for i in odd:
-            if i < start:
-                continue
-            begin = max(start, i - 1)
-            end = i + 1
-            while end < len(words) and (found[end] is None or found[end - 1] is None):
-                end += 1
-            out += found[start:begin]
-            out.append(self._encode_split(" " * (begin > 0) + " ".join(words[begin:end])))
-            start = end
-        out += found[start:]
-        return np.frombuffer(b"".join(out), np.int32)
-
 
 @cache
 def _pattern() -> regex.Pattern:
@@ -234,17 +246,6 @@ def _solid() -> regex.Pattern:
     return regex.compile(r"\S(?:.*\S)?", regex.DOTALL)
 
 
-_loaded: dict[int, Transducer] = {}
-
-
-def _transducer(ranks: dict[bytes, int], name: int) -> Transducer:
-    """One transducer per worker process, kept between tasks with its tables."""
-    if name not in _loaded:
-        _loaded.clear()
-        _loaded[name] = Transducer(ranks)
-    return _loaded[name]
-
-
 def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
     """Text of a stream of id blocks. A character whose bytes are split between tokens or blocks
     appears once it is complete; bytes that are no UTF-8 become U+FFFD."""
@@ -276,11 +277,10 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text). Empty and null texts have no ids;
     repeated rows are encoded as often as they occur."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))  # one file, ~1 MB
-    name = hash(ranks_file)
+    encoder = docs.sparkSession.sparkContext.broadcast(Transducer(read_ranks(ranks_file)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _transducer(ranks.value, name)
+        codec = encoder.value
         for batch in _slices(batches):
             gc.disable()  # the codec's tables are large and hold no cycles to look for
             try:
@@ -322,11 +322,10 @@ def token_digests(docs: DataFrame, ranks_file: str, block: int = 65_536) -> Data
     SHA-256 of its ids in decimal, joined by commas, and of the text that they decode to.
 
     Texts are encoded, decoded again and digested in one pass, so ids never leave the worker."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
-    name = hash(ranks_file)
+    encoder = docs.sparkSession.sparkContext.broadcast(Transducer(read_ranks(ranks_file)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, tokens = _transducer(ranks.value, name), by_rank(ranks.value)
+        codec, tokens = encoder.value, by_rank(encoder.value.ranks)
         decimals = list(map(str, range(len(tokens))))
         for batch in _slices(batches):
             rows = []

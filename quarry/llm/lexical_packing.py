@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,21 +64,21 @@ class Tokenizer:
         if _has_long_gap(text):
             self._patient = self._patient or Transducer(self._ranks)
             return self._patient.encode(text)
-        return np.array(self._fast.encode_ordinary(text), np.int64)
+        return np.frombuffer(array("I", self._fast.encode_ordinary(text)), np.uint32)
 
 
 def tokenized(docs: DataFrame, vocabulary: dict[bytes, int], end: int, width: str) -> DataFrame:
     """(doc_id, n, ids, likeness) of every row of ``docs``: the number of tokens with the end
     token, their ids as numbers of type ``width``, and the min-hash of the different ones."""
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file, ~1 MB
+    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary))
     order = mix(np.arange(1 << 17, dtype=np.uint64)).view(np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(ranks.value)
+        tokenizer, last = shared.value, np.array([end], width)
         for whole in batches:
             for start in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(start, SLICE_ROWS)
-                found = [np.append(tokenizer.encode(t), end).astype(width)
+                found = [np.append(tokenizer.encode(t).astype(width), last)
                          for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(map(len, found), pa.int64()),
