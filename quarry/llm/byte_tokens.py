@@ -34,10 +34,10 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Bounds of the tables that a worker keeps between texts. Full word tables take no more words
 #: (frequent words come early), a full table of states starts again empty.
-MAX_STATES = 150_000
-MAX_WORDS = 600_000
-MAX_PIECES = 200_000
-MAX_PAIRS = 400_000
+MAX_STATES = 50_000
+MAX_WORDS = 300_000
+MAX_PIECES = 100_000
+MAX_PAIRS = 200_000
 #: Rows that a worker turns into Python objects at once; Spark hands it 10,000 by default.
 SLICE_ROWS = 500
 
