@@ -15,9 +15,10 @@ order the shingles, so a fixed table of counters is enough, and no link depends
 
 Groups of copies never become all their pairs. Equal sets are one set. In each list, all sets are
 first compared with one pivot, the set made up most of shared shingles. Links then merge sets
-into components, and only pairs in one list but in different components are left to check. Those
-are filtered by a bound on their difference, from 2,048-bit parity sketches, before their sets
-are compared. Every possible link is thus either checked or lies within one component.
+into components, and only pairs in one list but in different components are left to check. All
+pairs are filtered by a bound on their difference, from parity sketches that grow with the sets,
+before whole sets are compared. Every possible link is thus either checked or lies within one
+component.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ COUNTERS = 1 << 20
 LARGEST_SMALL = 64
 #: Cost of an entry in an inverted list, which is scanned, relative to that of a subset key.
 SCAN_COST = 4
+#: Bits of the sketches that are compared within lists.
 SKETCH_BITS = 2048
 #: Members of a list that one task compares at once.
 BLOCK = 4096
@@ -102,8 +104,19 @@ def _keys(first: np.ndarray, n: int, boundary: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_sketches(shingles: np.ndarray) -> tuple[bytes, bytes | None]:
+    """Parities of the numbers of shingles in SKETCH_BITS classes and, for a set that needs more
+    to be told apart, in two to four times as many classes as it has shingles."""
+    width = max(SKETCH_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    places = (mix(shingles) & _U(width - 1)).astype(np.int64)
+    wide = np.packbits((np.bincount(places, minlength=width) & 1).astype(bool))
+    narrow = np.bitwise_xor.reduce(wide.reshape(-1, SKETCH_BITS // 8), axis=0)
+    return narrow.tobytes(), wide.tobytes() if width > SKETCH_BITS else None
+
+
 def _sketches(texts: DataFrame, kind: str) -> DataFrame:
-    """Per row: set size, digest of the set, share of rare shingles, parity sketch, join keys."""
+    """Per row: set size, digest of the set, share of rare shingles in hundredths of a logarithm,
+    both parity sketches, join keys."""
     counts, sizes = _frequencies(texts)
     boundary = small_boundary(sizes)
     shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, np.uint32((1 << 24) - 1)))
@@ -115,7 +128,7 @@ def _sketches(texts: DataFrame, kind: str) -> DataFrame:
             for shingles in _shingle_sets(batch):
                 n = len(shingles)
                 if not n:
-                    rows.append((0, None, 0.0, None, []))
+                    rows.append((0, None, 0, None, None, []))
                     continue
                 seen = counts[(shingles >> _U(44)).astype(np.int64)]
                 seen = np.maximum(seen, 1)
@@ -124,19 +137,17 @@ def _sketches(texts: DataFrame, kind: str) -> DataFrame:
                 first = np.argpartition(order, wanted - 1)[:wanted]
                 first = shingles[first[np.argsort(order[first])]]
                 digest = blake2b(shingles.tobytes(), digest_size=16).digest()
-                bits = np.bincount((mix(shingles) >> _U(53)).astype(np.int64),
-                                   minlength=SKETCH_BITS) & 1
-                keys = _keys(first, n, boundary)
-                rows.append((n, digest, -float(np.log(seen).mean()),
-                             np.packbits(bits.astype(bool)).tobytes(), keys))
-            columns = list(zip(*rows)) or [[]] * 5
+                rows.append((n, digest, -round(100 * float(np.log(seen).mean())),
+                             *parity_sketches(shingles), _keys(first, n, boundary)))
+            columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns, (
-                    pa.int64(), pa.binary(), pa.float64(), pa.binary(), pa.list_(pa.int64())))],
-                ["doc_id", "n", "digest", "rarity", "bits", "keys"])
+                    pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary(),
+                    pa.list_(pa.int64())))],
+                ["doc_id", "n", "digest", "rarity", "bits", "wide", "keys"])
 
-    return texts.mapInArrow(sketch, f"doc_id {kind}, n long, digest binary, rarity double, "
-                                    "bits binary, keys array<long>")
+    return texts.mapInArrow(sketch, f"doc_id {kind}, n long, digest binary, rarity int, "
+                                    "bits binary, wide binary, keys array<long>")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
@@ -171,16 +182,21 @@ def _may_link(bits: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 def _plausible(pairs: DataFrame, single: DataFrame, kind: str) -> DataFrame:
-    """The pairs (a, b) that may link by their parity sketches."""
+    """The pairs (a, b) that may link by their parity sketches, compared at the narrower width."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _U).reshape(
-                    batch.num_rows, -1) for c in ("bits_a", "bits_b"))
-                keep = _may_link(a, b, batch.column("sizes").to_numpy())
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    sketch = single.select("doc", "n", "bits")
+            keep = np.zeros(batch.num_rows, bool)
+            bits = [batch.column(c).to_pylist() for c in ("bits_a", "bits_b")]
+            sizes = batch.column("sizes").to_numpy()
+            widths = np.array([min(len(a), len(b)) for a, b in zip(*bits)], np.int64)
+            for width in distinct(widths):
+                rows = np.flatnonzero(widths == width)
+                a, b = (np.stack([np.bitwise_xor.reduce(np.frombuffer(side[i], _U).reshape(
+                    -1, width // 8), axis=0) for i in rows]) for side in bits)
+                keep[rows] = _may_link(a, b, sizes[rows])
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    sketch = single.select("doc", "n", F.coalesce("wide", "bits"))
     return (pairs.join(sketch.toDF("a", "n_a", "bits_a"), "a")
             .join(sketch.toDF("b", "n_b", "bits_b"), "b")
             .select("a", "b", "bits_a", "bits_b", (F.col("n_a") + F.col("n_b")).alias("sizes"))
@@ -258,7 +274,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     open_lists = (labelled.join(mixed, "key").select("key", "doc", "n", "component",
                                                      F.explode(cells).alias("cell"))
                   .join(single.select("doc", "bits").distinct(), "doc"))
-    more = _linked(stored(_across(open_lists, kind), "pairs-across"), texts, kind)
+    across = stored(_across(open_lists, kind), "pairs-across")
+    across = stored(_plausible(across, single, kind), "plausible-pairs-across")
+    more = stored(_linked(across, texts, kind), "links-across")
     found = _components(links.union(more))
 
     answer = stored(classes.join(found, "doc", "left").select(

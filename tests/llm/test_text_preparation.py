@@ -106,6 +106,30 @@ def test_near_copies_join_documents_that_differ_in_a_word(docs):
     assert rows[4] == 4 and rows[5] == 5 and rows[7] == 7
 
 
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    rng, texts = random.Random(9), [None, "", "one two", "ONE  two", "\x0b"]
+    for size in (12, 40, 90, 300, 2500):
+        for seed in range(3):
+            base = words(1000 * size + seed, size).split()
+            for share in (0, 0.01, 0.02, 0.03, 0.05):
+                texts.append(" ".join(w if rng.random() >= share else "changed" for w in base))
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    sets = []
+    for i, text in rows:
+        tokens = re.findall(r"[^ \t-\r]+", (text or "").lower())
+        sets.append((i, {tuple(tokens[j:j + 5]) for j in range(max(len(tokens) - 4, 1))} if tokens else set()))
+    parts = {i: i for i, _ in sets}
+    for n, (i, a) in enumerate(sets):
+        for j, b in sets[:n]:
+            if a and 100 * len(a & b) >= 75 * len(a | b):
+                lo, hi = sorted((parts[i], parts[j]))
+                parts = {k: lo if v == hi else v for k, v in parts.items()}
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(i, len(s), parts[i]) for i, s in sets}
+    assert len(set(parts.values())) > 20
+
+
 def test_repeated_passages_span_exactly_the_shared_words(docs):
     rows = {r["doc_id"]: r for r in repeated_passages.repeated_passages(docs).collect()}
     assert (rows[7]["start_word"], rows[7]["end_word"], rows[7]["other_id"]) == (80, 140, 8)
