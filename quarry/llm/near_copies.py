@@ -42,6 +42,8 @@ COUNTERS = 1 << 20
 LARGEST_SMALL = 64
 #: Cost of an entry in an inverted list, which is scanned, relative to that of a subset key.
 SCAN_COST = 4
+#: Tables of counters that one task adds up.
+TABLES_AT_ONCE = 8
 #: Bits of the sketches that are compared within lists.
 SKETCH_BITS = 2048
 #: Members of a list that one task compares at once.
@@ -60,6 +62,14 @@ def _prefix(size):
     return size - (3 * size + 3) // 4 + 1
 
 
+def _sum_of(tables: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of tables of counters, which stop at 2 ** 31: enough to order by."""
+    total = np.zeros(COUNTERS + LARGEST_SMALL + 1, np.uint32)
+    for table in tables:
+        total = np.minimum(total + np.minimum(table, np.uint32(1 << 31) - np.uint32(1)), np.uint32(1 << 31))
+    return total
+
+
 def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For the first bits of shingle hashes, how many texts have them, and how many small sets
     of each size there are."""
@@ -72,12 +82,18 @@ def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     counts[COUNTERS + len(shingles)] += 1
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
 
-    parts = texts.select("text").mapInArrow(count, "counts binary").rdd.map(
-        lambda r: np.frombuffer(r["counts"], np.uint32))
-    if parts.getNumPartitions() == 0:
-        return np.zeros(COUNTERS, np.int64), np.zeros(LARGEST_SMALL + 1, np.int64)
-    most = np.uint32(1 << 31)  # enough to order by, and two of them still fit
-    counts = parts.treeReduce(lambda a, b: np.minimum(a, most - 1) + np.minimum(b, most - 1))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (value for batch in batches for value in batch.column("counts"))
+        total = _sum_of(np.frombuffer(value.as_buffer(), np.uint32) for value in rows)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+    # Each step adds up a few tables in a task, so neither a task nor the driver gets many.
+    parts = texts.select("text").mapInArrow(count, "counts binary")
+    tables = parts.rdd.getNumPartitions()
+    while tables > TABLES_AT_ONCE:
+        tables = -(-tables // TABLES_AT_ONCE)
+        parts = parts.repartition(tables).mapInArrow(add, "counts binary")
+    counts = _sum_of(np.frombuffer(r["counts"], np.uint32) for r in parts.collect())
     return counts[:COUNTERS], counts[COUNTERS:].astype(np.int64)
 
 
