@@ -53,7 +53,7 @@ class Notice(NamedTuple):
 def _notices() -> tuple[list[Notice], list[regex.Pattern], ahocorasick.Automaton]:
     notices = [Notice(f" {phrase} ", label, len(phrase) // LETTERS_PER_ERROR)
                for phrase, label in (BASE_PHRASES | NOTICES).items()]
-    patterns = [regex.compile(rf"(?b)(?: {regex.escape(n.phrase.strip())} ){{e<={n.errors}}}")
+    patterns = [regex.compile(rf"(?b) (?:{regex.escape(n.phrase.strip())}){{e<={n.errors}}}(?: |(?<= ))")
                 for n in notices]
     seeds: dict[str, list[tuple[int, int]]] = {}
     for i, notice in enumerate(notices):
@@ -94,20 +94,23 @@ def find_notices(text: str) -> list[tuple[str, int, int, int]]:
            for i, starts in exact.items() for start in starts]
     for i, starts in near.items():
         phrase, label, errors = notices[i]
-        taken = [(a, b) for j, a, b, _ in out if j == i]
+        taken = sorted(exact.get(i, ()))
+        end = at = 0  # end of the last inexact notice; place of the next exact one
         for start in sorted(starts):
-            if any(a < start + len(phrase) - 1 and start + 1 < b for a, b in taken):
+            while at < len(taken) and taken[at] + len(phrase) <= start + 1:
+                at += 1
+            if start + 1 < end or at < len(taken) and taken[at] < start + len(phrase) - 1:
                 continue
             lo, hi = max(0, start - errors), start + len(phrase) + errors
             if m := patterns[i].search(text, lo, hi):
-                if m[0][0] == " " and m[0][-1] == " ":
-                    taken.append(m.span())
-                    out.append((i, *m.span(), sum(m.fuzzy_counts)))
-    rows = []
+                end = m.end()
+                out.append((i, *m.span(), sum(m.fuzzy_counts)))
+    rows, words, counted = [], 0, 0
     for i, start, end, errors in sorted(out, key=lambda o: (o[1], o[0])):
-        first = text.count(" ", 0, start + 1) - 1
+        words += text.count(" ", counted, start)
+        counted = start
         label = notices[i].label + ("-variant" if errors else "")
-        rows.append((label, first, first + text.count(" ", start, end) - 1, errors))
+        rows.append((label, words, words + text.count(" ", start, end) - 1, errors))
     return rows
 
 

@@ -8,7 +8,8 @@ Kinds, in the order in which ties at one start are reported:
 
 * ``email``, ``ip``, ``card`` (12 to 19 digits that pass the Luhn check), ``phone``
   (international, 9 to 15 digits);
-* ``account``: the value after a cue such as "account no." or "IBAN" (IBANs must pass mod 97);
+* ``account``: the value after a cue such as "account no." or "IBAN": an IBAN that
+  passes mod 97, or else a token with four or more digits;
 * ``profile``: a URL that names a person (credentials, ``~name``, ``/users/name``, ``/@name``).
 """
 
@@ -78,17 +79,16 @@ def _account_end(text: str, at: int) -> tuple[int, int] | None:
     if not m:
         return None
     start, value = m.start(1), m[1]
-    plain = value.replace(" ", "").upper()
+    plain = re.sub("[ -]", "", value).upper()
     if re.match(r"[A-Z]{2}[0-9]{2}", plain):
         for size in range(min(34, len(plain)), 14, -1):
             moved = plain[4:size] + plain[:4]
             if moved.isalnum() and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1:
                 seen = end = 0
                 while seen < size:
-                    seen += value[end] != " "
+                    seen += value[end] not in " -"
                     end += 1
                 return start, start + end
-        return None
     token = value.split(" ")[0]
     return (start, start + len(token)) if len(_digits_in(token)) >= 4 else None
 
@@ -97,7 +97,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) of one text in code points, by start and then by kind.
 
     Within a kind, spans never overlap and the leftmost wins; a candidate that fails its
-    validation is dropped and not tried again from inside. Null and empty texts have none."""
+    validation is dropped and not tried again from inside. Null and empty texts have none. The time
+    grows with the length of the text, also where one long word repeats an anchor."""
     out: list[tuple[str, int, int]] = []
     if not text:
         return out
@@ -132,11 +133,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                     done["account"] = found[1]
                     out.append(("account", *found))
         elif at >= done["profile"]:
-            m = _URL.match(text, last + 1)
-            if m and _PERSON_URL.match(m[0]):
-                end = m.start() + len(m[0].rstrip(".,;:!?)"))
-                done["profile"] = end
-                out.append(("profile", at, end))
+            if m := _URL.match(text, last + 1):
+                done["profile"] = m.end()  # schemes inside a URL are part of it
+                if _PERSON_URL.match(m[0]):
+                    out.append(("profile", at, m.start() + len(m[0].rstrip(".,;:!?)"))))
     out.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return out
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import duckdb
 import pytest
@@ -80,6 +81,28 @@ def test_account_numbers_are_found_in_any_case(cue):
         ("account", len(cue), len(cue) + len(number))]
 
 
+@pytest.mark.parametrize("value", ["AB1234567", "DE12345678", "GB82-WEST-1234-5698-7654-32"])
+def test_account_numbers_that_begin_like_an_iban_are_found(value):  # made up for the test
+    assert personal_data.find_spans(f"Passport No: {value}, paid") == [("account", 13, 13 + len(value))]
+
+
+def test_texts_that_repeat_one_url_or_notice_take_linear_time():
+    started = time.process_time()
+    assert personal_data.find_spans("http://a" * 125_000) == []
+    found = license_notices.find_notices(license_notices.normalised("cc by " * 160_000))
+    assert len(found) == 160_000 and found[-1][1:3] == (319_998, 320_000)
+    assert time.process_time() - started < 30
+
+
+def test_notices_with_any_one_letter_changed_are_found():
+    for phrase, label in license_notices.NOTICES.items():
+        for at in range(len(phrase)):
+            for changed in (phrase[:at] + phrase[at + 1:], phrase[:at] + "q" + phrase[at + 1:],
+                            phrase[:at] + "q" + phrase[at:]):
+                text = license_notices.normalised(f"some words {changed} more words")
+                assert f"{label}-variant" in [m[0] for m in license_notices.find_notices(text)], changed
+
+
 def test_exact_copies_keep_the_largest_id(docs):
     rows = {r["doc_id"]: r for r in exact_copies.exact_copies(docs).collect()}
     assert (rows[1]["keep_id"], rows[1]["kept"], rows[2]["kept"]) == (2, False, True)
