@@ -461,3 +461,22 @@ def follow_suggestions(follows: DataFrame, k: int = 10, limit: int = PIECE_EDGES
     best = Window.partitionBy("a").orderBy(F.desc("common"), F.asc("c"))
     return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("a").alias("vertex"), "rank", F.col("c").alias("suggestion"), "common"))
+
+
+def greedy_cover(follows: DataFrame, k: int = 10) -> list[tuple[int, int, int, int]]:
+    """Up to ``k`` accounts (rank, vertex, new_followers, reached), chosen one after another: each
+    time the one with the most followers whom no earlier choice reaches, ties by vertex.
+
+    After each choice the edges of the followers it reaches are dropped, so every step reads fewer
+    edges. Only one row for each choice comes to the driver."""
+    left, chosen, reached = _cut(directed_edges(follows)), [], 0
+    while len(chosen) < k:
+        best = (left.groupBy("dst").agg(F.count(F.lit(1)).alias("new"))
+                .orderBy(F.desc("new"), "dst").first())
+        if best is None:
+            break
+        reached += best["new"]
+        chosen.append((len(chosen) + 1, best["dst"], best["new"], reached))
+        if len(chosen) < k:
+            left = _cut(left.join(left.where(F.col("dst") == best["dst"]).select("src"), "src", "left_anti"))
+    return chosen

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import ntz_seconds
+from ..functions.time import ntz_seconds, utc_instant_as_ntz
 
 
 def sessionize(events: DataFrame, client: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
@@ -83,6 +83,28 @@ def session_transitions(events: DataFrame, client: str, ts: str, item: str, ties
             .agg(F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("sessions")))
 
 
+def peak_rates(events: DataFrame, client: str, ts: str, window_seconds: int = 600) -> DataFrame:
+    """Per client: peak, the most events within ``window_seconds`` from one of its events on, the
+    earliest such event's time (peak_start), and hits, the number of all its events.
+
+    Events of one second are counted together first. Time is then cut into cells as long as the
+    window, and each second is also copied to the cell before its own, so every window lies inside
+    the cell where it starts, and a busy client is split over as many tasks as it has cells."""
+    seconds = (events.groupBy(F.col(client).alias("_client"), ntz_seconds(F.col(ts)).alias("_secs"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    own = F.floor(F.col("_secs") / window_seconds)
+    ahead = (Window.partitionBy("_client", "_cell").orderBy("_secs")
+             .rangeBetween(Window.currentRow, window_seconds - 1))
+    starts = (seconds.withColumn("_cell", F.explode(F.array(own - 1, own)))
+              .withColumn("_peak", F.sum("_n").over(ahead)).where(F.col("_cell") == own))
+    best = starts.groupBy("_client").agg(
+        F.max(F.struct("_peak", (-F.col("_secs")).alias("_before"))).alias("_best"),
+        F.sum("_n").alias("hits"))
+    return best.select(F.col("_client").alias(client), F.col("_best._peak").alias("peak"),
+                       utc_instant_as_ntz(F.timestamp_seconds(-F.col("_best._before"))).alias("peak_start"),
+                       "hits")
+
+
 def prior_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
                       block: int = 1_000_000) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over rows with a smaller ``order_col``

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import url_host
 from ..functions.time import ntz_hour_as_utc_instant, ntz_seconds, utc_instant_as_ntz
-from ..operators.timeline import prior_running_max, session_transitions, sessionize
+from ..operators.timeline import peak_rates, prior_running_max, session_transitions, sessionize
 from ..session import output_dir
 from ..sources.access_logs import parse_log_lines, parses, read_access_logs
 from ..sources.tables import LOG_COLUMNS, SCHEMAS, read_table
@@ -173,6 +173,22 @@ GROUP BY ip, sid
 """
 
 
+def peak_request_rates(spark: SparkSession, data_dir: str, window_seconds: int = 600) -> DataFrame:
+    """Every client's busiest ten minutes, which may start at any second: crawlers stand out, and
+    rate limits can be set above what people need. Identical lines count once."""
+    lines = read_table(spark, data_dir, "access_lines", spread_by="line_id").dropDuplicates(["line"])
+    return peak_rates(timed_lines(lines), "ip", "ts", window_seconds)
+
+
+PEAK_REQUEST_RATES_SQL = f"""
+WITH k AS (SELECT DISTINCT line, ip, ts FROM ({SQL_PARSED_LINES}) WHERE ip IS NOT NULL AND ts IS NOT NULL),
+     w AS (SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW
+                                         AND INTERVAL 599 SECONDS FOLLOWING) AS n FROM k)
+SELECT ip, max(n) AS peak, arg_max(ts, (n, -epoch(ts))) AS peak_start, count(*) AS hits
+FROM w GROUP BY ip
+"""
+
+
 def host_transitions_of(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """How often visitors go from one host to the next within a visit, and in how many visits.
     Identical lines count once; requests without a host are passed over."""

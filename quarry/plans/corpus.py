@@ -10,8 +10,12 @@ exploded.
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ..functions.formatting import bigram_text, word_count_list
 from ..functions.text import (adjacent_pairs, alnum_tokens, alpha_tokens, anagram_signature,
@@ -427,3 +431,63 @@ s AS (SELECT line_id, word, round(cnt * ln((SELECT count(*) FROM a) / articles),
 r AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, word) AS rank FROM s)
 SELECT line_id, CAST(rank AS INTEGER) AS rank, word, score FROM r WHERE rank <= 10
 """
+
+
+# --- misspellings ------------------------------------------------------------------------------
+
+#: Words up to this length meet through the words that remain when one letter is left out.
+SHORT_WORD = 32
+
+
+def _one_edit_keys(word) -> F.Column:
+    """Keys of which any two words that are one edit apart share one. A longer word would have too
+    many shortened forms; there, an edit leaves the first or the last half as it was."""
+    size = F.length(word)
+    shortened = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(
+        F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, size)))
+    halves = F.flatten(F.transform(F.array(size - 1, size), lambda n: F.array(
+        F.concat(F.lit("<"), F.substring(word, F.lit(1), F.floor((n - 1) / 2).cast("int"))),
+        F.concat(F.lit(">"), F.right(word, F.floor((n - 1) / 2).cast("int"))))))
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.concat(F.when(size <= SHORT_WORD, F.array_append(shortened, word))
+                                     .otherwise(none), F.when(size >= SHORT_WORD, halves).otherwise(none)))
+
+
+@F.pandas_udf(BooleanType())
+def _one_edit_apart(left: pd.Series, right: pd.Series) -> pd.Series:
+    def apart(a: str, b: str) -> bool:
+        i = len(commonprefix([a, b]))
+        swapped = a[i:i + 2] == b[i:i + 2][::-1] and a[i + 2:] == b[i + 2:]
+        return a != b and (swapped or a[i + 1:] in (b[i:], b[i + 1:]) or a[i:] == b[i + 1:])
+    return pd.Series([apart(a, b) for a, b in zip(left, right)], dtype=bool)
+
+
+def likely_misspellings_of(counts: DataFrame, ratio: int = 100, min_len: int = 3) -> DataFrame:
+    """Words of ``counts`` (word, cnt) beside the most frequent word that is one edit away, where
+    that is at least ``ratio`` times as frequent; ties go to the smaller word. An edit inserts,
+    deletes or replaces a letter or swaps two neighbours. Few words are frequent enough to be a
+    correction, so the side that words are compared with is short."""
+    words = stored(counts.where(F.length("word") >= min_len), "word-counts")
+    keyed = words.select("word", "cnt", F.explode(_one_edit_keys(F.col("word"))).alias("key"))
+    frequent = keyed.where(F.col("cnt") >= ratio).toDF("correction", "correction_cnt", "key")
+    pairs = (keyed.join(frequent, "key").where(F.col("correction_cnt") >= ratio * F.col("cnt"))
+             .select("word", "cnt", "correction", "correction_cnt").distinct()
+             .where(_one_edit_apart("word", "correction")))
+    best = F.min(F.struct((-F.col("correction_cnt")).alias("_order"), "correction"))
+    return (pairs.groupBy("word", "cnt").agg(best.alias("_best"))
+            .select("word", "cnt", "_best.correction", (-F.col("_best._order")).alias("correction_cnt")))
+
+
+def likely_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare words of the corpus that look like slips of a far more frequent one."""
+    return likely_misspellings_of(word_counts(spark, data_dir))
+
+
+LIKELY_MISSPELLINGS_SQL = f"""
+WITH {_SQL_ARTICLES}, {_SQL_WORDS},
+c AS (SELECT word, count(*) AS cnt FROM words WHERE length(word) >= 3 GROUP BY word)
+SELECT a.word, a.cnt, first(b.word ORDER BY b.cnt DESC, b.word) AS correction, max(b.cnt) AS correction_cnt
+FROM c a JOIN c b ON b.cnt >= 100 * a.cnt AND abs(length(a.word) - length(b.word)) <= 1
+                     AND damerau_levenshtein(a.word, b.word) = 1
+GROUP BY a.word, a.cnt
+"""

@@ -15,6 +15,7 @@ from ..functions.projection import project_once
 from ..functions.text import strip_ws, url_host
 from ..operators.enrich import (enrich_logs_left, log_hits_per_ip, region_rows_per_ip,
                                 sex_visits, visitor_rows_per_ip)
+from ..operators.overlap import related_groups
 from ..operators.ranking import sample_rows, top_k, top_n_per_group
 from ..operators.sampling import sample_per_group
 from ..operators.subnets import hits_per_network, longest_prefix_match
@@ -254,6 +255,30 @@ WHERE host <> '' GROUP BY host
 """
 
 
+def related_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each site the ``k`` others whose visitors overlap most with its own."""
+    (weblog,) = _tables(spark, data_dir, "weblog")
+    visits = project_once(weblog.where(F.col("http_").contains("://")), ["ip"],
+                          {"host": url_host(F.col("http_"))}).where(F.col("host") != "")
+    return related_groups(visits, "host", "ip", k)
+
+
+RELATED_HOSTS_SQL = """
+WITH h AS (SELECT DISTINCT translate(regexp_extract(http_, '(?s)^.*?://([^/?#:]*)', 1),
+                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, ip
+           FROM weblog WHERE contains(http_, '://') AND ip IS NOT NULL),
+     v AS (SELECT * FROM h WHERE host <> ''),
+     n AS (SELECT host, count(*) AS n FROM v GROUP BY host),
+     p AS (SELECT a.host, b.host AS related, count(*) AS shared FROM v a JOIN v b
+           ON a.ip = b.ip AND a.host <> b.host GROUP BY ALL),
+     o AS (SELECT p.*, shared / (x.n + y.n - shared) AS overlap FROM p JOIN n x ON p.host = x.host
+           JOIN n y ON p.related = y.host),
+     r AS (SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY overlap DESC, related)
+                             AS INTEGER) AS rank, related, shared, overlap FROM o)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+
 def approx_distinct_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client IPs per day (HyperLogLog++, 1% standard error)."""
     (weblog,) = _tables(spark, data_dir, "weblog")
