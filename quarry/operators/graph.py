@@ -463,6 +463,29 @@ def follow_suggestions(follows: DataFrame, k: int = 10, limit: int = PIECE_EDGES
             .select(F.col("a").alias("vertex"), "rank", F.col("c").alias("suggestion"), "common"))
 
 
+def neighbourhood_sizes(follows: DataFrame, lg_k: int = 12) -> list[tuple[int, int]]:
+    """(hops, pairs): about how many ordered pairs of accounts are joined by a path of at most
+    that many edges, for 1, 2, 3, ... hops until the number no longer grows.
+
+    Every account has a HyperLogLog sketch of the accounts that reach it. Each step sends the
+    sketches along all edges once and merges them where they arrive, so memory stays at one sketch
+    of at most 2 ** ``lg_k`` bytes for each account, however many pairs there are."""
+    edges = persisted_edges(follows)
+    ends = edges.edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
+    state = _cut(ends.groupBy("vertex").agg(F.hll_sketch_agg("vertex", lg_k).alias("sketch")))
+    accounts, sizes, last = state.count(), [], 0
+    while accounts:
+        sent = edges.leaving(state).select(F.col("dst").alias("vertex"), "sketch")
+        state = _cut(state.union(sent).groupBy("vertex").agg(F.hll_union_agg("sketch").alias("sketch")))
+        pairs = state.agg(F.sum(F.hll_sketch_estimate("sketch"))).first()[0] - accounts
+        if pairs <= last:
+            break
+        sizes.append((len(sizes) + 1, pairs))
+        last = pairs
+    edges.release()
+    return sizes
+
+
 def greedy_cover(follows: DataFrame, k: int = 10) -> list[tuple[int, int, int, int]]:
     """Up to ``k`` accounts (rank, vertex, new_followers, reached), chosen one after another: each
     time the one with the most followers whom no earlier choice reaches, ties by vertex.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from ..session import output_dir
 from ..sources.access_logs import parse_log_lines, parses, read_access_logs
 from ..sources.tables import LOG_COLUMNS, SCHEMAS, read_table
 from ..sources.text import read_ip_regions, read_subnets, read_users
-from ..sources.warehouse import (preview_tables, read_partitioned, register_tables,
-                                 write_partitioned)
+from ..sources.warehouse import (preview_tables, read_partitioned, read_version, register_tables,
+                                 write_partitioned, write_version)
 
 log = logging.getLogger(__name__)
 
@@ -224,22 +225,32 @@ FROM t WHERE next IS NOT NULL GROUP BY 1, 2
 def build_log_warehouse(spark: SparkSession, paths: dict[str, str], out: str,
                         preview: int = 10) -> dict[str, DataFrame]:
     """Build the warehouse from raw text files: ``paths`` names the text files (or folders) of
-    ``logs``, ``users``, ``ip_regions`` and ``subnets``. The logs are loaded into a table at
-    ``out`` partitioned by day (only the days present are replaced); the four tables are
-    exposed as named views and ``preview`` rows of each are logged. Returns the tables."""
-    write_partitioned(read_access_logs(spark, paths["logs"]).select(*LOG_COLUMNS), out)
-    tables = {
-        "logs": read_partitioned(spark, out, SCHEMAS["weblog"]).select(*LOG_COLUMNS),
-        "users": read_users(spark, paths["users"]),
-        "ip_regions": read_ip_regions(spark, paths["ip_regions"]),
-        "subnets": read_subnets(spark, paths["subnets"]),
-    }
+    ``logs``, ``visitors``, ``ip_regions`` and ``subnets``. Each becomes a table in a folder of its
+    name under ``out``. Logs are partitioned by day, and only the days present are replaced; the
+    others are replaced as a whole. All are exposed as named views, and ``preview`` rows of each
+    are logged. Returns the stored tables."""
+    write_partitioned(read_access_logs(spark, paths["logs"]).select(*LOG_COLUMNS), f"{out}/logs")
+    tables = {"logs": read_partitioned(spark, f"{out}/logs", SCHEMAS["weblog"]).select(*LOG_COLUMNS)}
+    for name, read in (("visitors", read_users), ("ip_regions", read_ip_regions),
+                       ("subnets", read_subnets)):
+        write_version(read(spark, paths[name]), f"{out}/{name}")
+        tables[name] = read_version(spark, f"{out}/{name}", SCHEMAS[name])
     names = register_tables(spark, tables)
     if preview:
         preview_tables(spark, names, preview)
     return tables
 
 
+def warehouse_contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """What the tables of ``build_log_warehouse`` hold: rows, rows of lines that could not be read
+    (unparsed) and distinct ips, for each table and, for logs, each day."""
+    parts = [df.groupBy(F.lit(name).alias("table_name"),
+                        (F.col("date_") if name == "logs" else F.lit(None).cast("int")).alias("date_"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("ip").isNull()).alias("unparsed"),
+                  F.countDistinct("ip").alias("ips")) for name, df in tables.items()]
+    return reduce(DataFrame.union, parts)
+
+
 def hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct clients per clock hour of request time, over every parsed line
     with a client and a valid time (repeats counted): the batch form of the hourly stream."""

@@ -11,7 +11,7 @@ from ..session import output_dir
 from ..sources.tables import SCHEMAS, read_table
 from ..sources.text import (PAIR_PATTERN, PAIR_SCHEMAS, USER_PATTERN, USER_SCHEMA, edge_columns,
                             regex_columns)
-from ..sources.warehouse import preview_tables, register_tables
+from ..sources.warehouse import preview_tables, read_version, register_tables, write_version
 
 _FORMATS = {"visitors": (USER_PATTERN, USER_SCHEMA),
             "ip_regions": (PAIR_PATTERN, PAIR_SCHEMAS["region"]),
@@ -67,6 +67,38 @@ FROM f
 """
 
 
+def merge_visitors(table: str, lines: DataFrame) -> None:
+    """Bring the visitor profiles stored at ``table`` up to date with delivered ``lines`` (line_id,
+    source, line): all rows of a delivered ip give way to its last line that can be read. Other
+    rows stay, those without an ip and repeated ones included. Doing it again changes nothing, and
+    a run that stops leaves the table as it was."""
+    spark, columns = lines.sparkSession, ["ip", "browser", "sex", "age"]
+    stored_rows = read_version(spark, table, SCHEMAS["visitors"])
+    newest = (lookup_rows(lines.where("source = 'visitors'")).where("ip IS NOT NULL").groupBy("ip")
+              .agg(F.max(F.struct("line_id", *columns[1:])).alias("last"))
+              .select("ip", *[f"last.{c}" for c in columns[1:]]))
+    write_version(stored_rows.join(newest, "ip", "left_anti").select(columns).union(newest), table)
+
+
+def refresh_visitors(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Update the visitor table at ``table`` with the delivered lookup lines and return it. Without
+    ``table``, a new one is first made from the stored visitors."""
+    if table is None:
+        table = output_dir(spark, "visitors")
+        write_version(read_table(spark, data_dir, "visitors"), table)
+    merge_visitors(table, read_table(spark, data_dir, "lookup_lines"))
+    return read_version(spark, table, SCHEMAS["visitors"])
+
+
+REFRESH_VISITORS_SQL = f"""
+WITH d AS (SELECT ip, browser, sex, age FROM ({LOAD_LOOKUP_TABLES_SQL})
+           WHERE source = 'visitors' AND ip IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY ip ORDER BY line_id DESC) = 1)
+SELECT ip, browser, sex, age FROM visitors WHERE ip IS NULL OR ip NOT IN (SELECT ip FROM d)
+UNION ALL SELECT * FROM d
+"""
+
+
 def load_follow_edges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read the delivered follower lines into edges (follower follows user), repeats included.
 

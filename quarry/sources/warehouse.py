@@ -10,6 +10,7 @@ leave some days replaced or missing until the same batch is run again, which giv
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,29 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "pa
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The folder of the newest finished version of a table kept in versions, if there is one."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
+    system = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((m.getPath().getParent().toString() for m in system.globStatus(marks) or []), default=None)
+
+
+def write_version(df: DataFrame, table: str) -> None:
+    """Replace the whole content of ``table`` at once; ``df`` may read the content it replaces.
+
+    The rows go to a new folder, which counts from the moment Spark puts its ``_SUCCESS`` mark
+    there. A write that stops earlier leaves the table as it was. Earlier versions stay on disk for
+    readers that have begun; one writer at a time is assumed."""
+    latest = latest_version(df.sparkSession, table)
+    number = int(latest.rsplit("version-", 1)[1].split("-")[0]) + 1 if latest else 0
+    df.write.parquet(f"{table}/version-{number:012d}-{uuid.uuid4().hex}")
+
+
+def read_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest finished version of ``table``."""
+    return spark.read.schema(schema).parquet(latest_version(spark, table) or table)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", null_text: str = "\\N") -> None:
     """Replace ``path`` with one text line per row, values joined by ``sep``."""
     (df.select(delimited_line([F.col(c) for c in df.columns], sep, null_text).alias("value"))

@@ -15,7 +15,7 @@ from quarry.sources.tables import SCHEMAS
 from quarry.plans import deliveries
 from quarry.sources.text import (read_articles, read_edges, read_ip_regions, read_lines,
                                  read_subnets, read_users)
-from quarry.sources.warehouse import read_partitioned, write_delimited, write_partitioned
+from quarry.sources.warehouse import read_partitioned, write_delimited, write_partitioned, write_version
 
 LOGS = ["192.0.2.1\t\t\t20240105101500\thttp://a.example.ru/1\t100\t200\tAlpha/1.0 (X; Y)",
         "192.0.2.1\t20240105111500\thttps://b.example.guru/2\t50\t404\tBeta/2.0",
@@ -86,16 +86,29 @@ def test_delimited_export_round_trip(spark):
 
 
 def test_build_log_warehouse(spark):
-    paths = {"logs": _write(LOGS), "users": _write(["192.0.2.1\tAlpha/5.0\tmale\t31"]),
+    paths = {"logs": _write(LOGS), "visitors": _write(["192.0.2.1\tAlpha/5.0\tmale\t31"]),
              "ip_regions": _write(["192.0.2.1\tNorth Coast"]),
              "subnets": _write(["192.0.2.0\t255.255.255.0"])}
-    out = os.path.join(tempfile.mkdtemp(prefix="quarry-wh-"), "logs")
+    out = tempfile.mkdtemp(prefix="quarry-wh-")
     tables = access.build_log_warehouse(spark, paths, out, preview=2)
-    assert set(tables) == {"logs", "users", "ip_regions", "subnets"}
+    assert set(tables) == {"logs", "visitors", "ip_regions", "subnets"}
     assert spark.table("logs").count() == 4
     report = weblog.region_visits_by_sex_of(tables["logs"], tables["ip_regions"],
-                                            tables["users"]).collect()
+                                            tables["visitors"]).collect()
     assert [tuple(r) for r in report] == [("North Coast", 2, 0)]
+    held = sorted(access.warehouse_contents(tables).collect(), key=str)
+    again = access.build_log_warehouse(spark, paths, out, preview=0)
+    assert sorted(access.warehouse_contents(again).collect(), key=str) == held
+
+
+def test_a_stopped_refresh_leaves_the_visitors_as_they_were(spark, sf001, tmp_path):
+    table = str(tmp_path)
+    write_version(spark.read.parquet(f"{sf001}/visitors.parquet"), table)
+    first = sorted(deliveries.refresh_visitors(spark, sf001, table).collect(), key=str)
+    # As a writer leaves it that was stopped before it finished.
+    spark.range(5).select(F.lit("x").alias("ip")).write.parquet(f"{table}/version-999999999999-stopped")
+    os.remove(f"{table}/version-999999999999-stopped/_SUCCESS")
+    assert sorted(deliveries.refresh_visitors(spark, sf001, table).collect(), key=str) == first
 
 
 def test_load_batch_replaces_only_its_days(spark, data_root):
