@@ -61,8 +61,9 @@ def test_triangles_of_a_star_and_a_clique(spark):
     assert got[3] == (11, 55, 1.0) and got[200] == (1, 0, None) and len(got) == 312
 
 
+@pytest.mark.parametrize("wide", [2, 5, 30, 1000])
 @pytest.mark.parametrize("limit", [7, 1_000_000])
-def test_suggestions_with_an_account_that_a_third_follows(spark, limit):
+def test_suggestions_with_an_account_that_a_third_follows(spark, limit, wide):
     rng = random.Random(1)
     edges = {(a, 0) for a in range(1, 60) if a % 3 == 0} | {(0, b) for b in range(1, 40)} | {
         (rng.randrange(60), rng.randrange(60)) for _ in range(200)}
@@ -75,10 +76,19 @@ def test_suggestions_with_an_account_that_a_third_follows(spark, limit):
         common = Counter(c for b in out[a] for c in out.get(b, ()) if c != a and c not in out[a])
         best = sorted(common.items(), key=lambda item: (-item[1], item[0]))[:10]
         expected |= {(a, i + 1, c, n) for i, (c, n) in enumerate(best)}
-    rows = graph.follow_suggestions(spark.createDataFrame(list(edges), EDGES), limit=limit)
+    rows = graph.follow_suggestions(spark.createDataFrame(list(edges), EDGES), limit=limit, wide=wide)
     assert {tuple(r) for r in rows.collect()} == expected
 
 
+def test_followers_of_a_famous_account_do_not_walk_all_its_paths(spark):
+    edges = spark.range(2000).select(
+        F.when(F.col("id") < 1000, F.col("id") + 1).otherwise(0).alias("src"),
+        F.when(F.col("id") < 1000, 0).otherwise(F.col("id") + 1).alias("dst"))
+    assert graph.suggestion_paths(edges, 10, 1_000_000, 30).count() < 20_000  # of a million
+    rows = graph.follow_suggestions(edges.toDF("follower_id", "user_id")).where("vertex = 7").collect()
+    assert [tuple(r) for r in rows] == [(7, i + 1, 1001 + i, 1) for i in range(10)]
+
+
 def test_no_task_holds_all_edges_of_a_hub(spark, monkeypatch):
     monkeypatch.setattr(graph, "PIECE_EDGES", 100)
     star = spark.range(1, 2001).select(F.lit(0).cast("long").alias("follower_id"),
