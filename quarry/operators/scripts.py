@@ -8,6 +8,7 @@ crossing into Python costs far more than a JVM expression.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,16 +28,29 @@ def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInPandas(run, _schema(schema))
 
 
+#: Records that are unpacked, and results that are passed on, at a time.
+RECORDS, RESULTS = 500, 10_000
+
+
+def _records(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), RECORDS):
+            yield from batch.iloc[start:start + RECORDS].to_dict("records")
+
+
 def transform_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]],
                    schema: str | T.StructType) -> DataFrame:
     """Call ``fn(record)`` for every row; it yields zero or more output tuples, typed by
-    ``schema``. This is the shape of a streaming mapper script."""
+    ``schema``. This is the shape of a streaming mapper script.
+
+    Results are passed on as they come, so memory depends neither on how many records a batch has
+    nor on how many results a record gives."""
     out_schema = _schema(schema)
     names = out_schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [out for record in batch.to_dict("records") for out in fn(record)]
+        results = (out for record in _records(batches) for out in fn(record))
+        while rows := list(islice(results, RESULTS)):
             yield pd.DataFrame.from_records(rows, columns=names)
     return df.mapInPandas(run, out_schema)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -70,6 +71,18 @@ def test_transform_rows_emits_zero_or_more_rows(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
 
 
+def test_results_of_one_record_are_not_held_together(spark):
+    def numbers(record):
+        tracemalloc.start()
+        for i in range(300_000):
+            yield (1_000_000_000 + i,)
+        yield (tracemalloc.get_traced_memory()[1],)
+        tracemalloc.stop()
+    rows = [r["n"] for r in transform_rows(spark.range(1), numbers, "n BIGINT").collect()]
+    assert rows[:-1] == list(range(1_000_000_000, 1_000_300_000))
+    assert rows[-1] < 10_000_000  # bytes at the peak
+
+
 def test_map_batches(spark):
     df = spark.range(10).withColumnRenamed("id", "x")
     out = map_batches(df, lambda b: b.assign(y=b["x"] * 2), "x BIGINT, y BIGINT")
