@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -16,6 +18,7 @@ from quarry.operators.ranking import number_within_groups
 from quarry.operators.scripts import stream_groups
 from quarry.operators.timeline import session_transitions
 from quarry.plans import corpus, learning
+from quarry.session import checkpoint_root
 
 EDGES = "follower_id long, user_id long"
 
@@ -116,6 +119,14 @@ def test_ranks_with_lists_of_followed_accounts_in_pieces(spark, monkeypatch):
     assert dict(map(tuple, graph.pagerank(follows, tol=0.1).collect())) == pytest.approx(whole, rel=1e-9)
 
 
+def test_sketches_of_earlier_steps_leave_the_disk(spark):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.glob("rdd-*"))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(5)], EDGES)
+    assert graph.neighbourhood_sizes(chain) == [(1, 5), (2, 9), (3, 12), (4, 14), (5, 15)]
+    assert len(set(root.glob("rdd-*")) - before) < 3 and not list(root.glob("output/reach-*"))
+
+
 def test_numbers_run_on_where_a_group_spans_ranges(spark):
     rows = spark.range(20_000).select(
         F.when(F.col("id") % 3 > 0, "common").when(F.col("id") % 2 > 0, F.concat(F.lit("w"), "id"))
