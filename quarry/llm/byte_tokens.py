@@ -7,15 +7,17 @@ transducer follows all paths that are still possible. As soon as they agree on t
 it emits them, which happens at the latest when the longest token that fits has been read. Sets
 of paths become numbered states when they first occur (lazy determinisation), so frequent
 character sequences cost one table look-up for each byte.
+
+Pieces of text are independent of each other, so the transducer reads the pieces of many texts side
+by side, with one array operation for each step of all their paths. Only a few very long pieces are
+read alone, through the numbered states.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
@@ -27,17 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .store import read_documents, texts_of
+from .words import distinct, mix
 
 #: Split pattern of the rank files, published with them: no token crosses its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Bounds of the tables that a worker keeps between texts. Full word tables take no more words
-#: (frequent words come early), a full table of states starts again empty.
+#: Bounds of the tables that a worker keeps between texts. Full tables start again empty.
 MAX_STATES = 50_000
-MAX_WORDS = 300_000
-MAX_PIECES = 100_000
 MAX_PAIRS = 200_000
+#: Places for pairs of tokens that are looked up many at once. A pair may displace another.
+PAIR_PLACES = 1 << 22
+#: Characters that are encoded at once, about. Longer texts are cut between two pieces.
+SLICE_CHARS = 1 << 20
+#: Pieces that are read alone: the longest ones, and any with more bytes than this.
+FEW_PIECES, LONG_PIECE = 32, 1000
 #: Rows that a worker turns into Python objects at once; Spark hands it 10,000 by default.
 SLICE_ROWS = 500
 
@@ -51,81 +57,109 @@ def read_ranks(path: str) -> dict[bytes, int]:
                 for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class WordTables:
-    """Encodes whole texts piece by piece and remembers frequent words. A worker unpickles a
-    broadcast encoder once, so what it has learnt serves all later tasks too."""
-
-    def __init__(self) -> None:
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+#: Classes of characters in the split pattern. END stands between two texts.
+END, SPACE, LETTER, NUMBER, OTHER = range(5)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """The ids of one match of the split pattern."""
-        raise NotImplementedError
-
-    def _encode_split(self, text: str) -> bytes:
-        """Packed ids of a text whose ends are also ends of matches of the split pattern."""
-        known, found = self._pieces, []
-        for piece in _pattern().findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("i", self.encode_piece(piece.encode())).tobytes()
-                if len(known) < MAX_PIECES and len(piece) < 64:
-                    known[piece] = ids
-            found.append(ids)
-        return b"".join(found)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text: each match of the split pattern is encoded by itself.
-
-        A single space between two other characters always begins a match. So words between
-        such spaces are independent, and each different one is split and encoded only once."""
-        known = self._words
-        words = text.split(" ")
-        found = list(map(known.get, words))
-        start = 0  # of words not yet encoded; the first word has no space before it
-        out = []
-        solid = _solid().fullmatch
-        odd = [0]
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            # Letters are one piece with the space before them, and so are marks after them.
-            if not i:
-                continue
-            word = words[i]
-            letters = word.rstrip(".,;:!?")
-            if letters.isalpha():
-                ids = known.get(letters) or array(
-                    "i", self.encode_piece(f" {letters}".encode())).tobytes()
-                if len(letters) < len(word):
-                    marks = word[len(letters):]
-                    ids += self._pieces.get(marks) or self._encode_split(marks)
-            elif solid(word):
-                ids = self._encode_split(" " + word)
-            else:
-                odd.append(i)
-                continue
-            found[i] = ids
-            if len(known) < MAX_WORDS and len(word) < 64:
-                known[word] = ids
-        for i in odd:
-            if i < start:
-                continue
-            begin = max(start, i - 1)
-            end = i + 1
-            while end < len(words) and (found[end] is None or found[end - 1] is None):
-                end += 1
-            out += found[start:begin]
-            out.append(self._encode_split(" " * (begin > 0) + " ".join(words[begin:end])))
-            start = end
-        out += found[start:]
-        return np.frombuffer(b"".join(out), np.int32)
+@cache
+def _classes() -> np.ndarray:
+    """The class of every character, by code point."""
+    characters = "".join(map(chr, range(0x110000)))
+    classes = np.full(len(characters), OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, characters):
+            classes[run.start():run.end()] = kind
+    return classes
+
+
+def _piece_starts(codes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Where the matches of the split pattern begin, each END included. ``codes`` are the code
+    points of texts with an END after each."""
+    starts = np.append(True, classes[1:] != classes[:-1])
+    solid = classes[1:] > SPACE
+    # The last of several white-space characters is left to what follows; a space joins it.
+    starts[:-1] |= (classes[:-1] == SPACE) & solid
+    starts[1:] &= ~((codes[:-1] == ord(" ")) & solid)
+    quotes = np.flatnonzero((codes[:-1] == ord("'")) & starts[:-1] & (classes[1:] == LETTER))
+    first, second = codes[quotes + 1], codes[np.minimum(quotes + 2, len(codes) - 1)]
+    short = np.isin(first, [ord(c) for c in "stmd"])
+    long = np.logical_or.reduce([(first == ord(a)) & (second == ord(b)) for a, b in ("re", "ve", "ll")])
+    starts[quotes[short | long] + 1] = False
+    starts[quotes[short] + 2] = True
+    starts[quotes[long] + 3] = True
+    return starts
 
 
-class Transducer(WordTables):
-    """Encodes pieces of text by merge ranks; ids are ranks."""
+@cache
+def _border() -> regex.Pattern:
+    """Characters that begin a match of the split pattern whatever stands before or after."""
+    return regex.compile(r"(?<=\S)\s|(?<=\p{L})\P{L}")
+
+
+def _sections(text: str) -> Iterator[str]:
+    """A text in sections of about SLICE_CHARS that are split and encoded independently."""
+    start = 0
+    while len(text) - start > SLICE_CHARS:
+        border = _border().search(text, start + SLICE_CHARS)
+        if not border:
+            break
+        yield text[start:border.start()]
+        start = border.start()
+    yield text[start:]
+
+
+_BYTES = mix(np.arange(1, 257))
+_WEIGHTS = mix(np.arange(1, LONG_PIECE + 1)) | np.uint64(1)
+
+
+def _each_byte(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the pieces, the start of its piece and its place in it."""
+    before = np.cumsum(lengths, dtype=np.int32) - lengths
+    return np.repeat(starts, lengths), (
+        np.arange(lengths.sum(), dtype=np.int32) - np.repeat(before, lengths))
+
+
+class Tokens:
+    """The tree of all tokens as arrays. Nodes that have others below them come first."""
+
+    def __init__(self, follow: dict[int, int], ends: dict[int, int], tokens: dict[int, bytes]):
+        keys = np.fromiter(follow, np.int64, len(follow))
+        below = np.fromiter(follow.values(), np.int64, len(follow))
+        inner = distinct(keys >> 8)
+        self.inner = len(inner)
+        number = np.full(len(follow) + 1, -1)
+        number[inner] = np.arange(len(inner))
+        number[number < 0] = np.arange(len(inner), len(number))
+        self.follow = np.zeros(len(inner) << 8, np.int32)  # by node and byte; 0: no token goes on
+        self.follow[number[keys >> 8] << 8 | keys & 255] = number[below]
+        self.token = np.full(len(number), -1, np.int32)
+        for node, token in ends.items():
+            self.token[number[node]] = token
+        self.size = np.zeros(max(tokens) + 1, np.int32)
+        for token, data in tokens.items():
+            self.size[token] = len(data)
+        self.pairs = np.full(PAIR_PLACES, -1, np.int64)  # known pairs by hash, twice, plus 1 if apart
+
+    def found(self, data: np.ndarray, start: np.ndarray, limit: np.ndarray) -> list[np.ndarray]:
+        """(start, end, token) of all tokens in ``data`` that begin at a ``start`` and end within its
+        ``limit``."""
+        parts, end, nodes = [], start, np.zeros(len(start), np.int32)
+        while len(start):
+            nodes = self.follow[nodes << 8 | data[end]]
+            end = end + 1
+            tokens = self.token[nodes]
+            whole = np.flatnonzero(tokens >= 0)
+            parts.append((start[whole], end[whole], tokens[whole]))
+            on = np.flatnonzero((nodes > 0) & (nodes < self.inner) & (end < limit))
+            start, end, limit, nodes = start[on], end[on], limit[on], nodes[on]
+        return [np.concatenate(column) for column in zip(*parts)]
+
+
+class Transducer:
+    """Encodes texts by merge ranks; ids are ranks. A worker unpickles a broadcast encoder once, so
+    the states that it has numbered serve all later tasks too."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._next: dict[int, int] = {}
@@ -139,6 +173,7 @@ class Transducer(WordTables):
         self._right: dict[int, list[int]] = {}
         self._left: dict[int, list[int]] = {}
         self._apart: dict[int, bool] = {}
+        self._tree: Tokens | None = None  # made by each worker
         self._reset()
 
     def _reset(self) -> None:
@@ -220,7 +255,7 @@ class Transducer(WordTables):
         return move
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        """The ids of one piece. A piece that is a token itself is that token."""
+        """The ids of one match of the split pattern. A piece that is a token itself is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self._states) > MAX_STATES:
@@ -234,16 +269,108 @@ class Transducer(WordTables):
                 out += move[1]
         return [*out, *next(pending for _, node, pending in self._states[state] if not node)]
 
+    def _all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_stay_apart`` for many pairs of tokens."""
+        pairs, known = left.astype(np.int64) << 32 | right, self._tree.pairs
+        places = (mix(pairs) & np.uint64(PAIR_PLACES - 1)).astype(np.int64)
+        entries = known[places]
+        new = np.flatnonzero(entries >> 1 != pairs)
+        if len(new):
+            wanted = distinct(pairs[new])
+            apart = np.array([self._stay_apart(p >> 32, p & 0xFFFFFFFF) for p in wanted.tolist()])
+            entries[new] = pairs[new] << 1 | apart[np.searchsorted(wanted, pairs[new])]
+            known[places[new]] = entries[new]
+        return (entries & 1).astype(bool)
+
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each byte of ``data``, the token that begins there, or -1. Pieces are not empty; equal
+        ones, by a 64-bit hash, are encoded once."""
+        tree = self._tree = self._tree or Tokens(self._next, self._ends, self.tokens)
+        out = np.full(len(data), -1, np.int32)
+        most = np.sort(lengths)[-FEW_PIECES - 1] if len(lengths) > FEW_PIECES else 0
+        alone = lengths > min(most, LONG_PIECE)
+        for start, length in zip(starts[alone].tolist(), lengths[alone].tolist()):
+            ids = self.encode_piece(data[start:start + length].tobytes())
+            out[start + np.cumsum([0, *tree.size[ids[:-1]]])] = ids
+        starts, lengths = starts[~alone].astype(np.int32), lengths[~alone].astype(np.int32)
+        if len(starts):
+            first, inside = _each_byte(starts, lengths)
+            hashes = np.add.reduceat(_BYTES[data[first + inside]] * _WEIGHTS[inside],
+                                     np.cumsum(lengths) - lengths)
+            _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+            self._follow_paths(data, starts[one], lengths[one], out)
+            out[first + inside] = out[np.repeat(starts[one][which], lengths) + inside]
+        return out
+
+    def _follow_paths(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                      out: np.ndarray) -> None:
+        """Write the tokens of these pieces into ``out``, each where it begins."""
+        tree = self._tree
+        first, inside = _each_byte(starts, lengths)
+        begin, end, token = tree.found(data, first + inside, first + np.repeat(lengths, lengths))
+        place = np.zeros(len(data), np.uint16)
+        place[first + inside] = inside
+        # The last token on the one path to each border. A token from the piece's start is a path.
+        last = np.full(len(data) + 1, -1, np.int32)
+        whole = place[begin] == 0
+        last[end[whole]] = token[whole]
+        rest = np.flatnonzero(last[end] < 0)
+        steps = place[end[rest] - 1]
+        rest = rest[np.argsort(steps, kind="stable")]
+        begin, end, token = begin[rest], end[rest], token[rest]
+        bounds = np.cumsum(np.bincount(steps, minlength=1)).tolist()
+        for i, j in zip([0, *bounds], bounds):
+            if i < j:
+                follows = self._all_apart(last[begin[i:j]], token[i:j])
+                last[end[i:j][follows]] = token[i:j][follows]
+        ends = starts + lengths
+        while len(ends):
+            token = last[ends]
+            ends = ends - tree.size[token]
+            out[ends] = token
+            more = ends > starts
+            starts, ends = starts[more], ends[more]
+
+    def _encode_slice(self, texts: list[str]) -> list[np.ndarray]:
+        if not texts:
+            return []
+        joined = "\0".join([*texts, ""])
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        data = np.frombuffer(joined.encode(), np.uint8)
+        classes = _classes()[codes]
+        borders = np.cumsum([len(t) + 1 for t in texts]) - 1
+        classes[borders] = END
+        starts = np.flatnonzero(_piece_starts(codes, classes))
+        solid = classes[starts] != END
+        if len(data) > len(codes):
+            places = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
+            starts, borders = places[starts], places[borders]
+        lengths = np.diff(starts, append=len(data))
+        out = self._encode_pieces(data, starts[solid], lengths[solid])
+        found = np.flatnonzero(out >= 0)
+        return np.split(out[found], np.searchsorted(found, borders))[:-1]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each whole text, in order. Each match of the split pattern is encoded by
+        itself."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size < SLICE_CHARS:
+                continue
+            if len(text) > SLICE_CHARS:
+                yield from self._encode_slice(waiting[:-1])
+                parts = [ids for part in _sections(text) for ids in self._encode_slice([part])]
+                yield np.concatenate(parts)
+            else:
+                yield from self._encode_slice(waiting)
+            waiting, size = [], 0
+        yield from self._encode_slice(waiting)
 
-@cache
-def _pattern() -> regex.Pattern:
-    return regex.compile(PATTERN)
-
-
-@cache
-def _solid() -> regex.Pattern:
-    """A string without white space at its ends."""
-    return regex.compile(r"\S(?:.*\S)?", regex.DOTALL)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one whole text."""
+        return next(self.encode_all([text]))
 
 
 def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
@@ -282,11 +409,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder.value
         for batch in _slices(batches):
-            gc.disable()  # the codec's tables are large and hold no cycles to look for
-            try:
-                ids = [codec.encode(t) for t in batch.column("text").to_pylist()]
-            finally:
-                gc.enable()
+            ids = list(codec.encode_all(batch.column("text").to_pylist()))
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -329,18 +452,13 @@ def token_digests(docs: DataFrame, ranks_file: str, block: int = 65_536) -> Data
         decimals = list(map(str, range(len(tokens))))
         for batch in _slices(batches):
             rows = []
-            gc.disable()
-            try:
-                for text in batch.column("text").to_pylist():
-                    ids = codec.encode(text)
-                    decoded = sha256()
-                    for part in decode_stream(
-                            (ids[i:i + block] for i in range(0, len(ids), block)), tokens):
-                        decoded.update(part.encode())
-                    listed = ",".join(map(decimals.__getitem__, ids.tolist()))
-                    rows.append((len(ids), sha256(listed.encode()).hexdigest(), decoded.hexdigest()))
-            finally:
-                gc.enable()
+            for ids in codec.encode_all(batch.column("text").to_pylist()):
+                decoded = sha256()
+                for part in decode_stream(
+                        (ids[i:i + block] for i in range(0, len(ids), block)), tokens):
+                    decoded.update(part.encode())
+                listed = ",".join(map(decimals.__getitem__, ids.tolist()))
+                rows.append((len(ids), sha256(listed.encode()).hexdigest(), decoded.hexdigest()))
             columns = list(zip(*rows)) or [[]] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()),

@@ -238,6 +238,29 @@ def test_tokens_equal_those_of_the_public_encoder(spark):
     assert {tuple(r) for r in byte_tokens.token_digests(table, path, block=3).collect()} == expected
 
 
+def test_texts_full_of_new_words_are_encoded_side_by_side(monkeypatch):
+    ranks, rng, alone = byte_tokens.read_ranks(byte_tokens.ranks_path()), random.Random(6), []
+    public = tiktoken.Encoding("own", pat_str=byte_tokens.PATTERN, mergeable_ranks=ranks,
+                               special_tokens={})
+    own = byte_tokens.Transducer(ranks)
+    one_piece = own.encode_piece
+    monkeypatch.setattr(own, "encode_piece", lambda piece: alone.append(piece) or one_piece(piece))
+    text = " ".join("".join(rng.choices("aeinrsté", k=rng.randrange(1, 12))) for _ in range(9000))
+    assert own.encode(text).tolist() == public.encode_ordinary(text)
+    assert len(alone) < 1000
+
+
+def test_long_texts_are_cut_between_tokens(monkeypatch):
+    monkeypatch.setattr(byte_tokens, "SLICE_CHARS", 40)
+    ranks, rng = byte_tokens.read_ranks(byte_tokens.ranks_path()), random.Random(7)
+    public = tiktoken.Encoding("own", pat_str=byte_tokens.PATTERN, mergeable_ranks=ranks,
+                               special_tokens={})
+    texts = ["".join(rng.choices("''strevmdl  \n .,12é ", k=rng.choice((0, 5, 39, 40, 41, 500))))
+             for _ in range(400)]
+    found = [ids.tolist() for ids in byte_tokens.Transducer(ranks).encode_all(texts)]
+    assert found == [public.encode_ordinary(t) for t in texts]
+
+
 def test_chats_take_the_best_branch_and_survive_control_strings(spark):
     tricky = r"<|turn|> <\|turn|> [/INST]</s> <<SYS>> \n"
     rows = [(1, "a", None, "user", tricky, 0.0), (1, "b", "a", "assistant", "dull", 0.1),
