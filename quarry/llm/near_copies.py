@@ -24,6 +24,7 @@ component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from ..session import setting
 from .store import read_documents, restricted, stored, texts_of
 from .words import distinct, hash_words, mix, shingle_hashes, whole_groups
 
@@ -46,6 +48,8 @@ SCAN_COST = 4
 TABLES_AT_ONCE = 8
 #: Bits of the sketches that are compared within lists.
 SKETCH_BITS = 2048
+#: Parts in which the join keys are grouped, one after the other. Only one is on disk at a time.
+KEY_PARTS = 4
 #: Members of a list that one task compares at once.
 BLOCK = 4096
 
@@ -251,13 +255,38 @@ def _across(lists: DataFrame, kind: str) -> DataFrame:
             .mapInArrow(scan, f"a {kind}, b {kind}").distinct())
 
 
+def _lists(single: DataFrame) -> DataFrame:
+    """The sets that share each join key, with their place in the key's list and its pivot. Keys of
+    one set only are left out: most of them, so what is grouped is far more than what stays."""
+    by_key = Window.partitionBy("key").orderBy("rarity", "doc")
+
+    def part(number: int) -> DataFrame:
+        keys = single.select(F.explode("keys").alias("key"), "doc", "n", "rarity").where(
+            F.pmod("key", F.lit(KEY_PARTS)) == number)
+        return stored(
+            keys.select("key", "doc", "n", F.row_number().over(by_key).alias("place"),
+                        F.first("doc").over(by_key).alias("pivot"),
+                        F.first("n").over(by_key).alias("pivot_n"),
+                        F.lead("doc").over(by_key).alias("next"))
+            .where("place > 1 OR next IS NOT NULL").drop("next"), "shingle-lists")
+
+    return reduce(DataFrame.union, map(part, range(KEY_PARTS)))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (integer doc_id, text): doc_id, n_shingles and component_id, the
     smallest doc_id that links lead to, its own included.
 
     Words are split at ASCII white space, A-Z lower-cased. A text with fewer than five words has
     its whole sequence as its one shingle. Texts without words have none and link with nothing.
-    Rows with a null id take part in no link. An empty table gives an empty result."""
+    Rows with a null id take part in no link. An empty table gives an empty result.
+
+    Each step is stored, and Spark then drops the files that the step shuffled."""
+    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return _near_copies(docs)
+
+
+def _near_copies(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = texts_of(docs)
     sketches = stored(_sketches(texts, kind), "shingle-sketches")
@@ -265,13 +294,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     classes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("doc")), "shingle-classes")
     single = restricted(named, classes.select("doc")).withColumnRenamed("doc_id", "doc")
 
-    by_key = Window.partitionBy("key").orderBy("rarity", "doc")
-    lists = stored(
-        single.select(F.explode("keys").alias("key"), "doc", "n", "rarity")
-        .select("key", "doc", "n", F.row_number().over(by_key).alias("place"),
-                F.first("doc").over(by_key).alias("pivot"),
-                F.first("n").over(by_key).alias("pivot_n"), F.lead("doc").over(by_key).alias("next"))
-        .where("place > 1 OR next IS NOT NULL").drop("next"), "shingle-lists")
+    lists = _lists(single)
     pairs = (lists.where("doc != pivot AND 4 * n >= 3 * pivot_n AND 3 * n <= 4 * pivot_n")
              .select(F.least("pivot", "doc").alias("a"), F.greatest("pivot", "doc").alias("b"))
              .distinct())

@@ -129,6 +129,16 @@ def test_near_copies_join_documents_that_differ_in_a_word(docs):
     assert rows[4] == 4 and rows[5] == 5 and rows[7] == 7
 
 
+def test_near_copies_leave_no_shuffle_files_of_stored_steps(spark, docs, monkeypatch):
+    key, steps, store = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], near_copies.stored
+    before = spark.conf.get(key, None)
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: steps.append(
+        (name, spark.conf.get(key, None))) or store(df, name))
+    near_copies.near_copies(docs)
+    assert {dropped for _, dropped in steps} == {"true"} and spark.conf.get(key, None) == before
+    assert [name for name, _ in steps].count("shingle-lists") == near_copies.KEY_PARTS
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     rng, texts = random.Random(9), [None, "", "one two", "ONE  two", "\x0b"]
     for size in (12, 40, 90, 300, 2500):
