@@ -39,9 +39,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_STATES = 50_000
 MAX_PAIRS = 200_000
 #: Places for pairs of tokens that are looked up many at once. A pair may displace another.
-PAIR_PLACES = 1 << 22
+PAIR_PLACES = 1 << 20
 #: Characters that are encoded at once, about. Longer texts are cut between two pieces.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 #: Pieces that are read alone: the longest ones, and any with more bytes than this.
 FEW_PIECES, LONG_PIECE = 32, 1000
 #: Rows that a worker turns into Python objects at once; Spark hands it 10,000 by default.
@@ -119,8 +119,27 @@ def _each_byte(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
         np.arange(lengths.sum(), dtype=np.int32) - np.repeat(before, lengths))
 
 
+def _overlaid(nodes: np.ndarray, bytes_: np.ndarray) -> np.ndarray:
+    """For each node, the offset of its row of 256 places, when the rows of all nodes lie over each
+    other in one array and no two of the given places coincide. ``nodes`` are sorted, none is left out."""
+    first, width = np.flatnonzero(np.diff(nodes, prepend=-1)), np.bincount(nodes)
+    offsets, at = np.zeros(len(width), np.int32), 0
+    taken = np.zeros(256 * (1 + np.count_nonzero(width > 1)) + len(nodes), bool)
+    for node in np.argsort(-width, kind="stable")[:np.count_nonzero(width > 1)].tolist():
+        row = bytes_[first[node]:first[node] + width[node]]
+        while taken[at + row].any():
+            at += 1
+        taken[at + row] = True
+        offsets[node] = at
+    # Rows with a single place fill the gaps, from 255 on, so that no offset is negative.
+    single = np.flatnonzero(width == 1)
+    offsets[single] = np.flatnonzero(~taken[255:])[:len(single)] + 255 - bytes_[first[single]]
+    return offsets
+
+
 class Tokens:
-    """The tree of all tokens as arrays. Nodes that have others below them come first."""
+    """The tree of all tokens as arrays. Nodes that have others below them come first. Most have few,
+    so their rows share one array, in which each place names the node that it belongs to."""
 
     def __init__(self, follow: dict[int, int], ends: dict[int, int], tokens: dict[int, bytes]):
         keys = np.fromiter(follow, np.int64, len(follow))
@@ -130,8 +149,13 @@ class Tokens:
         number = np.full(len(follow) + 1, -1)
         number[inner] = np.arange(len(inner))
         number[number < 0] = np.arange(len(inner), len(number))
-        self.follow = np.zeros(len(inner) << 8, np.int32)  # by node and byte; 0: no token goes on
-        self.follow[number[keys >> 8] << 8 | keys & 255] = number[below]
+        order = np.argsort(number[keys >> 8], kind="stable")
+        nodes, bytes_ = number[keys >> 8][order], (keys & 255)[order]
+        self.row = _overlaid(nodes, bytes_)
+        places = self.row[nodes] + bytes_
+        self.owner = np.full(int(self.row.max()) + 256, -1, np.int32)
+        self.below = np.zeros(len(self.owner), np.int32)
+        self.owner[places], self.below[places] = nodes, number[below][order]
         self.token = np.full(len(number), -1, np.int32)
         for node, token in ends.items():
             self.token[number[node]] = token
@@ -140,12 +164,17 @@ class Tokens:
             self.size[token] = len(data)
         self.pairs = np.full(PAIR_PLACES, -1, np.int64)  # known pairs by hash, twice, plus 1 if apart
 
+    def follow(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The nodes that these bytes lead to; 0: no token goes on."""
+        places = self.row[nodes] + data
+        return self.below[places] * (self.owner[places] == nodes)
+
     def found(self, data: np.ndarray, start: np.ndarray, limit: np.ndarray) -> list[np.ndarray]:
         """(start, end, token) of all tokens in ``data`` that begin at a ``start`` and end within its
         ``limit``."""
         parts, end, nodes = [], start, np.zeros(len(start), np.int32)
         while len(start):
-            nodes = self.follow[nodes << 8 | data[end]]
+            nodes = self.follow(nodes, data[end])
             end = end + 1
             tokens = self.token[nodes]
             whole = np.flatnonzero(tokens >= 0)

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import duckdb
 import pytest
@@ -260,6 +261,21 @@ def test_texts_full_of_new_words_are_encoded_side_by_side(monkeypatch):
     assert len(alone) < 1000
 
 
+def test_encoder_tables_of_a_worker_stay_small():
+    ranks = byte_tokens.read_ranks(byte_tokens.ranks_path())
+    tracemalloc.start()
+    try:
+        own = byte_tokens.Transducer(ranks)
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        for seed in range(20):
+            own.encode(words(seed, 10_000))
+        kept, peak = (size - before for size in tracemalloc.get_traced_memory())
+    finally:
+        tracemalloc.stop()
+    assert kept < 40e6 and peak < 80e6
+
+
 def test_long_texts_are_cut_between_tokens(monkeypatch):
     monkeypatch.setattr(byte_tokens, "SLICE_CHARS", 40)
     ranks, rng = byte_tokens.read_ranks(byte_tokens.ranks_path()), random.Random(7)
