@@ -29,7 +29,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -48,7 +48,8 @@ SCAN_COST = 4
 TABLES_AT_ONCE = 8
 #: Bits of the sketches that are compared within lists.
 SKETCH_BITS = 2048
-#: Parts in which the join keys are grouped, one after the other. Only one is on disk at a time.
+#: Parts in which the join keys are grouped and the sets of their lists compared, one after the
+#: other. The shuffle files of only one are on disk at a time.
 KEY_PARTS = 4
 #: Members of a list that one task compares at once.
 BLOCK = 4096
@@ -255,6 +256,10 @@ def _across(lists: DataFrame, kind: str) -> DataFrame:
             .mapInArrow(scan, f"a {kind}, b {kind}").distinct())
 
 
+def _in_part(number: int) -> Column:
+    return F.pmod("key", F.lit(KEY_PARTS)) == number
+
+
 def _lists(single: DataFrame) -> DataFrame:
     """The sets that share each join key, with their place in the key's list and its pivot. Keys of
     one set only are left out: most of them, so what is grouped is far more than what stays."""
@@ -262,7 +267,7 @@ def _lists(single: DataFrame) -> DataFrame:
 
     def part(number: int) -> DataFrame:
         keys = single.select(F.explode("keys").alias("key"), "doc", "n", "rarity").where(
-            F.pmod("key", F.lit(KEY_PARTS)) == number)
+            _in_part(number))
         return stored(
             keys.select("key", "doc", "n", F.row_number().over(by_key).alias("place"),
                         F.first("doc").over(by_key).alias("pivot"),
@@ -273,6 +278,20 @@ def _lists(single: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(part, range(KEY_PARTS)))
 
 
+def _open_lists(labelled: DataFrame, single: DataFrame) -> DataFrame:
+    """The lists that hold sets of several components, with the sets' sketches. A long list is dealt
+    to cells, one for each two of its blocks."""
+    mixed = (labelled.groupBy("key").agg(F.min("component").alias("lo"),
+                                         F.max("component").alias("hi"), F.max("place").alias("size"))
+             .where("lo != hi").select("key", F.floor((F.col("size") - 1) / BLOCK).alias("last")))
+    own = F.floor((F.col("place") - 1) / BLOCK)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), "last"), lambda other: F.concat_ws(
+        ":", F.least(own, other), F.greatest(own, other)))
+    return (labelled.join(mixed, "key").select("key", "doc", "n", "component",
+                                               F.explode(cells).alias("cell"))
+            .join(single.select("doc", "bits").repartition("doc").distinct(), "doc"))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (integer doc_id, text): doc_id, n_shingles and component_id, the
     smallest doc_id that links lead to, its own included.
@@ -304,16 +323,9 @@ def _near_copies(docs: DataFrame) -> DataFrame:
     parts = _components(links)
     labelled = stored(lists.select("key", "doc", "n", "place").join(parts, "doc", "left")
                       .withColumn("component", F.coalesce("component", "doc")), "labelled-lists")
-    mixed = (labelled.groupBy("key").agg(F.min("component").alias("lo"),
-                                         F.max("component").alias("hi"), F.max("place").alias("size"))
-             .where("lo != hi").select("key", F.floor((F.col("size") - 1) / BLOCK).alias("last")))
-    own = F.floor((F.col("place") - 1) / BLOCK)
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), "last"), lambda other: F.concat_ws(
-        ":", F.least(own, other), F.greatest(own, other)))
-    open_lists = (labelled.join(mixed, "key").select("key", "doc", "n", "component",
-                                                     F.explode(cells).alias("cell"))
-                  .join(single.select("doc", "bits").distinct(), "doc"))
-    across = stored(_across(open_lists, kind), "pairs-across")
+    across = reduce(DataFrame.union, (
+        stored(_across(_open_lists(labelled.where(_in_part(number)), single), kind), "pairs-across")
+        for number in range(KEY_PARTS))).distinct()
     across = stored(_plausible(across, single, kind), "plausible-pairs-across")
     more = stored(_linked(across, texts, kind), "links-across")
     found = _components(links.union(more))

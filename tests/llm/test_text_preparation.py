@@ -140,6 +140,13 @@ def test_near_copies_leave_no_shuffle_files_of_stored_steps(spark, docs, monkeyp
     assert [name for name, _ in steps].count("shingle-lists") == near_copies.KEY_PARTS
 
 
+def test_near_copies_compare_the_sets_of_their_lists_part_by_part(docs, monkeypatch):
+    steps, store = [], near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: steps.append(name) or store(df, name))
+    near_copies.near_copies(docs)
+    assert steps.count("pairs-across") == near_copies.KEY_PARTS > 1
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     rng, texts = random.Random(9), [None, "", "one two", "ONE  two", "\x0b"]
     for size in (12, 40, 90, 300, 2500):
