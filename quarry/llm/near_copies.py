@@ -92,10 +92,10 @@ def _frequencies(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = _sum_of(np.frombuffer(value.as_buffer(), np.uint32) for value in rows)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
 
-    # Each step adds up a few tables in a task, so neither a task nor the driver gets many.
+    # Each step adds up a few tables in a task, until the driver gets only one.
     parts = texts.select("text").mapInArrow(count, "counts binary")
     tables = parts.rdd.getNumPartitions()
-    while tables > TABLES_AT_ONCE:
+    while tables > 1:
         tables = -(-tables // TABLES_AT_ONCE)
         parts = parts.repartition(tables).mapInArrow(add, "counts binary")
     counts = _sum_of(np.frombuffer(r["counts"], np.uint32) for r in parts.collect())
@@ -311,7 +311,9 @@ def _near_copies(docs: DataFrame) -> DataFrame:
     sketches = stored(_sketches(texts, kind), "shingle-sketches")
     named = sketches.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("doc")), "shingle-classes")
-    single = restricted(named, classes.select("doc")).withColumnRenamed("doc_id", "doc")
+    # Stored, so that the long list of ids goes through the driver once and not in every step.
+    single = stored(restricted(named, classes.select("doc")).drop("digest")
+                    .withColumnRenamed("doc_id", "doc"), "single-sketches")
 
     lists = _lists(single)
     pairs = (lists.where("doc != pivot AND 4 * n >= 3 * pivot_n AND 3 * n <= 4 * pivot_n")

@@ -147,6 +147,22 @@ def test_near_copies_compare_the_sets_of_their_lists_part_by_part(docs, monkeypa
     assert steps.count("pairs-across") == near_copies.KEY_PARTS > 1
 
 
+def test_near_copies_send_one_table_of_counters_to_the_driver(docs, monkeypatch):
+    tables, add = [], near_copies._sum_of
+    monkeypatch.setattr(near_copies, "_sum_of", lambda parts: add(
+        [tables.append(len(part)) or part for part in parts]))
+    counts, sizes = near_copies._frequencies(near_copies.texts_of(docs.repartition(20)))
+    assert len(tables) == 1 and sizes.sum() == 5 and counts.sum() > 20_000
+
+
+def test_near_copies_send_the_ids_of_different_texts_out_once(docs, monkeypatch):
+    steps, store = [], near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda df, name: steps.append(
+        (name, any("/ids-" in path for path in df.inputFiles()))) or store(df, name))
+    near_copies.near_copies(docs)
+    assert [name for name, ids in steps if ids and name != "shingle-sets"] == ["single-sketches"]
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     rng, texts = random.Random(9), [None, "", "one two", "ONE  two", "\x0b"]
     for size in (12, 40, 90, 300, 2500):
