@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..session import setting
+from ..session import Rounds, setting
 from .store import read_documents, restricted, stored, texts_of
 from .words import distinct, hash_words, mix, shingle_hashes, whole_groups
 
@@ -308,12 +308,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def _near_copies(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = texts_of(docs)
-    sketches = stored(_sketches(texts, kind), "shingle-sketches")
+    all_sketches = Rounds(docs.sparkSession, "shingle-sketches")
+    sketches = all_sketches.put(_sketches(texts, kind))
     named = sketches.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("doc")), "shingle-classes")
     # Stored, so that the long list of ids goes through the driver once and not in every step.
     single = stored(restricted(named, classes.select("doc")).drop("digest")
                     .withColumnRenamed("doc_id", "doc"), "single-sketches")
+    sizes = stored(sketches.select("doc_id", "n", "digest"), "set-sizes")
+    all_sketches.clear()
 
     lists = _lists(single)
     pairs = (lists.where("doc != pivot AND 4 * n >= 3 * pivot_n AND 3 * n <= 4 * pivot_n")
@@ -334,7 +337,7 @@ def _near_copies(docs: DataFrame) -> DataFrame:
 
     answer = stored(classes.join(found, "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component")), "class-components")
-    return sketches.select("doc_id", "n", "digest").join(answer, "digest", "left").select(
+    return sizes.join(answer, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 

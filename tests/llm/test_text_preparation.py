@@ -163,6 +163,13 @@ def test_near_copies_send_the_ids_of_different_texts_out_once(docs, monkeypatch)
     assert [name for name, ids in steps if ids and name != "shingle-sets"] == ["single-sketches"]
 
 
+def test_near_copies_keep_the_sketches_of_different_texts_only(docs, monkeypatch):
+    made, rounds = [], near_copies.Rounds
+    monkeypatch.setattr(near_copies, "Rounds", lambda *a: made.append(rounds(*a)) or made[-1])
+    assert near_copies.near_copies(docs).count() == docs.count()
+    assert [(r.name, r.path) for r in made] == [("shingle-sketches", None)]
+
+
 def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     rng, texts = random.Random(9), [None, "", "one two", "ONE  two", "\x0b"]
     for size in (12, 40, 90, 300, 2500):
