host_transitions: move parsed requests to their cells only once

Symptom: host_transitions wrote 392 MB and read 572 MB of shuffle data for 0.05 GB of access lines.
Evidence: Every line was parsed three times, and requests were shuffled separately for the steps inside a cell of time, for the cells and for the numbers of their sessions.
Fix: One shuffle by client and cell now feeds both the steps and the cells, and the first item of a cell finds the item before it in the join that gives the session. Cells that can add no step are left out of that join.
Effect: at 1 GB of input CPU 665 -> 455 s, shuffle 3.97 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 512 -> 302 MB; at 6 GB of input CPU 3271 -> 1768 s, shuffle 24.09 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 812 -> 415 s, shuffle 3.97 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 512 -> 302 MB.

@@ -47,39 +47,44 @@ def session_transitions(events: DataFrame, client: str, ts: str, item: str, ties
     session (see ``sessionize``), and in how many sessions.
 
     Requests are ordered by time, then by ``ties``. Those with an empty or null item keep a session
-    together but are passed over, so that their neighbours follow each other.
+    together but are passed over, so that their neighbours follow each other. Requests without a
+    client or a time are left out.
 
     A client's requests are ordered only inside short cells of time. Each cell then hands its last
     item on to the client's next cell that has one, so a client with a third of all requests is
-    split over as many tasks as there are cells."""
+    split over as many tasks as there are cells. Requests are moved to their cells once: the cells
+    and the steps inside them are both made from there."""
     secs = F.col("_secs")
     named = F.coalesce(F.col(item), F.lit("")) != ""
     cell = F.floor(secs / min(cell_seconds, gap_seconds))
     rows = (events.select(F.col(client).alias("_client"), ntz_seconds(F.col(ts)).alias("_secs"),
-                          F.col(ties).alias("_ties"), F.when(named, F.col(item)).alias("_item"))
-            .withColumn("_cell", cell))
-    place = F.when(F.col("_item").isNotNull(), F.struct("_secs", "_ties", "_item"))
+                          F.col(ties).alias("_ties"), F.when(named, F.col(item)).alias("target"))
+            .withColumn("_cell", cell).where("_client IS NOT NULL AND _cell IS NOT NULL")
+            .repartition("_client", "_cell"))
+
+    place = F.when(F.col("target").isNotNull(), F.struct("_secs", "_ties", "target"))
     cells = rows.groupBy("_client", "_cell").agg(
         F.min("_secs").alias("_first_s"), F.max("_secs").alias("_last_s"),
-        F.min(place)["_item"].alias("_first"), F.max(place)["_item"].alias("_last"))
+        F.max(place)["target"].alias("_last"), F.count("target").alias("_named"))
     per_client = Window.partitionBy("_client").orderBy("_cell")
     new = F.when(F.col("_first_s") - F.lag("_last_s").over(per_client) <= gap_seconds, 0).otherwise(1)
     cells = cells.withColumn("_new", new).withColumn("_session", F.sum("_new").over(
         per_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     earlier = Window.partitionBy("_client", "_session").orderBy("_cell").rowsBetween(
         Window.unboundedPreceding, -1)
-    across = (cells.withColumn("source", F.last("_last", ignorenulls=True).over(earlier))
-              .where("source IS NOT NULL AND _first IS NOT NULL")
-              .select("_client", "_session", "source", F.col("_first").alias("target"),
-                      F.lit(1).cast("long").alias("_n")))
-    in_cell = Window.partitionBy("_client", "_cell").orderBy("_secs", "_ties")
-    inside = (rows.where("_item IS NOT NULL").withColumn("target", F.lead("_item").over(in_cell))
-              .where("target IS NOT NULL").groupBy("_client", "_cell", F.col("_item").alias("source"),
-                                                   "target").agg(F.count(F.lit(1)).alias("_n"))
-              .join(cells.select("_client", "_cell", "_session"), ["_client", "_cell"])
-              .select(across.columns))
-    return (across.union(inside).groupBy("_client", "_session", "source", "target")
-            .agg(F.sum("_n").alias("_n")).groupBy("source", "target")
+    # A cell without an item before it or a second one of its own has no step to offer.
+    cells = (cells.withColumn("_before", F.last("_last", ignorenulls=True).over(earlier))
+             .where("_named > 0 AND (_before IS NOT NULL OR _named > 1)")
+             .select("_client", "_cell", "_session", "_before"))
+
+    in_cell = Window.partitionBy("_client", "_cell").orderBy("_secs", "_ties").rowsBetween(
+        Window.unboundedPreceding, -1)
+    steps = (rows.withColumn("_source", F.last("target", ignorenulls=True).over(in_cell))
+             .where("target IS NOT NULL"))
+    return (steps.join(cells, ["_client", "_cell"])
+            .withColumn("source", F.coalesce("_source", "_before")).where("source IS NOT NULL")
+            .groupBy("_client", "_session", "source", "target").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("source", "target")
             .agg(F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("sessions")))
 
 

@@ -17,7 +17,7 @@ from quarry.operators import graph
 from quarry.operators.ranking import number_within_groups
 from quarry.operators.scripts import stream_groups
 from quarry.operators.timeline import session_transitions
-from quarry.plans import corpus, learning
+from quarry.plans import access, corpus, learning
 from quarry.session import checkpoint_root
 
 EDGES = "follower_id long, user_id long"
@@ -161,6 +161,18 @@ def test_transitions_of_a_busy_client(spark, cell):
         pair: (n, len(sessions[pair])) for pair, n in transitions.items()}
 
 
+def test_transitions_of_repeated_odd_and_hostless_lines(spark):
+    def line(at, url, agent="X/1", ip="10.0.0.1"):
+        return f"{ip} 20260101{at} {url} 10 200 {agent}"
+    lines = [line("100000", "http://a.ru/1"), line("100000", "http://a.ru/1"),  # delivered twice
+             line("100000", "http://a.ru/1", "Y/2"), line("100030", "http:///x"),
+             line("101000", "http://b.ru/"), line("990000", "http://c.ru/"), "no log line",
+             line("104500", "http://a.ru/2"), line("104501", "http://b.ru/", ip="10.0.0.2")]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = access.host_transitions_of(table).collect()
+    assert sorted(map(tuple, got)) == [("a.ru", "a.ru", 1, 1), ("a.ru", "b.ru", 1, 1)]
+
+
 def test_keywords_do_not_depend_on_which_words_are_common(spark, sf001):
     arts = corpus.articles(spark, sf001).where("line_id % 5 = 0")
     results = [set(map(tuple, corpus.article_keywords_of(arts, 5, common).collect()))

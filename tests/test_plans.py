@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import corpus, weblog
+from quarry.plans import access, corpus, weblog
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -39,11 +39,20 @@ def test_region_report_aggregates_logs_before_joining(spark, sf001):
     assert join_at >= 0 and "Aggregate" in optimized[join_at:]
 
 
+def _plan_as_run(df) -> str:
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
 def test_log_lines_are_parsed_once_per_line(spark, sf001):
-    from quarry.plans import access
     from quarry.sources.tables import read_table
     df = access.timed_lines(read_table(spark, sf001, "access_lines", spread_by="line_id"))
     plan = _plan(df)
     assert plan.count("regexp_replace(") == 1
     spread_at = plan.find("Exchange")
     assert spread_at >= 0 and "regexp_replace(" not in plan[spread_at:]
+
+
+def test_transitions_parse_each_line_once(spark, sf001):
+    plan = _plan_as_run(access.host_transitions(spark, sf001))
+    assert plan.count("Generate inline(") == 1  # the parsed fields of a line
